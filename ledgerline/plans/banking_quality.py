@@ -16,7 +16,7 @@ from ledgerline.operators.quality import (check_accepted_values, check_not_null,
                                           check_predicates, check_references, check_unique)
 from ledgerline.plans import corebank as cb
 from ledgerline.session import fresh_dir
-from ledgerline.sources.cdc import decode, key_id, topic_filter
+from ledgerline.sources.cdc import decode, message_id, topic_filter
 from ledgerline.sources.landing import export_snapshot
 
 RUN_TS = cb.DEFAULT_RUN_TS
@@ -155,10 +155,7 @@ def deleted_customers(msgs: DataFrame, run_ts: dt.datetime = RUN_TS) -> DataFram
     """Ids of customers delete messages before run_ts."""
     picked = msgs.filter(topic_filter(["customers"]) & (F.col("msg_ts") < F.lit(run_ts)))
     dec = decode(picked).filter((F.col("table_name") == "customers") & (F.col("op") == "d"))
-    ids = F.coalesce(key_id(dec), F.try_variant_get(F.try_variant_get("doc", "$.payload.before", "variant"),
-                                                    "$.id", "bigint"),
-                     F.try_variant_get("doc", "$.before.id", "bigint"))
-    return dec.select(ids.alias("id")).filter(F.col("id").isNotNull()).dropDuplicates()
+    return dec.select(message_id(dec).alias("id")).filter(F.col("id").isNotNull()).dropDuplicates()
 
 
 def cascade_delete(msgs: DataFrame, stg_accounts: DataFrame, fact: DataFrame,

@@ -245,7 +245,8 @@ FROM img WHERE table_name IN ('customers', 'accounts', 'transactions')
 # Current state of the operational tables: per table and key id the highest offset decides.
 EXPORT = f"""
 ex_src AS (
-  SELECT table_name, CAST(json_extract_string(key, '$.id') AS BIGINT) AS id, "offset", "partition",
+  SELECT table_name, coalesce(CAST(json_extract_string(key, '$.id') AS BIGINT), {_id('after', 'id')},
+                              {_id('env', 'before.id')}) AS id, "offset", "partition",
          after, json_type(after) = 'OBJECT' AND len(json_keys(after)) > 0 AS live
   FROM a
   WHERE table_name IN ('customers', 'accounts', 'transactions') AND msg_ts < {RUN_TS}
@@ -268,11 +269,13 @@ GROUP BY 1, 2, 3 HAVING count(*) > 1
 DQ_ORPHANS = f"""WITH {DECODED}, {EXPORT}
 SELECT 'accounts' AS table_name, a.id, {_id('a.record', 'customer_id')} AS parent_id
 FROM ex a WHERE a.table_name = 'accounts' AND {_id('a.record', 'customer_id')} IS NOT NULL
-  AND {_id('a.record', 'customer_id')} NOT IN (SELECT id FROM ex WHERE table_name = 'customers')
+  AND NOT EXISTS (SELECT 1 FROM ex c WHERE c.table_name = 'customers'
+                  AND c.id = {_id('a.record', 'customer_id')})
 UNION ALL
 SELECT 'transactions', t.id, {_id('t.record', 'account_id')}
 FROM ex t WHERE t.table_name = 'transactions' AND {_id('t.record', 'account_id')} IS NOT NULL
-  AND {_id('t.record', 'account_id')} NOT IN (SELECT id FROM ex WHERE table_name = 'accounts')
+  AND NOT EXISTS (SELECT 1 FROM ex c WHERE c.table_name = 'accounts'
+                  AND c.id = {_id('t.record', 'account_id')})
 """
 
 
@@ -309,9 +312,10 @@ UNION ALL {_fill('transactions', 'created_at', '2025-01-01T00:00:00Z')}
 
 CASCADE_DELETE = f"""WITH {DECODED}, {staged()},
 gone AS (
-  SELECT DISTINCT CAST(json_extract_string(key, '$.id') AS BIGINT) AS id FROM a
-  WHERE table_name = 'customers' AND op = 'd' AND msg_ts < {RUN_TS}
-    AND json_extract_string(key, '$.id') IS NOT NULL),
+  SELECT DISTINCT id FROM (
+    SELECT coalesce(CAST(json_extract_string(key, '$.id') AS BIGINT), {_id('after', 'id')},
+                    {_id('env', 'before.id')}) AS id FROM a
+    WHERE table_name = 'customers' AND op = 'd' AND msg_ts < {RUN_TS}) WHERE id IS NOT NULL),
 accts AS (SELECT DISTINCT CAST(account_id AS BIGINT) AS id FROM stg_a
           WHERE CAST(customer_id AS BIGINT) IN (SELECT id FROM gone)),
 txns AS (SELECT DISTINCT CAST(transaction_id AS BIGINT) AS id FROM fact

@@ -163,3 +163,13 @@ def cdc_volume_daily(msgs: DataFrame) -> DataFrame:
 def key_id(msgs: DataFrame) -> Column:
     """The id from the message key ``{"id":N}``."""
     return F.try_variant_get(F.try_parse_json("key"), "$.id", "bigint")
+
+
+def message_id(decoded: DataFrame) -> Column:
+    """The row id of a decoded message: from its key, else from its after- or before-image.
+
+    A message without a key still names its row in the images it carries.
+    """
+    before = F.coalesce(F.try_variant_get("doc", "$.payload.before.id", "bigint"),
+                        F.try_variant_get("doc", "$.before.id", "bigint"))
+    return F.coalesce(key_id(decoded), v_long("after", "id"), before)

@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 
 from ledgerline.functions.variant import is_nonempty_object
 from ledgerline.sources.cdc import (CAPTURED_TABLES, MESSAGE_KEY, decode, distinct_messages,
-                                    key_id, topic_filter)
+                                    message_id, topic_filter)
 from ledgerline.sources.store import _FileSystem
 
 LANDED_SCHEMA = T.StructType([
@@ -67,14 +67,14 @@ def export_snapshot(msgs: DataFrame, run_ts: dt.datetime,
                     tables=CAPTURED_TABLES) -> DataFrame:
     """Current rows of each captured table rebuilt from the change log as of run_ts.
 
-    Per table and id (from the message key) the message with the highest
+    Per table and id (from the message key, else from the images) the message with the highest
     offset decides: an after-image keeps the row, a delete or tombstone removes
     it. Invalid JSON is ignored. Top-1 per id is a grouped ``max_by``.
     """
     picked = msgs.filter(topic_filter(tables) & (F.col("msg_ts") < F.lit(run_ts)))
     dec = decode(picked).filter(F.col("table_name").isin(*tables))
     dec = dec.filter(F.col("value").isNull() | F.col("doc").isNotNull())
-    keyed = dec.select("table_name", key_id(dec).alias("id"), "offset", "partition",
+    keyed = dec.select("table_name", message_id(dec).alias("id"), "offset", "partition",
                        F.struct(F.col("has_after").alias("live"), F.col("after").alias("record"))
                        .alias("img"))
     last = keyed.groupBy("table_name", "id").agg(
