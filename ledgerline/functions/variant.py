@@ -49,6 +49,10 @@ def v_has(v, member: str) -> Column:
 
 
 def is_nonempty_object(v: Column) -> Column:
-    """True for a variant object with at least one member."""
-    schema = F.schema_of_variant(v)
-    return v.isNotNull() & schema.startswith("OBJECT<") & (schema != F.lit("OBJECT<>"))
+    """True for a variant object with at least one member.
+
+    Reading the object as a map of members is a cheap walk of its top level;
+    any other value (array, scalar, JSON null) gives NULL, hence False.
+    """
+    members = F.size(F.try_variant_get(v, "$", "map<string,variant>"))
+    return F.coalesce(members > 0, F.lit(False))

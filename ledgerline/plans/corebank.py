@@ -20,7 +20,7 @@ from ledgerline.operators.relational import asof_join, latest_per_key
 from ledgerline.session import fresh_dir
 from ledgerline.sources.cdc import after_images, distinct_messages
 from ledgerline.sources.store import PartitionedTable, VersionedTable, store_upsert
-from ledgerline.sources.tables import source_scan
+from ledgerline.sources.tables import source_scan, spread_scan
 
 UTC = dt.timezone.utc
 DEFAULT_RUN_TS = dt.datetime(2025, 1, 1, tzinfo=UTC)
@@ -60,7 +60,8 @@ FACT_STORE = _schema(("transaction_id", _S), ("account_id", _S), ("customer_id",
 
 
 def messages(spark: SparkSession, folder: str) -> DataFrame:
-    return source_scan(spark, folder, "cdc_events")
+    """The change messages of a source folder, spread over the cores for parsing."""
+    return spread_scan(source_scan(spark, folder, "cdc_events"))
 
 
 # ---------------------------------------------------------------- staging

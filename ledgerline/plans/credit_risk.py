@@ -200,7 +200,7 @@ def store_borrower_profile(spark: SparkSession, src: Sources, root: str, p: dt.d
     Only P's processing-date partition is rewritten.
     """
     batch = borrower_profile_batch(src, p)
-    store_delete_insert(detail_table(spark, root, batch), batch, DETAIL_KEY)
+    store_delete_insert(detail_table(spark, root, batch), batch, DETAIL_KEY, touched=[p])
 
 
 def borrower_profile_monthly(detail: DataFrame) -> DataFrame:
@@ -322,7 +322,7 @@ def _stored_detail(spark: SparkSession, folder: str, dates) -> tuple[Sources, Da
     for p in dates:
         batch = borrower_profile_batch(src, p)
         table = detail_table(spark, root, batch)
-        store_delete_insert(table, batch, DETAIL_KEY)
+        store_delete_insert(table, batch, DETAIL_KEY, touched=[p])
     return src, table.read()
 
 

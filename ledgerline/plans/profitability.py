@@ -284,7 +284,9 @@ def store_profitability(spark: SparkSession, src: Sources, root: str, p: dt.date
         batch = profitability_batch(src, p)
     except ParameterCheckFailed:
         return False
-    store_delete_insert(profit_table(spark, root, batch), batch, PROFIT_KEY)
+    # Rows are dated P, and fees at P's month end.
+    touched = sorted({p, last_day_py(p)})
+    store_delete_insert(profit_table(spark, root, batch), batch, PROFIT_KEY, touched=touched)
     return True
 
 

@@ -80,18 +80,18 @@ def decode(msgs: DataFrame) -> DataFrame:
 
     The envelope is the payload member when present, else the value itself.
     Invalid JSON gives a NULL ``doc``; a delete or tombstone gives no after-image.
+    Each step reads the previous step's column, so the value is parsed once.
     """
-    doc = F.try_parse_json("value")
-    payload = F.try_variant_get(doc, "$.payload", "variant")
-    env = F.when(payload.isNotNull() & ~F.is_variant_null(payload), payload).otherwise(doc)
-    with_env = msgs.withColumn("table_name", table_of("topic")).withColumn("doc", doc) \
-                   .withColumn("env", env.alias("env"))
-    after = F.try_variant_get("env", "$.after", "variant")
-    return (with_env
-            .withColumn("op", F.try_variant_get("env", "$.op", "string"))
-            .withColumn("after", after)
-            .withColumn("has_after", F.coalesce(is_nonempty_object(F.col("after")), F.lit(False)))
-            .drop("env"))
+    doc = msgs.withColumn("table_name", table_of("topic")) \
+              .withColumn("doc", F.try_parse_json("value"))
+    payload = doc.withColumn("_payload", F.try_variant_get(F.col("doc"), "$.payload", "variant"))
+    env = payload.withColumn(
+        "_env", F.when(F.col("_payload").isNotNull() & ~F.is_variant_null(F.col("_payload")),
+                       F.col("_payload")).otherwise(F.col("doc")))
+    return (env.withColumn("op", F.try_variant_get(F.col("_env"), "$.op", "string"))
+            .withColumn("after", F.try_variant_get(F.col("_env"), "$.after", "variant"))
+            .withColumn("has_after", is_nonempty_object(F.col("after")))
+            .drop("_payload", "_env"))
 
 
 def before_cutoff(msgs: DataFrame, run_ts: dt.datetime | None) -> DataFrame:
@@ -110,14 +110,23 @@ def after_images(msgs: DataFrame, table: str, run_ts: dt.datetime | None = None)
 
 
 def distinct_messages(msgs: DataFrame) -> DataFrame:
-    """One row per message: copies share (topic, partition, offset) and all columns."""
-    return msgs.dropDuplicates(MESSAGE_KEY)
+    """One row per message.
+
+    Copies share (topic, partition, offset) and are equal in every column, so
+    whole-row ``distinct`` is the same as keeping one row per key, and it plans
+    as a hash aggregate with map-side combining. Frames holding a variant
+    column, which cannot be compared, keep one row per key instead.
+    """
+    if any(isinstance(f.dataType, T.VariantType) for f in msgs.schema.fields):
+        return msgs.dropDuplicates(MESSAGE_KEY)
+    return msgs.distinct()
 
 
 def cdc_unwrap(msgs: DataFrame, tables: Iterable[str] = CAPTURED_TABLES) -> DataFrame:
     """After-images of the captured tables, one row per distinct message.
 
     Deletes, tombstones, invalid JSON and uncaptured topics give no row.
+    Copies are removed on the raw message columns, before parsing.
     """
     tables = list(tables)
     picked = distinct_messages(msgs.filter(topic_filter(tables)))
@@ -139,7 +148,7 @@ def is_json_object_text(value: Column) -> Column:
 def cdc_bad_messages(msgs: DataFrame) -> DataFrame:
     """Messages whose non-null value is not valid JSON or not a JSON object."""
     bad = msgs.filter(F.col("value").isNotNull() & ~is_json_object_text(F.col("value")))
-    return distinct_messages(bad).select("topic", "partition", "offset", "msg_ts", "value")
+    return bad.select("topic", "partition", "offset", "msg_ts", "value").distinct()
 
 
 def message_kind(msgs: DataFrame) -> DataFrame:
@@ -155,7 +164,7 @@ def cdc_volume_daily(msgs: DataFrame) -> DataFrame:
     """Distinct messages per table, UTC day and kind of change."""
     keyed = message_kind(msgs).select(
         "table_name", F.to_date("msg_ts").alias("day"), "kind", *MESSAGE_KEY)
-    return (keyed.dropDuplicates(MESSAGE_KEY)
+    return (keyed.distinct()
             .groupBy("table_name", "day", "kind")
             .agg(F.count(F.lit(1)).alias("messages")))
 

@@ -205,14 +205,22 @@ def _distinct_values(df: DataFrame, col: str) -> list:
 
 
 def store_delete_insert(table: PartitionedTable, batch: DataFrame, keys: list[str],
-                        tag: str | None = None) -> str:
+                        tag: str | None = None, touched: Iterable | None = None) -> str:
     """Apply a delete-and-insert batch, rewriting only the partitions it touches.
 
-    The keys include the partition column, so only the batch's partitions change.
+    The keys include the partition column, so only the batch's partitions
+    change. Pass ``touched`` when the caller knows them (a run's reporting
+    date); otherwise they are read from the batch, which is then kept in
+    memory or on local disk so it is computed once.
     """
-    touched = _distinct_values(batch, table.partition_col)
-    old = table.read_partitions(touched)
-    return table.publish_partitions(delete_insert(old, batch, keys), touched, tag)
+    batch = batch.persist() if touched is None else batch
+    try:
+        values = list(touched) if touched is not None else _distinct_values(batch, table.partition_col)
+        old = table.read_partitions(values)
+        return table.publish_partitions(delete_insert(old, batch, keys), values, tag)
+    finally:
+        if touched is None:
+            batch.unpersist()
 
 
 def store_upsert(table: PartitionedTable, batch: DataFrame, keys: list[str],
@@ -221,11 +229,18 @@ def store_upsert(table: PartitionedTable, batch: DataFrame, keys: list[str],
 
     A key may move between partitions, so the partitions holding stored rows of
     batch keys are rewritten as well; they are found with a semi join that reads
-    only the key and partition columns.
+    only the key and partition columns. The batch is computed once and kept in
+    memory or on local disk for the merge.
     """
     pcol = table.partition_col
-    stored = table.read()
-    moved = stored.select(*keys, pcol).join(batch.select(*keys), keys, "left_semi")
-    touched = set(_distinct_values(batch, pcol)) | set(_distinct_values(moved, pcol))
-    old = table.read_partitions(touched)
-    return table.publish_partitions(merge_upsert(old, batch, keys), touched, tag)
+    batch = batch.persist()
+    try:
+        touched = set(_distinct_values(batch, pcol))
+        if table.committed():
+            stored = table.read()
+            moved = stored.select(*keys, pcol).join(batch.select(*keys), keys, "left_semi")
+            touched |= set(_distinct_values(moved, pcol))
+        old = table.read_partitions(touched)
+        return table.publish_partitions(merge_upsert(old, batch, keys), touched, tag)
+    finally:
+        batch.unpersist()
