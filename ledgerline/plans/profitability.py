@@ -203,13 +203,12 @@ def active_margin(src: Sources, p: dt.date = DEFAULT_P, with_source: bool = Fals
            .withColumn("c_mes_rw", F.coalesce(F.col("c_mes_rw"), F.lit(DEFAULT_WEIGHT_MONTH)))
            .withColumn("c_mes", F.lit(p.year * 100 + p.month)))
     shaped = pad_to_margin_schema(out)
-    if with_source:
-        source = F.when(F.col("_cur"), "current").when(F.col("_prior"), "prior").otherwise("default")
-        shaped = pad_to_margin_schema(out).withColumn("_source", F.lit(None))
-        shaped = out.select(*[F.col(c).cast(MARGIN_TYPES[c]).alias(c) if c in out.columns else
-                              F.lit(None).cast(MARGIN_TYPES[c]).alias(c) for c in MARGIN_COLS],
-                            source.alias("source"))
-    return shaped
+    if not with_source:
+        return shaped
+    # Where the weight came from: the current period, the fallback period or the default.
+    source = F.when(F.col("_cur"), "current").when(F.col("_prior"), "prior").otherwise("default")
+    return out.select(*[F.col(c).cast(MARGIN_TYPES[c]).alias(c) for c in MARGIN_COLS],
+                      source.alias("source"))
 
 
 def passive_margin(src: Sources, p: dt.date = DEFAULT_P) -> DataFrame:
@@ -290,14 +289,25 @@ def store_profitability(spark: SparkSession, src: Sources, root: str, p: dt.date
     return True
 
 
+def record_failed_run(spark: SparkSession, root: str, p: dt.date, reason: str) -> None:
+    """Append a skipped reporting date to the store's run log."""
+    row = spark.createDataFrame([(p, reason)], "dt_processamento date, reason string")
+    row.write.mode("append").parquet(f"{root.rstrip('/')}/_failed_runs")
+
+
 def stored_profitability(spark: SparkSession, src: Sources, dates, root: str | None = None
                          ) -> tuple[DataFrame, list[dt.date]]:
-    """Run the dates in order into one store; returns the store and the failed dates."""
+    """Run the dates in order into one store; returns the store and the failed dates.
+
+    A date whose parameter check fails stores nothing, is logged under
+    ``_failed_runs`` in the store folder, and does not stop later dates.
+    """
     root = root or fresh_dir(spark, "profitability")
     failed = []
     for p in dates:
         if not store_profitability(spark, src, root, p):
             failed.append(p)
+            record_failed_run(spark, root, p, "capital parameter rows at the date are not exactly one")
     sample = profitability_batch(src, dates[0], check=False).limit(0)
     return profit_table(spark, root, sample).read(), failed
 

@@ -16,9 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ledgerline.functions.variant import is_nonempty_object
-from ledgerline.sources.cdc import (CAPTURED_TABLES, MESSAGE_KEY, decode, distinct_messages,
-                                    message_id, topic_filter)
+from ledgerline.functions.variant import is_nonempty_object, v_long
+from ledgerline.sources.cdc import CAPTURED_TABLES, decode, message_id, topic_filter
 from ledgerline.sources.store import _FileSystem
 
 LANDED_SCHEMA = T.StructType([
@@ -191,11 +190,6 @@ def decode_for_landing(msgs: DataFrame, tables=CAPTURED_TABLES) -> DataFrame:
     """Decoded after-images ready to land, one per message key (copies are kept here)."""
     dec = decode(msgs.filter(topic_filter(tables)))
     dec = dec.filter(F.col("table_name").isin(*tables) & F.col("has_after"))
-    from ledgerline.functions.variant import v_long
     return dec.select("topic", "partition", "offset", "msg_ts", v_long("after", "id").alias("id"),
                       "after", "table_name")
 
-
-__all__ = ["LANDED_SCHEMA", "EXPORT_SCHEMA", "RAW_SCHEMA", "landed_records", "land_partitioned",
-           "export_snapshot", "write_export", "landing_scan", "raw_load", "read_raw", "jdbc_scan",
-           "decode_for_landing", "quarantine_unreadable", "MESSAGE_KEY", "distinct_messages"]

@@ -136,3 +136,20 @@ def test_mid_month_fees_stay_on_a_separate_month_end_row(spark, scratch):
     src = src_of(spark, scratch, fee_ops=fees, code_lists=items, capital_params=params,
                  product_catalog=[catalog(4101, side=3)])
     assert [r.dt_referencia for r in pf.commissions(src, mid).collect()] == [P]
+
+
+def test_backfill_skips_and_logs_failed_dates_and_ignores_order(spark, scratch):
+    from ledgerline.session import fresh_dir
+    d1, d2 = dt.date(2024, 9, 30), P
+    units = UNITS
+    params = [{"dt_processamento": d2, "taxa_nvl_cap_proprio": M("0.100000")}]
+    src = src_of(spark, scratch, margin_ops=[margin("1", at=d1), margin("1", at=d2)],
+                 product_catalog=[catalog(2101, at=d1), catalog(2101, at=d2)],
+                 client_units=units, capital_params=params)
+    root = fresh_dir(spark, "backfill_case")
+    store, failed = pf.stored_profitability(spark, src, [d1, d2], root)
+    assert failed == [d1]
+    assert [r.dt_processamento for r in spark.read.parquet(f"{root}/_failed_runs").collect()] == [d1]
+    again, _ = pf.stored_profitability(spark, src, [d2, d2, d1])
+    key = lambda df: sorted((r.dt_processamento, r.nuc, r.cod_produto, r.mrg_fin_act) for r in df.collect())
+    assert key(store) == key(again) == [(d2, 1, 2101, M("10.00"))]
