@@ -165,7 +165,9 @@ def credit_ops_enriched(src: Sources, p: dt.date = DEFAULT_P,
                          & ~F.col("c_subfammis").isin(*EXCLUDED_SUBFAMILIES))
     history = src.credit_ops_histo.select("num_operacao", "dt_processamento", "dt_abertura",
                                           "c_situacao", "dt_ult_prest")
-    wanted = kept.select("num_operacao").dropDuplicates()
+    # The operations at P that pass the recent filter: a superset of the kept
+    # ones, read straight from the scan instead of recomputing the labelled joins.
+    wanted = recent_filter(src.credit_ops_histo, p).select("num_operacao").dropDuplicates()
     inst = installment_numbers(history.join(wanted, "num_operacao", "left_semi"))
     out = (kept.drop("num_ult_prest")
            .join(inst.select("num_operacao", "num_ult_prest"), "num_operacao", "left")

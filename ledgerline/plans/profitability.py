@@ -60,10 +60,10 @@ class ParameterCheckFailed(RuntimeError):
     """The capital-ratio parameter is missing or repeated for the reporting date."""
 
 
-def pad_to_margin_schema(df: DataFrame) -> DataFrame:
+def pad_to_margin_schema(df: DataFrame, keep=()) -> DataFrame:
     """Typed NULLs for absent columns so the three revenue streams line up."""
     return df.select(*[(F.col(c) if c in df.columns else F.lit(None)).cast(MARGIN_TYPES[c]).alias(c)
-                       for c in MARGIN_COLS])
+                       for c in MARGIN_COLS], *keep)
 
 
 def client_universe(client_units: DataFrame) -> DataFrame:
@@ -207,8 +207,7 @@ def active_margin(src: Sources, p: dt.date = DEFAULT_P, with_source: bool = Fals
         return shaped
     # Where the weight came from: the current period, the fallback period or the default.
     source = F.when(F.col("_cur"), "current").when(F.col("_prior"), "prior").otherwise("default")
-    return out.select(*[F.col(c).cast(MARGIN_TYPES[c]).alias(c) for c in MARGIN_COLS],
-                      source.alias("source"))
+    return pad_to_margin_schema(out.withColumn("source", source), keep=["source"])
 
 
 def passive_margin(src: Sources, p: dt.date = DEFAULT_P) -> DataFrame:
