@@ -47,7 +47,8 @@ def occurrence_number_if(df: DataFrame, cond: Column, keys: Sequence[str],
 
 
 def global_row_id(df: DataFrame, bucket_col: str, order: Sequence[Column],
-                  name: str = "id", rows_per_bucket: int = 1_000_000) -> DataFrame:
+                  name: str = "id", rows_per_bucket: int = 1_000_000,
+                  bounds: DataFrame | None = None) -> DataFrame:
     """Consecutive ids 1, 2, ... over the whole frame in ``order``.
 
     ``bucket_col`` is the first, integral, ordering column. Rows are cut into
@@ -55,11 +56,16 @@ def global_row_id(df: DataFrame, bucket_col: str, order: Sequence[Column],
     starting offset, and ids are numbered inside each range. No single task sees
     all rows, unlike a window without a partition. The per-range table holds
     about rows / ``rows_per_bucket`` rows and is broadcast.
+
+    ``bounds`` may be a cheaper frame whose ``bucket_col`` values cover those
+    of ``df`` (for example the input of ``df`` before its joins); the range
+    cut is then sized from it without computing ``df`` an extra time.
     """
-    stats = df.agg(F.min(bucket_col).alias("lo"), F.max(bucket_col).alias("hi"),
-                   F.count(F.lit(1)).alias("n")).first()
+    source = bounds if bounds is not None else df
+    stats = source.agg(F.min(bucket_col).alias("lo"), F.max(bucket_col).alias("hi"),
+                       F.count(F.lit(1)).alias("n")).first()
     lo, hi, n = stats["lo"], stats["hi"], stats["n"]
-    if n == 0:
+    if n == 0 and bounds is None:
         return df.withColumn(name, F.lit(None).cast("bigint"))
     if lo is None:
         lo = hi = 0

@@ -108,7 +108,8 @@ def _recent_labelled(src: Sources, p: dt.date) -> DataFrame:
               .withColumn("vl_pre_aprov_cred_imediato", F.lit(None).cast("decimal(13,2)")))
     order = [F.col(c).asc_nulls_first() for c in
              ("num_operacao", "c_orgao_resp", "c_produto", "c_situacao", "c_nic", "dt_abertura")]
-    return global_row_id(joined, "num_operacao", order, "id")
+    # Range bounds come from the filtered scan, which covers every joined row.
+    return global_row_id(joined, "num_operacao", order, "id", bounds=ops.select("num_operacao"))
 
 
 def credit_ops_recent(src: Sources, p: dt.date = DEFAULT_P) -> DataFrame:

@@ -164,3 +164,29 @@ def test_approximate_counts_stay_within_tolerance(spark):
             assert a == e if e < 100 else abs(a - e) <= 0.05 * e
         if v is not None:
             assert abs(ve - v) <= (0.5 if v < 10 else 0.05 * v)
+
+
+def test_store_ignores_run_order_and_reruns_and_levels_share_totals(spark):
+    src = Sources(spark, data_dir("sf0.001"))
+
+    def quarterly(dates):
+        root = fresh_dir(spark, "order_case")
+        table = None
+        for p in dates:
+            batch = cr.borrower_profile_batch(src, p)
+            cr.store_borrower_profile(spark, src, root, p)
+            table = cr.detail_table(spark, root, batch)
+        monthly = cr.borrower_profile_monthly(table.read())
+        return monthly, cr.borrower_profile_quarterly(monthly)
+
+    dates = list(cr.MONTHLY_DATES)
+    m1, q1 = quarterly(dates)
+    _, q2 = quarterly(dates[::-1] + dates[:1])
+    rows = lambda df: sorted(tuple("" if v is None else v for v in r) for r in df.collect())
+    assert rows(q1) == rows(q2)
+    totals = {}
+    for r in m1.collect():
+        totals.setdefault(r.dt_processamento, {}).setdefault(r.c_nivel, 0)
+        totals[r.dt_processamento][r.c_nivel] += r.numoper_total
+    for per_level in totals.values():
+        assert len(set(per_level.values())) == 1 and len(per_level) == 4
