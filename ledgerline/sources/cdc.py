@@ -78,20 +78,25 @@ def topic_filter(tables: Iterable[str]) -> Column:
 def decode(msgs: DataFrame) -> DataFrame:
     """Add ``table_name``, ``doc`` (parsed value), ``op``, ``after`` and ``has_after``.
 
-    The envelope is the payload member when present, else the value itself.
-    Invalid JSON gives a NULL ``doc``; a delete or tombstone gives no after-image.
+    The envelope is the payload member when present, else the value itself;
+    a payload counts as present when it carries an after-image or an op.
+    Invalid JSON gives a NULL ``doc``; a delete or tombstone gives no
+    after-image. Only the after-image is extracted from the document, never
+    the whole envelope, since pulling a sub-object out of a variant copies it.
     Each step reads the previous step's column, so the value is parsed once.
     """
     doc = msgs.withColumn("table_name", table_of("topic")) \
               .withColumn("doc", F.try_parse_json("value"))
-    payload = doc.withColumn("_payload", F.try_variant_get(F.col("doc"), "$.payload", "variant"))
-    env = payload.withColumn(
-        "_env", F.when(F.col("_payload").isNotNull() & ~F.is_variant_null(F.col("_payload")),
-                       F.col("_payload")).otherwise(F.col("doc")))
-    return (env.withColumn("op", F.try_variant_get(F.col("_env"), "$.op", "string"))
-            .withColumn("after", F.try_variant_get(F.col("_env"), "$.after", "variant"))
+    wrapped = (doc.withColumn("_p_after", F.try_variant_get(F.col("doc"), "$.payload.after", "variant"))
+               .withColumn("_p_op", F.try_variant_get(F.col("doc"), "$.payload.op", "string")))
+    wrapped = wrapped.withColumn("_wrapped", F.col("_p_after").isNotNull() | F.col("_p_op").isNotNull())
+    return (wrapped
+            .withColumn("op", F.when(F.col("_wrapped"), F.col("_p_op"))
+                        .otherwise(F.try_variant_get(F.col("doc"), "$.op", "string")))
+            .withColumn("after", F.when(F.col("_wrapped"), F.col("_p_after"))
+                        .otherwise(F.try_variant_get(F.col("doc"), "$.after", "variant")))
             .withColumn("has_after", is_nonempty_object(F.col("after")))
-            .drop("_payload", "_env"))
+            .drop("_p_after", "_p_op", "_wrapped"))
 
 
 def before_cutoff(msgs: DataFrame, run_ts: dt.datetime | None) -> DataFrame:
