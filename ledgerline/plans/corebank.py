@@ -354,6 +354,28 @@ def txn_owner_asof_job(spark: SparkSession, folder: str) -> DataFrame:
     return txn_owner_asof(stored_fact(spark, msgs), msgs)
 
 
+def stale_currency(history: DataFrame, staged: DataFrame) -> DataFrame:
+    """Open account versions whose currency differs from the current staged account.
+
+    Currency is not a compared column of the account history, so a
+    currency-only change never opens a version and the stored value goes stale.
+    """
+    open_rows = history.filter(F.col("valid_to").isNull()).select(
+        "account_id", F.col("currency").alias("stored_currency"), "valid_from")
+    current = staged.select("account_id", F.col("currency").alias("current_currency"))
+    return (open_rows.join(current, "account_id")
+            .filter(~F.col("stored_currency").eqNullSafe(F.col("current_currency")))
+            .select("account_id", "stored_currency", "current_currency", "valid_from"))
+
+
+def dq_stale_currency_job(spark: SparkSession, folder: str) -> DataFrame:
+    msgs = messages(spark, folder)
+    hist = accounts_history(spark, fresh_dir(spark, "accounts_history"))
+    for r in DEFAULT_SNAPSHOT_RUNS:
+        snapshot_accounts(hist, msgs, r)
+    return stale_currency(hist.read(), stg_accounts(msgs, DEFAULT_SNAPSHOT_RUNS[-1]))
+
+
 def account_daily_flows(fact: DataFrame) -> DataFrame:
     """Daily money movement per account, split by exact transaction type."""
     t = F.col("transaction_type")

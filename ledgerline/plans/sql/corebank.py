@@ -346,7 +346,14 @@ UNION ALL {_nulls('dim_accounts', 'ver_a', ['account_id'])}
 UNION ALL {_nulls('fact_transactions', 'fact', ['transaction_type'])}
 """
 
+DQ_STALE_CURRENCY = f"""WITH {DECODED}, {staged()}, {_versions('accounts')}
+SELECT v.account_id, v.currency AS stored_currency, s.currency AS current_currency, v.valid_from
+FROM ver v JOIN stg_a s ON s.account_id = v.account_id
+WHERE v.valid_to IS NULL AND v.currency IS DISTINCT FROM s.currency
+"""
+
 QUERIES = {
+    "dq_stale_currency": DQ_STALE_CURRENCY,
     "stg_customers": STG_CUSTOMERS,
     "stg_accounts": STG_ACCOUNTS,
     "stg_transactions": STG_TRANSACTIONS,

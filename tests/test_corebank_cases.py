@@ -209,3 +209,15 @@ def test_daily_flows_split_by_exact_type(spark):
     r = out[0]
     assert (r.deposits, r.withdrawals, r.transfers_out, r.other_amount, r.txn_count) == \
         (1.0, 2.0, 4.0, 24.0, 5)
+
+
+def test_currency_only_change_is_reported_as_stale(spark):
+    rows = [message("accounts", 1, T0, acct(1, currency="USD")),
+            message("accounts", 2, T0, acct(2, currency="USD")),
+            message("accounts", 3, ts(2024, 3, 1), acct(1, currency="EUR"), op="u")]
+    m = msgs_df(spark, rows)
+    hist = cb.accounts_history(spark, fresh_dir(spark, "stale_case"))
+    cb.snapshot_accounts(hist, m, ts(2024, 2, 1))
+    cb.snapshot_accounts(hist, m, ts(2024, 4, 1))
+    out = cb.stale_currency(hist.read(), cb.stg_accounts(m, ts(2024, 4, 1))).collect()
+    assert [(r.account_id, r.stored_currency, r.current_currency) for r in out] == [("1", "USD", "EUR")]
