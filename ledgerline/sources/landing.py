@@ -144,16 +144,21 @@ def raw_load(spark: SparkSession, scanned: DataFrame, raw_root: str, quarantine_
         fresh = scanned.join(loaded, "source_file", "left_anti")
     else:
         fresh = scanned
-    files = fresh.select("source_file").dropDuplicates().count()
-    if files == 0:
-        return 0
-    good = is_nonempty_object(F.col("v"))
-    (fresh.filter(good).select("partition", "offset", "v", "source_file", "table_name")
-     .write.mode("append").partitionBy("table_name").parquet(raw_root))
-    bad = fresh.filter(~F.coalesce(good, F.lit(False)))
-    (bad.select("source_file", "table_name", "offset", F.lit("no_after_image").alias("reason"))
-     .write.mode("append").parquet(quarantine_root))
-    return files
+    # The new records feed a count and two writes: compute them once.
+    fresh = fresh.persist()
+    try:
+        files = fresh.select("source_file").dropDuplicates().count()
+        if files == 0:
+            return 0
+        good = is_nonempty_object(F.col("v"))
+        (fresh.filter(good).select("partition", "offset", "v", "source_file", "table_name")
+         .write.mode("append").partitionBy("table_name").parquet(raw_root))
+        bad = fresh.filter(~F.coalesce(good, F.lit(False)))
+        (bad.select("source_file", "table_name", "offset", F.lit("no_after_image").alias("reason"))
+         .write.mode("append").parquet(quarantine_root))
+        return files
+    finally:
+        fresh.unpersist()
 
 
 def quarantine_unreadable(spark: SparkSession, root: str, quarantine_root: str,
