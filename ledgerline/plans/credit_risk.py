@@ -240,6 +240,17 @@ def borrower_profile_quarterly(monthly: DataFrame) -> DataFrame:
             .select(*QUARTERLY_COLS))
 
 
+def order_report(report: DataFrame) -> DataFrame:
+    """Presentation order of the indicator reports: period, date, level, then codes.
+
+    Applied only where a report is shown; stored results stay unordered, so no
+    job pays for a global sort.
+    """
+    keys = [c for c in ("c_periodo", "dt_processamento", "c_nivel", "c_rede", "c_regiao",
+                        "c_area", "c_orgao_resp") if c in report.columns]
+    return report.orderBy(*[F.col(c).asc_nulls_last() for c in keys])
+
+
 def irregular_share_approx(detail: DataFrame, lg_k: int = 16) -> DataFrame:
     """Monthly indicator-2 counts estimated with mergeable HLL sketches.
 

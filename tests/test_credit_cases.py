@@ -190,3 +190,16 @@ def test_store_ignores_run_order_and_reruns_and_levels_share_totals(spark):
         totals[r.dt_processamento][r.c_nivel] += r.numoper_total
     for per_level in totals.values():
         assert len(set(per_level.values())) == 1 and len(per_level) == 4
+
+
+def test_report_order_puts_levels_and_codes_in_sequence(spark):
+    rows = [(20244, D(2024, 12, 31), 4, "N1", "R1", "A1", "0002"),
+            (20244, D(2024, 12, 31), 1, "N1", None, None, None),
+            (20244, D(2024, 11, 30), 4, "N1", "R1", "A1", "0001"),
+            (20244, D(2024, 12, 31), 4, "N1", "R1", "A1", "0001")]
+    df = spark.createDataFrame(rows, "c_periodo int, dt_processamento date, c_nivel int, "
+                                     "c_rede string, c_regiao string, c_area string, "
+                                     "c_orgao_resp string")
+    got = [(r.dt_processamento.month, r.c_nivel, r.c_orgao_resp)
+           for r in cr.order_report(df).collect()]
+    assert got == [(11, 4, "0001"), (12, 1, None), (12, 4, "0001"), (12, 4, "0002")]
