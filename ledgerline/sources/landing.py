@@ -105,7 +105,8 @@ def landing_scan(spark: SparkSession, table: str, stream_root: str | None = None
     parts = []
     fs = _FileSystem(spark)
     if stream_root and fs.exists(stream_root):
-        s = (spark.read.schema(LANDED_SCHEMA).parquet(stream_root)
+        s = (spark.read.schema(LANDED_SCHEMA).option("ignoreCorruptFiles", "true")
+             .parquet(stream_root)
              .filter(F.col("table_name") == table)
              .select("table_name", F.lit("stream").alias("layout"), "id", "partition", "offset",
                      F.col("after").alias("v"), F.col("_metadata.file_path").alias("source_file")))
@@ -113,6 +114,7 @@ def landing_scan(spark: SparkSession, table: str, stream_root: str | None = None
     if export_root and fs.exists(export_root):
         schema = T.StructType([f for f in EXPORT_SCHEMA.fields if f.name != "table_name"])
         e = (spark.read.schema(schema).option("recursiveFileLookup", "true")
+             .option("ignoreCorruptFiles", "true")
              .option("pathGlobFilter", "*.parquet").parquet(export_root)
              .withColumn("source_file", F.col("_metadata.file_path"))
              .filter(F.col("source_file").contains(f"/table_name={table}/"))
@@ -130,14 +132,19 @@ def landing_scan(spark: SparkSession, table: str, stream_root: str | None = None
     return out
 
 
-def raw_load(spark: SparkSession, scanned: DataFrame, raw_root: str, quarantine_root: str) -> int:
+def raw_load(spark: SparkSession, scanned: DataFrame, raw_root: str, quarantine_root: str,
+             checked_roots: tuple[tuple[str, str], ...] = ()) -> int:
     """Append landed records of files not loaded before into the raw tables.
 
     The raw tables' own ``source_file`` column is the ledger of loaded files,
     so a rerun over the same files adds nothing. Records without a usable
-    after-image go to the quarantine table, and the load continues.
+    after-image go to the quarantine table, and the load continues. Files
+    under ``checked_roots`` ((folder, table) pairs) that cannot be read are
+    skipped by the scan and recorded in the quarantine table too.
     Returns the number of files loaded.
     """
+    for root, table in checked_roots:
+        quarantine_unreadable(spark, root, quarantine_root, table)
     fs = _FileSystem(spark)
     if fs.exists(raw_root):
         loaded = spark.read.schema(RAW_SCHEMA).parquet(raw_root).select("source_file").dropDuplicates()
@@ -163,13 +170,19 @@ def raw_load(spark: SparkSession, scanned: DataFrame, raw_root: str, quarantine_
 
 def quarantine_unreadable(spark: SparkSession, root: str, quarantine_root: str,
                           table: str) -> int:
-    """Record landed files that cannot be read as Parquet, without stopping the load."""
+    """Record landed files that cannot be read as Parquet, without stopping the load.
+
+    A file is listed once in the quarantine table however often loads run.
+    """
     listed = spark.read.option("recursiveFileLookup", "true").option("pathGlobFilter", "*.parquet") \
         .format("binaryFile").load(root).select(F.col("path").alias("source_file"))
     readable = (spark.read.option("ignoreCorruptFiles", "true").option("recursiveFileLookup", "true")
                 .option("pathGlobFilter", "*.parquet").schema(LANDED_SCHEMA).parquet(root)
                 .select(F.col("_metadata.file_path").alias("source_file")).dropDuplicates())
     bad = listed.join(readable, "source_file", "left_anti")
+    if _FileSystem(spark).exists(quarantine_root):
+        known = spark.read.schema(QUARANTINE_SCHEMA).parquet(quarantine_root).select("source_file")
+        bad = bad.join(known, "source_file", "left_anti")
     n = bad.count()
     if n:
         (bad.select("source_file", F.lit(table).alias("table_name"),

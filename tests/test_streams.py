@@ -112,3 +112,22 @@ def test_mart_refresh_stream_matches_the_batch_fact(spark, split_messages):
     assert got.exceptAll(want).count() == 0
     hist = cb.accounts_history(spark, f"{work}/marts/accounts_history").read()
     assert hist.filter("valid_to IS NULL").groupBy("account_id").count().filter("count > 1").count() == 0
+
+
+def test_raw_load_quarantines_an_unreadable_file_and_continues(spark, split_messages):
+    from ledgerline.sources.landing import export_snapshot, write_export, QUARANTINE_SCHEMA
+    root, src = split_messages
+    work = fresh_dir(spark, "quarantine_case")
+    exports = f"{work}/exports"
+    folder = write_export(export_snapshot(src, cb.DEFAULT_RUN_TS), exports, cb.DEFAULT_RUN_TS)
+    bad = f"{folder}/table_name=accounts/part-99999-broken.parquet"
+    with open(bad, "wb") as fh:
+        fh.write(b"made up bytes for the test, not a Parquet file")
+    for _ in range(2):
+        raw_load(spark, landing_scan(spark, "accounts", export_root=exports), f"{work}/raw",
+                 f"{work}/q", checked_roots=((exports, "accounts"),))
+    loaded = read_raw(spark, f"{work}/raw").count()
+    expected = export_snapshot(src, cb.DEFAULT_RUN_TS).filter("table_name = 'accounts'").count()
+    assert loaded == expected
+    q = spark.read.schema(QUARANTINE_SCHEMA).parquet(f"{work}/q").filter("reason = 'unreadable_file'")
+    assert [r.source_file.endswith("part-99999-broken.parquet") for r in q.collect()] == [True]
