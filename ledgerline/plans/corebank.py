@@ -73,7 +73,7 @@ def typed_customers(msgs: DataFrame, run_ts: dt.datetime | None) -> DataFrame:
                     v_text("after", "last_name").alias("last_name"),
                     v_text("after", "email").alias("email"),
                     v_instant("after", "created_at").alias("created_at"),
-                    "offset", "partition")
+                    "offset", "partition", "msg_ts")
 
 
 def typed_accounts(msgs: DataFrame, run_ts: dt.datetime | None) -> DataFrame:
@@ -99,24 +99,34 @@ def typed_transactions(msgs: DataFrame, run_ts: dt.datetime | None) -> DataFrame
                     v_instant("after", "created_at").alias("transaction_time"))
 
 
-def stg_customers(msgs: DataFrame, run_ts: dt.datetime = DEFAULT_RUN_TS) -> DataFrame:
-    """Current customers: per id the image with the greatest created_at, then offset."""
-    latest = latest_per_key(typed_customers(msgs, run_ts), ["id"],
-                            ["created_at", "offset", "partition"])
+def stg_customers_from(typed: DataFrame, run_ts: dt.datetime) -> DataFrame:
+    """Current customers from typed images: per id the greatest created_at, then offset."""
+    seen = typed.filter(F.col("msg_ts") < F.lit(run_ts)).drop("msg_ts")
+    latest = latest_per_key(seen, ["id"], ["created_at", "offset", "partition"])
     return latest.select(F.col("id").cast("string").alias("customer_id"),
                          "first_name", "last_name", "email", "created_at",
                          F.lit(run_ts).cast("timestamp").alias("load_timestamp"))
 
 
-def stg_accounts(msgs: DataFrame, run_ts: dt.datetime = DEFAULT_RUN_TS) -> DataFrame:
-    """Current accounts: per id the image with the greatest created_at, then offset."""
-    latest = latest_per_key(typed_accounts(msgs, run_ts).drop("msg_ts"), ["id"],
-                            ["created_at", "offset", "partition"])
+def stg_accounts_from(typed: DataFrame, run_ts: dt.datetime) -> DataFrame:
+    """Current accounts from typed images: per id the greatest created_at, then offset."""
+    seen = typed.filter(F.col("msg_ts") < F.lit(run_ts)).drop("msg_ts")
+    latest = latest_per_key(seen, ["id"], ["created_at", "offset", "partition"])
     return latest.select(F.col("id").cast("string").alias("account_id"),
                          "customer_id", "account_type", "balance", "currency", "created_at",
                          F.lit(run_ts).cast("timestamp").alias("load_timestamp"))
 
 
+def stg_customers(msgs: DataFrame, run_ts: dt.datetime = DEFAULT_RUN_TS) -> DataFrame:
+    """Current customers: per id the image with the greatest created_at, then offset."""
+    return stg_customers_from(typed_customers(msgs, run_ts), run_ts)
+
+
+def stg_accounts(msgs: DataFrame, run_ts: dt.datetime = DEFAULT_RUN_TS) -> DataFrame:
+    """Current accounts: per id the image with the greatest created_at, then offset."""
+    return stg_accounts_from(typed_accounts(msgs, run_ts), run_ts)
+
+
 def stg_transactions(msgs: DataFrame, run_ts: dt.datetime = DEFAULT_RUN_TS) -> DataFrame:
     """Typed transaction changes, one row per distinct message (not per transaction)."""
     t = distinct_messages(typed_transactions(msgs, run_ts))
@@ -174,18 +184,44 @@ def accounts_history(spark: SparkSession, root: str) -> HistoryTable:
     return HistoryTable(spark, root, ACCOUNTS_HISTORY)
 
 
-def snapshot_customers(table: HistoryTable, msgs: DataFrame, run_ts: dt.datetime) -> bool:
-    """One customers snapshot run at ``run_ts``: compares names and email."""
-    current = stg_customers(msgs, run_ts).select(*CUSTOMER_COLS)
+def snapshot_customers(table: HistoryTable, msgs: DataFrame, run_ts: dt.datetime,
+                       typed: DataFrame | None = None) -> bool:
+    """One customers snapshot run at ``run_ts``: compares names and email.
+
+    ``typed`` may hold customer images typed once for several runs.
+    """
+    current = (stg_customers_from(typed, run_ts) if typed is not None
+               else stg_customers(msgs, run_ts)).select(*CUSTOMER_COLS)
     return run_snapshot(table, current, "customer_id", CUSTOMER_CHECK, run_ts)
 
 
-def snapshot_accounts(table: HistoryTable, msgs: DataFrame, run_ts: dt.datetime) -> bool:
+def snapshot_accounts(table: HistoryTable, msgs: DataFrame, run_ts: dt.datetime,
+                      typed: DataFrame | None = None) -> bool:
     """One accounts snapshot run at ``run_ts``: compares owner, type and balance, not currency."""
-    current = stg_accounts(msgs, run_ts).select(*ACCOUNT_COLS)
+    current = (stg_accounts_from(typed, run_ts) if typed is not None
+               else stg_accounts(msgs, run_ts)).select(*ACCOUNT_COLS)
     return run_snapshot(table, current, "account_id", ACCOUNT_CHECK, run_ts)
 
 
+def snapshot_runs(table: HistoryTable, msgs: DataFrame, entity: str, runs) -> None:
+    """Apply several run times in order, typing the images once for all of them.
+
+    The typed images are kept in memory or on local disk for the runs and
+    released afterwards; each run publishes its history before the next.
+    """
+    last = max(runs)
+    typed = (typed_customers(msgs, last) if entity == "customers"
+             else typed_accounts(msgs, last)).persist()
+    try:
+        for r in runs:
+            if entity == "customers":
+                snapshot_customers(table, msgs, r, typed)
+            else:
+                snapshot_accounts(table, msgs, r, typed)
+    finally:
+        typed.unpersist()
+
+
 def dim_customers(history: DataFrame) -> DataFrame:
     return scd2_dimension(history, CUSTOMER_COLS)
 
@@ -236,9 +272,8 @@ def built_histories(spark: SparkSession, msgs: DataFrame, store_root: str,
     """Customer and account histories after the given runs, applied in order."""
     cust = customers_history(spark, f"{store_root}/customers_history")
     acct = accounts_history(spark, f"{store_root}/accounts_history")
-    for r in runs:
-        snapshot_customers(cust, msgs, r)
-        snapshot_accounts(acct, msgs, r)
+    snapshot_runs(cust, msgs, "customers", runs)
+    snapshot_runs(acct, msgs, "accounts", runs)
     return cust, acct
 
 
@@ -259,16 +294,14 @@ def stg_transactions_job(spark: SparkSession, folder: str) -> DataFrame:
 def customers_snapshot_job(spark: SparkSession, folder: str) -> DataFrame:
     msgs = messages(spark, folder)
     table = customers_history(spark, fresh_dir(spark, "customers_history"))
-    for r in DEFAULT_SNAPSHOT_RUNS:
-        snapshot_customers(table, msgs, r)
+    snapshot_runs(table, msgs, "customers", DEFAULT_SNAPSHOT_RUNS)
     return table.read()
 
 
 def accounts_snapshot_job(spark: SparkSession, folder: str) -> DataFrame:
     msgs = messages(spark, folder)
     table = accounts_history(spark, fresh_dir(spark, "accounts_history"))
-    for r in DEFAULT_SNAPSHOT_RUNS:
-        snapshot_accounts(table, msgs, r)
+    snapshot_runs(table, msgs, "accounts", DEFAULT_SNAPSHOT_RUNS)
     return table.read()
 
 
@@ -278,12 +311,9 @@ def _published_dimension(spark, folder, name, schema, build, entity) -> DataFram
     root = fresh_dir(spark, name)
     if entity == "customers":
         hist = customers_history(spark, f"{root}/customers_history")
-        for r in DEFAULT_SNAPSHOT_RUNS:
-            snapshot_customers(hist, msgs, r)
     else:
         hist = accounts_history(spark, f"{root}/accounts_history")
-        for r in DEFAULT_SNAPSHOT_RUNS:
-            snapshot_accounts(hist, msgs, r)
+    snapshot_runs(hist, msgs, entity, DEFAULT_SNAPSHOT_RUNS)
     table = VersionedTable(spark, f"{root}/{name}", schema)
     table.publish(build(hist.read()))
     return table.read()
@@ -371,8 +401,7 @@ def stale_currency(history: DataFrame, staged: DataFrame) -> DataFrame:
 def dq_stale_currency_job(spark: SparkSession, folder: str) -> DataFrame:
     msgs = messages(spark, folder)
     hist = accounts_history(spark, fresh_dir(spark, "accounts_history"))
-    for r in DEFAULT_SNAPSHOT_RUNS:
-        snapshot_accounts(hist, msgs, r)
+    snapshot_runs(hist, msgs, "accounts", DEFAULT_SNAPSHOT_RUNS)
     return stale_currency(hist.read(), stg_accounts(msgs, DEFAULT_SNAPSHOT_RUNS[-1]))
 
 

@@ -132,7 +132,8 @@ class MartRefresh:
         end = batch.agg(F.max("msg_ts")).first()[0]
         if end is None:
             return
-        self._merge_latest(self.stg_customers, cb.typed_customers(batch, None), batch_id)
+        self._merge_latest(self.stg_customers, cb.typed_customers(batch, None).drop("msg_ts"),
+                           batch_id)
         self._merge_latest(self.stg_accounts, cb.typed_accounts(batch, None).drop("msg_ts"),
                            batch_id)
         run_ts = self._run_time(end)
