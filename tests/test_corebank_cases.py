@@ -221,3 +221,20 @@ def test_currency_only_change_is_reported_as_stale(spark):
     cb.snapshot_accounts(hist, m, ts(2024, 4, 1))
     out = cb.stale_currency(hist.read(), cb.stg_accounts(m, ts(2024, 4, 1))).collect()
     assert [(r.account_id, r.stored_currency, r.current_currency) for r in out] == [("1", "USD", "EUR")]
+
+
+def test_daily_refresh_runs_histories_then_dimensions_and_fact(spark):
+    rows = [message("customers", 1, T0, cust(1)),
+            message("accounts", 1, T0, acct(1, owner=1, balance=5.0)),
+            message("transactions", 1, T0, txn(1, account=1)),
+            message("accounts", 2, ts(2024, 3, 1), acct(1, owner=1, balance=7.0), op="u"),
+            message("transactions", 2, ts(2024, 3, 1), txn(2, account=1, created=1709251200000000))]
+    m = msgs_df(spark, rows)
+    root = fresh_dir(spark, "daily_case")
+    cb.daily_refresh(spark, m, root, ts(2024, 2, 1))
+    out = cb.daily_refresh(spark, m, root, ts(2024, 4, 1))
+    dims = {r.effective_from.month: (r.balance, r.is_current) for r in out["dim_accounts"].collect()}
+    assert dims == {2: (5.0, False), 4: (7.0, True)}
+    assert out["dim_accounts_slim"].count() == 2 and out["dim_customers"].count() == 1
+    fact = {r.transaction_id: r.load_timestamp.month for r in out["fact_transactions"].collect()}
+    assert fact == {"1": 4, "2": 4}
