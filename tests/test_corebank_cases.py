@@ -238,3 +238,14 @@ def test_daily_refresh_runs_histories_then_dimensions_and_fact(spark):
     assert out["dim_accounts_slim"].count() == 2 and out["dim_customers"].count() == 1
     fact = {r.transaction_id: r.load_timestamp.month for r in out["fact_transactions"].collect()}
     assert fact == {"1": 4, "2": 4}
+
+
+def test_typed_records_take_defaults_only_for_omitted_members(spark):
+    run = ts(2025, 1, 1)
+    rows = [message("accounts", 1, T0, {"id": 1, "customer_id": 1, "account_type": "SAVINGS",
+                                        "balance": None, "created_at": 1700000000000000}),
+            message("accounts", 2, T0, {"id": 2, "customer_id": 1, "account_type": "CHECKING"})]
+    out = {r.id: (r.balance, r.currency, r.created_at) for r in
+           bq.with_defaults(export_snapshot(msgs_df(spark, rows), run), "accounts", run).collect()}
+    assert out[1][:2] == (None, "USD")
+    assert out[2] == (0.0, "USD", dt.datetime(2025, 1, 1))
