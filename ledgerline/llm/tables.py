@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.session import fresh_dir
 from ledgerline.sources.tables import source_scan
 
-DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
-
 
 def documents(spark: SparkSession, folder: str) -> DataFrame:
     """Ids and whole texts; a null text reads as an empty one."""
@@ -38,3 +39,10 @@ def share_of(key: str, share: float | Column, salt: int = 0) -> Column:
     """True for about this share of the ids, the same ones on every run."""
     spread = F.pmod(F.xxhash64(F.col(key), F.lit(salt)), F.lit(1_000_003)) / 1_000_003
     return spread < share
+
+
+def small_frames(batches: Iterator[pd.DataFrame], rows: int = 500) -> Iterator[pd.DataFrame]:
+    """The same rows in smaller frames, so that results do not pile up in a worker."""
+    for batch in batches:
+        for start in range(0, len(batch), rows):
+            yield batch.iloc[start:start + rows].reset_index(drop=True)

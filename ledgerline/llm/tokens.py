@@ -14,7 +14,7 @@ import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.llm.tables import documents
+from ledgerline.llm.tables import documents, small_frames
 
 # The split pattern that belongs to the public 50k byte-level vocabularies.
 SPLIT_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+"
@@ -73,7 +73,7 @@ def encode_texts(docs: DataFrame, rank_file: str,
 
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         by_match, single = _encoding(ranks.value, pattern), _encoding(ranks.value, "(?s).+")
-        for batch in batches:
+        for batch in small_frames(batches):
             ids = [np.concatenate([
                 np.array((single if whole else by_match).encode_ordinary(part), dtype="<u4")
                 for part, whole in safe_parts(text)]) for text in batch["text"]]
@@ -96,7 +96,7 @@ def decode_tokens(tokens: DataFrame, rank_file: str,
 
     def decode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         encoding = _encoding(ranks.value, pattern)
-        for batch in batches:
+        for batch in small_frames(batches):
             yield batch.assign(text_bytes=[
                 encoding.decode_bytes(np.frombuffer(x, dtype="<u4").tolist())
                 for x in batch["token_ids"]])
