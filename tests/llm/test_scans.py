@@ -1,0 +1,127 @@
+"""Secrets, personal data, license notices and tokens. All credentials, numbers
+and addresses here are made up for the tests."""
+
+import base64
+import gzip
+import hashlib
+import os
+import re
+from urllib.parse import quote
+
+import pytest
+from pyspark.sql import functions as F
+
+from ledgerline.llm import licenses, pii, secrets, tokens
+
+SECRET = "password=hunter2222"
+ODD = [None, "", "   ", "x", "é\U0001f600" * 50, "word " * 40_000, "same", "same"]
+
+
+def sha(text):
+    return hashlib.sha256(text.encode()).hexdigest()
+
+
+@pytest.mark.parametrize("wrap", [
+    quote, lambda s: quote(quote(s)), lambda s: base64.b64encode(s.encode()).decode(),
+    lambda s: base64.b64encode(base64.b64encode(gzip.compress(s.encode()))).decode(),
+    lambda s: "".join(f"\\u{ord(c):04x}" for c in s)])
+def test_secrets_below_encodings_get_the_span_of_the_passage(wrap):
+    text = f"see {wrap(SECRET)} here"
+    base, spans = secrets.find_secrets(text)
+    assert not base and len(spans) == 1
+    start, kind, end = spans[0]
+    assert kind == 0 and (start, end) == (4, len(text) - 5)
+
+
+def test_archive_that_unpacks_for_ever_ends(monkeypatch):
+    class Same:
+        def decompress(self, data, limit):
+            return data
+    monkeypatch.setattr(secrets, "_UNPACKERS", ((b"\x1f\x8b", Same),))
+    assert secrets.find_secrets(base64.b64encode(b"\x1f\x8b" + b"\0" * 30).decode()) == ([], [])
+
+
+def test_secret_counts_and_digest(spark, corpus):
+    text = "Token: abcdef and secret=ab, AKIA" + "B" * 16 + " " + "0a" * 12
+    rows = {r.doc_id: r for r in secrets.document_secrets_job(
+        spark, corpus([text, *ODD])).collect()}
+    assert len(rows) == 1 + len(ODD)
+    spans = "assign:0:13,access:29:49,hex:50:74"
+    assert (rows[0].n_assign, rows[0].n_access, rows[0].n_hex) == (1, 1, 1)
+    assert rows[0].spans == spans and rows[0].base_sha256 == sha(spans)
+    assert all(rows[i].base_sha256 == sha("") for i in range(1, len(rows)))
+
+
+def plain_personal_data(text):
+    """The base spans by Python's own matcher, for comparison."""
+    def luhn(d):
+        return sum(sum(divmod(int(c) * (1 + i % 2), 10)) for i, c in enumerate(d[::-1])) % 10 == 0
+
+    def digits(s):
+        return re.sub("[^0-9]", "", s)
+    kinds = [
+        (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", lambda m: True),
+        (r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", lambda m: all(int(x) < 256 for x in m.split("."))),
+        (r"[0-9]([ -]?[0-9])+", lambda m: 14 <= len(digits(m)) <= 19 and luhn(digits(m))),
+        (r"\+[0-9][ ().0-9-]+[0-9]", lambda m: 10 <= len(digits(m)) <= 15)]
+    spans = sorted((m.start(), k, m.end()) for k, (p, ok) in enumerate(kinds)
+                   for m in re.finditer(p, text) if ok(m[0]))
+    return ",".join(f"{('email', 'ip', 'card', 'phone')[k]}:{a}:{b}" for a, k, b in spans)
+
+
+def test_personal_data_equals_a_plain_search(spark, corpus):
+    texts = ["call +1 (415) 555-2671 or +49 30 1234567", "a@b.co_c@d.org\U0001f600 x@y.z. @",
+             "1.2.3.4.5.6.7.8 300.1.1.1 001.2.3.4", "4111 1111 1111 1111, 4111-1111-1111-1112",
+             "+1 10.0.0.1 5551234", "1.1.1." * 300, *ODD]
+    rows = {r.doc_id: r for r in pii.document_personal_data_job(spark, corpus(texts)).collect()}
+    for i, text in enumerate(texts):
+        assert rows[i].base_sha256 == sha(plain_personal_data(text or "")), text and text[:50]
+
+
+def test_checksums_and_context_decide_on_further_kinds(spark):
+    texts = ["GB82 WEST 1234 5698 7654 32", "GB83 WEST 1234 5698 7654 32",
+             "my ssn is 123-45-6789", "part 123-45-6789"]
+    df = spark.createDataFrame(list(enumerate(texts)), "i long, text string")
+    found = df.select("i", F.size(pii.personal_data("text")).alias("n")).orderBy("i").collect()
+    assert [r.n for r in found] == [1, 0, 1, 0]
+
+
+def test_redaction_covers_overlapping_spans_and_keeps_the_rest(spark, corpus):
+    docs = spark.read.parquet(corpus(["a +1 10.0.0.1 5551234 b", "clean", None])
+                              + "/documents.parquet")
+    rows = pii.remove_personal_data(spark, docs, "").orderBy("doc_id").collect()
+    assert [r.text for r in rows] == ["a [PHONE] b", "clean", None]
+    assert rows[0].n_chars == 11 and rows[1].n_chars == 5
+
+
+def test_license_notice_with_changed_words_is_found(spark, corpus):
+    notice = dict(licenses.NOTICES[::-1])["MIT"]
+    long = max((t for n, t in licenses.NOTICES if n == "MIT"), key=len)
+    text = "lorem ipsum " * 700 + long.replace("sublicense", "relicense") + " dolor sit" * 50
+    found = licenses.document_licenses_job(
+        spark, corpus([text, f"x {notice} y", "free of charge, to any person", *ODD])).collect()
+    by_doc = {r.doc_id: r for r in found}
+    assert set(by_doc) == {0, 1} and by_doc[0].start == 8400
+    assert 0.8 <= by_doc[0].containment < 1 and by_doc[1].containment == 1
+
+
+def test_tokens_round_trip_and_long_texts_encode_as_a_whole(spark, corpus):
+    rank_file = os.path.join(os.environ["TOKENIZER_DIR"], tokens.RANK_FILE)
+    texts = ["<|endoftext|> it's", " " * 300_000 + "x", *ODD]
+    docs = spark.read.parquet(corpus(texts) + "/documents.parquet")
+    rows = {r.doc_id: r for r in tokens.decode_tokens(
+        tokens.encode_texts(docs, rank_file), rank_file).collect()}
+    for i, text in enumerate(texts):
+        assert bytes(rows[i].text_bytes).decode() == (text or "")
+    with open(rank_file, "rb") as file:
+        whole = tokens._encoding(file.read(), tokens.SPLIT_PATTERN)
+    text = "Don't  stop\n\n 12 abé! " * 9000
+    parts = [i for part, _ in tokens.safe_parts(text) for i in whole.encode_ordinary(part)]
+    assert len(list(tokens.safe_parts(text))) > 1 and parts == whole.encode_ordinary(text)
+
+
+def test_empty_table(spark, corpus):
+    folder = corpus([])
+    for job in (secrets.document_secrets_job, pii.document_personal_data_job,
+                licenses.document_licenses_job, tokens.token_digests_job):
+        assert job(spark, folder).count() == 0
