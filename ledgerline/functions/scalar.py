@@ -96,3 +96,8 @@ def month_ends(first: dt.date, last: dt.date) -> list[dt.date]:
         out.append(cur)
         cur = last_day_py(cur + dt.timedelta(days=1))
     return out
+
+
+def utc_day(instant: Column | str) -> Column:
+    """The UTC date of an instant, whatever the session's time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(instant) / 86400).cast("int"))

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ledgerline.functions.scalar import utc_day
 from ledgerline.functions.variant import v_double, v_instant, v_int_text, v_long, v_text
 from ledgerline.operators.history import (HistoryTable, run_snapshot, scd2_dimension,
                                           scd2_integrity, state_asof)
@@ -20,7 +21,7 @@ from ledgerline.operators.relational import asof_join, latest_per_key
 from ledgerline.session import fresh_dir
 from ledgerline.sources.cdc import after_images, distinct_messages
 from ledgerline.sources.store import PartitionedTable, VersionedTable, store_upsert
-from ledgerline.sources.tables import source_scan, spread_scan
+from ledgerline.sources.tables import source_scan
 
 UTC = dt.timezone.utc
 DEFAULT_RUN_TS = dt.datetime(2025, 1, 1, tzinfo=UTC)
@@ -60,8 +61,8 @@ FACT_STORE = _schema(("transaction_id", _S), ("account_id", _S), ("customer_id",
 
 
 def messages(spark: SparkSession, folder: str) -> DataFrame:
-    """The change messages of a source folder, spread over the cores for parsing."""
-    return spread_scan(source_scan(spark, folder, "cdc_events"))
+    """The change messages of a source folder."""
+    return source_scan(spark, folder, "cdc_events")
 
 
 # ---------------------------------------------------------------- staging
@@ -414,7 +415,7 @@ def account_daily_flows(fact: DataFrame) -> DataFrame:
 
     known = t.isin("DEPOSIT", "WITHDRAWAL", "TRANSFER")
     return (fact.filter(F.col("transaction_time").isNotNull() & F.col("account_id").isNotNull())
-            .groupBy("account_id", F.to_date("transaction_time").alias("day"))
+            .groupBy("account_id", utc_day("transaction_time").alias("day"))
             .agg(total(t == "DEPOSIT").alias("deposits"),
                  total(t == "WITHDRAWAL").alias("withdrawals"),
                  total(t == "TRANSFER").alias("transfers_out"),

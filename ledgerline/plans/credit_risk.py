@@ -177,7 +177,8 @@ def credit_ops_enriched(src: Sources, p: dt.date = DEFAULT_P,
         out = out.withColumn("dt_pre_aprov_cred_imediato", F.lit(None).cast("date"))
     else:
         out = preapproval_asof(out, src.preapprovals)
-    return out.select(*ENRICHED_COLS)
+    return out.withColumn("fl_pre_aprov_cred_imediato",
+                          F.lit(preapproval_flag).cast("smallint")).select(*ENRICHED_COLS)
 
 
 def borrower_profile_batch(src: Sources, p: dt.date = DEFAULT_P) -> DataFrame:
@@ -348,6 +349,11 @@ def credit_ops_enriched_job(spark: SparkSession, folder: str) -> DataFrame:
     return credit_ops_enriched(Sources(spark, folder))
 
 
+def preapproval_enriched_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The enriched operations with the pre-approval flag set, which keeps the date."""
+    return credit_ops_enriched(Sources(spark, folder), preapproval_flag=1)
+
+
 def installment_number_job(spark: SparkSession, folder: str) -> DataFrame:
     return installment_numbers(Sources(spark, folder).credit_ops_histo)
 

@@ -276,16 +276,17 @@ def profit_table(spark: SparkSession, root: str, sample: DataFrame) -> Partition
     return PartitionedTable(spark, root, sample.schema, "dt_processamento")
 
 
-def store_profitability(spark: SparkSession, src: Sources, root: str, p: dt.date) -> bool:
-    """One run for P into the store; False (nothing written) when the parameter check fails."""
-    try:
-        batch = profitability_batch(src, p)
-    except ParameterCheckFailed:
-        return False
+def store_profitability(spark: SparkSession, src: Sources, root: str, p: dt.date) -> DataFrame:
+    """One run for P into the store, which is returned.
+
+    Fails and writes nothing unless exactly one capital parameter row exists at P.
+    """
+    batch = profitability_batch(src, p)
     # Rows are dated P, and fees at P's month end.
     touched = sorted({p, last_day_py(p)})
-    store_delete_insert(profit_table(spark, root, batch), batch, PROFIT_KEY, touched=touched)
-    return True
+    table = profit_table(spark, root, batch)
+    store_delete_insert(table, batch, PROFIT_KEY, touched=touched)
+    return table.read()
 
 
 def record_failed_run(spark: SparkSession, root: str, p: dt.date, reason: str) -> None:
@@ -304,9 +305,11 @@ def stored_profitability(spark: SparkSession, src: Sources, dates, root: str | N
     root = root or fresh_dir(spark, "profitability")
     failed = []
     for p in dates:
-        if not store_profitability(spark, src, root, p):
+        try:
+            store_profitability(spark, src, root, p)
+        except ParameterCheckFailed as reason:
             failed.append(p)
-            record_failed_run(spark, root, p, "capital parameter rows at the date are not exactly one")
+            record_failed_run(spark, root, p, str(reason))
     sample = profitability_batch(src, dates[0], check=False).limit(0)
     return profit_table(spark, root, sample).read(), failed
 
@@ -415,8 +418,9 @@ def commissions_job(spark: SparkSession, folder: str) -> DataFrame:
     return commissions(Sources(spark, folder))
 
 
-def profitability_job(spark: SparkSession, folder: str) -> DataFrame:
-    return stored_profitability(spark, Sources(spark, folder), [DEFAULT_P])[0]
+def profitability_job(spark: SparkSession, folder: str, p: dt.date = DEFAULT_P) -> DataFrame:
+    root = fresh_dir(spark, "profitability")
+    return store_profitability(spark, Sources(spark, folder), root, p)
 
 
 def dq_single_param_job(spark: SparkSession, folder: str) -> DataFrame:

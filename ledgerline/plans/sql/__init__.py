@@ -6,18 +6,8 @@ registered as views under their names. Tests compare the Spark jobs with it.
 
 from __future__ import annotations
 
+from ledgerline.plans.sql import corebank
+
 
 def reference_sql() -> dict[str, str]:
-    from ledgerline.plans.sql import corebank
-    out = dict(corebank.QUERIES)
-    try:
-        from ledgerline.plans.sql import credit_risk
-        out.update(credit_risk.QUERIES)
-    except ImportError:
-        pass
-    try:
-        from ledgerline.plans.sql import profitability
-        out.update(profitability.QUERIES)
-    except ImportError:
-        pass
-    return dict(sorted(out.items()))
+    return dict(sorted(corebank.QUERIES.items()))

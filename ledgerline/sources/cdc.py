@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ledgerline.functions.scalar import utc_day
 from ledgerline.functions.variant import is_nonempty_object, v_long
 
 # Tables whose changes are captured; other topics are ignored.
@@ -79,7 +80,8 @@ def decode(msgs: DataFrame) -> DataFrame:
     """Add ``table_name``, ``doc`` (parsed value), ``op``, ``after`` and ``has_after``.
 
     The envelope is the payload member when present, else the value itself;
-    a payload counts as present when it carries an after-image or an op.
+    a null payload counts as absent. The whole member is only looked at when it
+    carries neither an after-image nor an op.
     Invalid JSON gives a NULL ``doc``; a delete or tombstone gives no
     after-image. Only the after-image is extracted from the document, never
     the whole envelope, since pulling a sub-object out of a variant copies it.
@@ -87,9 +89,12 @@ def decode(msgs: DataFrame) -> DataFrame:
     """
     doc = msgs.withColumn("table_name", table_of("topic")) \
               .withColumn("doc", F.try_parse_json("value"))
+    payload = F.try_variant_get("doc", "$.payload", "variant")
     wrapped = (doc.withColumn("_p_after", F.try_variant_get(F.col("doc"), "$.payload.after", "variant"))
                .withColumn("_p_op", F.try_variant_get(F.col("doc"), "$.payload.op", "string")))
-    wrapped = wrapped.withColumn("_wrapped", F.col("_p_after").isNotNull() | F.col("_p_op").isNotNull())
+    wrapped = wrapped.withColumn("_wrapped", F.col("_p_after").isNotNull() | F.col("_p_op").isNotNull()
+                                 | F.coalesce(~F.is_variant_null(payload) & payload.isNotNull(),
+                                              F.lit(False)))
     return (wrapped
             .withColumn("op", F.when(F.col("_wrapped"), F.col("_p_op"))
                         .otherwise(F.try_variant_get(F.col("doc"), "$.op", "string")))
@@ -168,7 +173,7 @@ def message_kind(msgs: DataFrame) -> DataFrame:
 def cdc_volume_daily(msgs: DataFrame) -> DataFrame:
     """Distinct messages per table, UTC day and kind of change."""
     keyed = message_kind(msgs).select(
-        "table_name", F.to_date("msg_ts").alias("day"), "kind", *MESSAGE_KEY)
+        "table_name", utc_day("msg_ts").alias("day"), "kind", *MESSAGE_KEY)
     return (keyed.distinct()
             .groupBy("table_name", "day", "kind")
             .agg(F.count(F.lit(1)).alias("messages")))

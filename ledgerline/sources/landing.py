@@ -11,7 +11,10 @@ they loaded.
 from __future__ import annotations
 
 import datetime as dt
+import re
+from urllib.parse import unquote
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -50,18 +53,6 @@ QUARANTINE_SCHEMA = T.StructType([
 ])
 
 
-def landed_records(changes: DataFrame) -> DataFrame:
-    """Landing rows from decoded after-images: partition, offset, msg_ts, id, after, table_name."""
-    return changes.select("partition", "offset", "msg_ts", F.col("id").cast("bigint"), "after",
-                          "table_name")
-
-
-def land_partitioned(records: DataFrame, root: str) -> None:
-    """Append records under table_name=T/date=D, D being the UTC date of the write."""
-    (records.withColumn("date", F.current_date())
-     .write.mode("append").partitionBy("table_name", "date").parquet(root))
-
-
 def export_snapshot(msgs: DataFrame, run_ts: dt.datetime,
                     tables=CAPTURED_TABLES) -> DataFrame:
     """Current rows of each captured table rebuilt from the change log as of run_ts.
@@ -132,64 +123,71 @@ def landing_scan(spark: SparkSession, table: str, stream_root: str | None = None
     return out
 
 
-def raw_load(spark: SparkSession, scanned: DataFrame, raw_root: str, quarantine_root: str,
-             checked_roots: tuple[tuple[str, str], ...] = ()) -> int:
-    """Append landed records of files not loaded before into the raw tables.
+def raw_load(spark: SparkSession, table: str, raw_root: str, quarantine_root: str,
+             stream_root: str | None = None, export_root: str | None = None) -> int:
+    """Append the landed files of a table that were not loaded before to its raw table.
 
-    The raw tables' own ``source_file`` column is the ledger of loaded files,
-    so a rerun over the same files adds nothing. Records without a usable
-    after-image go to the quarantine table, and the load continues. Files
-    under ``checked_roots`` ((folder, table) pairs) that cannot be read are
-    skipped by the scan and recorded in the quarantine table too.
-    Returns the number of files loaded.
+    A ledger lists every file once, whatever became of it, and only new files
+    are read. A file that gives fewer rows than its footer promises, or has no
+    Parquet footer, is quarantined and none of it is loaded; so is each record
+    without a usable after-image. A valid file without rows is just listed.
+    Returns the number of new files.
     """
-    for root, table in checked_roots:
-        quarantine_unreadable(spark, root, quarantine_root, table)
     fs = _FileSystem(spark)
-    if fs.exists(raw_root):
-        loaded = spark.read.schema(RAW_SCHEMA).parquet(raw_root).select("source_file").dropDuplicates()
-        fresh = scanned.join(loaded, "source_file", "left_anti")
-    else:
-        fresh = scanned
-    # The new records feed a count and two writes: compute them once.
-    fresh = fresh.persist()
+    ledger = f"{raw_root.rstrip('/')}/_loaded_files"
+    scanned = landing_scan(spark, table, stream_root, export_root)
+    # The listing writes an empty authority (file:///x) that file metadata leaves out (file:/x).
+    paths = (re.sub(r"^(\w+):///", r"\1:/", f) for f in scanned.inputFiles())
+    listed = spark.createDataFrame(
+        [(f,) for f in paths if f"/table_name={table}/" in f], "source_file string")
+    if fs.exists(ledger):
+        listed = listed.join(spark.read.schema(listed.schema).parquet(ledger), "source_file",
+                             "left_anti")
+    files = [r.source_file for r in listed.collect()]
+    if not files:
+        return 0
+    picked = scanned.filter(F.col("source_file").isin(files))
+    # Without other columns only footers are read, so this counts what should be there.
+    promised = _rows_by_file(picked)
+    rows = picked.persist()
     try:
-        files = fresh.select("source_file").dropDuplicates().count()
-        if files == 0:
-            return 0
-        good = is_nonempty_object(F.col("v"))
-        (fresh.filter(good).select("partition", "offset", "v", "source_file", "table_name")
+        given = _rows_by_file(rows)
+        bad = [f for f in files if given.get(f, 0) < promised.get(f, 0)
+               or f not in promised and not _has_footer(spark, f)]
+        skipped = list(bad)
+        if fs.exists(f"{raw_root.rstrip('/')}/table_name={table}"):
+            # A load that stopped before it wrote its ledger has left these files' rows.
+            stored = spark.read.schema(RAW_SCHEMA).parquet(raw_root).filter(
+                (F.col("table_name") == table) & F.col("source_file").isin(files))
+            skipped += [r.source_file for r in stored.select("source_file").distinct().collect()]
+        whole = rows.filter(~F.col("source_file").isin(skipped)) if skipped else rows
+        usable = F.coalesce(is_nonempty_object(F.col("v")), F.lit(False))
+        refused = whole.filter(~usable).select(
+            "source_file", "table_name", "offset", F.lit("no_after_image").alias("reason"))
+        refused.unionByName(spark.createDataFrame(
+            [(f, table, None, "unreadable_file") for f in bad], QUARANTINE_SCHEMA)
+        ).write.mode("append").parquet(quarantine_root)
+        (whole.filter(usable).select("partition", "offset", "v", "source_file", "table_name")
          .write.mode("append").partitionBy("table_name").parquet(raw_root))
-        bad = fresh.filter(~F.coalesce(good, F.lit(False)))
-        (bad.select("source_file", "table_name", "offset", F.lit("no_after_image").alias("reason"))
-         .write.mode("append").parquet(quarantine_root))
-        return files
+        spark.createDataFrame([(f,) for f in files], "source_file string").coalesce(1) \
+            .write.mode("append").parquet(ledger)
+        return len(files)
     finally:
-        fresh.unpersist()
+        rows.unpersist()
 
 
-def quarantine_unreadable(spark: SparkSession, root: str, quarantine_root: str,
-                          table: str) -> int:
-    """Record landed files that cannot be read as Parquet, without stopping the load.
+def _rows_by_file(rows: DataFrame) -> dict[str, int]:
+    return {r["source_file"]: r["count"] for r in rows.groupBy("source_file").count().collect()}
 
-    A file is listed once in the quarantine table however often loads run.
-    """
-    listed = spark.read.option("recursiveFileLookup", "true").option("pathGlobFilter", "*.parquet") \
-        .format("binaryFile").load(root).select(F.col("path").alias("source_file"))
-    readable = (spark.read.option("ignoreCorruptFiles", "true").option("recursiveFileLookup", "true")
-                .option("pathGlobFilter", "*.parquet").schema(LANDED_SCHEMA).parquet(root)
-                .select(F.col("_metadata.file_path").alias("source_file")).dropDuplicates())
-    bad = listed.join(readable, "source_file", "left_anti")
-    if _FileSystem(spark).exists(quarantine_root):
-        known = spark.read.schema(QUARANTINE_SCHEMA).parquet(quarantine_root).select("source_file")
-        bad = bad.join(known, "source_file", "left_anti")
-    n = bad.count()
-    if n:
-        (bad.select("source_file", F.lit(table).alias("table_name"),
-                    F.lit(None).cast("bigint").alias("offset"),
-                    F.lit("unreadable_file").alias("reason"))
-         .write.mode("append").parquet(quarantine_root))
-    return n
+
+def _has_footer(spark: SparkSession, source_file: str) -> bool:
+    """Whether a file without rows is Parquet at all."""
+    try:
+        # A footer that cannot be read is passed over, which leaves no schema to infer.
+        return bool(spark.read.option("ignoreCorruptFiles", "true")
+                    .parquet(unquote(source_file)).columns)
+    except AnalysisException:
+        return False
 
 
 def read_raw(spark: SparkSession, raw_root: str) -> DataFrame:

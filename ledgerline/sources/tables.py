@@ -21,20 +21,6 @@ def source_scan(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
 
-def spread_scan(df: DataFrame) -> DataFrame:
-    """Spread a scan that yields fewer tasks than the session has cores.
-
-    A file with a single row group is read by one task; parsing its JSON
-    there would leave the other cores idle. Large inputs already come in many
-    splits and are left as they are, so this never adds a shuffle at scale.
-    Column pruning and filters still reach the scan below the repartition.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
 class Sources:
     """Lazy access to the source tables of one folder: ``Sources(spark, f).margin_ops``."""
 

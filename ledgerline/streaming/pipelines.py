@@ -9,17 +9,20 @@ on the same checkpoint neither loses nor repeats input. ``trigger`` is either
 from __future__ import annotations
 
 import datetime as dt
+import json
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from ledgerline.functions.scalar import utc_day
 from ledgerline.operators.history import run_snapshot
 from ledgerline.operators.relational import latest_per_key
 from ledgerline.plans import corebank as cb
 from ledgerline.sources.cdc import CAPTURED_TABLES, MESSAGE_KEY
-from ledgerline.sources.landing import LANDED_SCHEMA, decode_for_landing
+from ledgerline.sources.landing import LANDED_SCHEMA, decode_for_landing, raw_load
 from ledgerline.sources.store import VersionedTable, store_upsert
 
 AVAILABLE_NOW = {"availableNow": True}
@@ -64,7 +67,7 @@ def stream_land(msgs: DataFrame, root: str, checkpoint: str, tables=CAPTURED_TAB
     ones included. The file sink's log makes each batch land exactly once.
     """
     landed = dedup_stream(decode_for_landing(msgs, tables)).drop("topic") \
-        .withColumn("date", F.current_date())
+        .withColumn("date", utc_day(F.current_timestamp()))
     w = (landed.writeStream.format("parquet").option("path", root)
          .option("checkpointLocation", checkpoint).partitionBy("table_name", "date")
          .outputMode("append"))
@@ -75,27 +78,34 @@ def read_landed(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.schema(LANDED_SCHEMA).parquet(root)
 
 
-def stream_raw_load(spark: SparkSession, landing_root: str, raw_root: str, checkpoint: str,
+def stream_raw_load(spark: SparkSession, landing_root: str, raw_root: str, quarantine_root: str,
+                    checkpoint: str, tables=CAPTURED_TABLES,
                     trigger: dict = EVERY_MINUTE) -> StreamingQuery:
-    """Load newly landed files into the raw tables; the checkpoint loads each file once."""
+    """Load newly landed files into the raw tables as they arrive.
+
+    New files start a batch load of what its ledger does not list yet, so each
+    file loads once, and a damaged one is quarantined without stopping the stream.
+    """
+    def load(_: DataFrame, __: int) -> None:
+        for table in tables:
+            raw_load(spark, table, raw_root, quarantine_root, stream_root=landing_root)
+
     landed = spark.readStream.schema(LANDED_SCHEMA).parquet(landing_root)
-    raw = landed.select("table_name", "partition", "offset", F.col("after").alias("v"),
-                        F.col("_metadata.file_path").alias("source_file"))
-    w = (raw.writeStream.format("parquet").option("path", raw_root)
-         .option("checkpointLocation", checkpoint).partitionBy("table_name").outputMode("append"))
-    return _start(w, trigger)
+    return _start(landed.writeStream.foreachBatch(load).option("checkpointLocation", checkpoint),
+                  trigger)
 
 
 class MartRefresh:
     """Applies each micro-batch of change messages to staging, histories, dimensions and the fact.
 
-    Every store is versioned and tagged with the batch id that produced it, so
+    Every store is versioned and tagged with the stream and batch that produced it, so
     a replayed batch skips the stores it already updated, and each step is a
     merge that gives the same result when applied twice.
     """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, checkpoint: str):
         self.spark = spark
+        self.checkpoint = checkpoint.rstrip("/")
         self.root = root.rstrip("/")
         self.stg_customers = VersionedTable(spark, f"{self.root}/stg_customers", _STG_CUSTOMERS)
         self.stg_accounts = VersionedTable(spark, f"{self.root}/stg_accounts", _STG_ACCOUNTS)
@@ -109,17 +119,27 @@ class MartRefresh:
         }
         self.fact = cb.fact_table(spark, f"{self.root}/fact_transactions")
 
-    @staticmethod
-    def _done(table: VersionedTable, batch_id: int) -> bool:
-        tags = [int(t) for t in table.tags()]
-        return bool(tags) and max(tags) >= batch_id
+    @cached_property
+    def _query(self) -> str:
+        """The stream's own id, which a new checkpoint gives anew along with batch 0."""
+        text = self.spark.read.text(f"{self.checkpoint}/metadata").first()[0]
+        return json.loads(text)["id"].replace("-", "")
+
+    def _tag(self, batch_id: int) -> str:
+        return f"{self._query}-{batch_id}"
+
+    def _done(self, table: VersionedTable, batch_id: int) -> bool:
+        """True if this stream has already applied the batch, or a later one, to the store."""
+        batches = [int(n) for query, _, n in (t.partition("-") for t in table.tags())
+                   if query == self._query]
+        return bool(batches) and max(batches) >= batch_id
 
     def _merge_latest(self, table: VersionedTable, batch_rows: DataFrame, batch_id: int) -> None:
         if self._done(table, batch_id):
             return
         merged = latest_per_key(table.read().unionByName(batch_rows), ["id"],
                                 ["created_at", "offset", "partition"])
-        table.publish(merged, tag=str(batch_id))
+        table.publish(merged, tag=self._tag(batch_id))
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
@@ -146,7 +166,7 @@ class MartRefresh:
                   "dim_accounts_slim": cb.dim_accounts_slim(self.accounts.read())}
         for name, df in builds.items():
             if not self._done(self.dims[name], batch_id):
-                self.dims[name].publish(df, tag=str(batch_id))
+                self.dims[name].publish(df, tag=self._tag(batch_id))
         if not self._done(self.fact, batch_id):
             self._merge_fact(batch, accounts, run_ts, batch_id)
 
@@ -182,7 +202,7 @@ class MartRefresh:
         rows = (best.join(owners, "account_id", "left")
                 .withColumn("load_timestamp", F.lit(run_ts).cast("timestamp"))
                 .withColumn("txn_month", F.trunc("transaction_time", "month")))
-        store_upsert(self.fact, rows, ["transaction_id"], tag=str(batch_id))
+        store_upsert(self.fact, rows, ["transaction_id"], tag=self._tag(batch_id))
 
 
 def _as_staged(state: DataFrame, id_name: str, cols) -> DataFrame:
@@ -192,6 +212,6 @@ def _as_staged(state: DataFrame, id_name: str, cols) -> DataFrame:
 def mart_refresh_stream(spark: SparkSession, msgs: DataFrame, root: str, checkpoint: str,
                         trigger: dict = AVAILABLE_NOW) -> StreamingQuery:
     """Run the mart refresh on every micro-batch of the change stream."""
-    refresh = MartRefresh(spark, root)
+    refresh = MartRefresh(spark, root, checkpoint)
     w = (msgs.writeStream.foreachBatch(refresh).option("checkpointLocation", checkpoint))
     return _start(w, trigger)

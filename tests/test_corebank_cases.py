@@ -249,3 +249,20 @@ def test_typed_records_take_defaults_only_for_omitted_members(spark):
            bq.with_defaults(export_snapshot(msgs_df(spark, rows), run), "accounts", run).collect()}
     assert out[1][:2] == (None, "USD")
     assert out[2] == (0.0, "USD", dt.datetime(2025, 1, 1))
+
+
+def test_empty_payload_is_the_envelope_and_days_are_utc(spark):
+    import datetime as dt
+    from ledgerline.sources import cdc
+    at = dt.datetime(2024, 1, 1, 2, tzinfo=dt.timezone.utc)
+    values = ['{"payload":{},"after":{"id":1},"op":"c"}', '{"payload":null,"after":{"id":2},"op":"c"}']
+    msgs = spark.createDataFrame(
+        [("corebank.public.accounts", 0, i, at, None, v) for i, v in enumerate(values)],
+        cdc.MESSAGE_SCHEMA)
+    assert [r.has_after for r in cdc.decode(msgs).orderBy("offset").collect()] == [False, True]
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        days = {r.day for r in cdc.cdc_volume_daily(msgs).collect()}
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert days == {dt.date(2024, 1, 1)}

@@ -1,6 +1,7 @@
 """Hand-built profitability extracts for weights, capital and row multiplicity."""
 
 import datetime as dt
+import os
 from decimal import Decimal
 
 import pytest
@@ -153,3 +154,14 @@ def test_backfill_skips_and_logs_failed_dates_and_ignores_order(spark, scratch):
     again, _ = pf.stored_profitability(spark, src, [d2, d2, d1])
     key = lambda df: sorted((r.dt_processamento, r.nuc, r.cod_produto, r.mrg_fin_act) for r in df.collect())
     assert key(store) == key(again) == [(d2, 1, 2101, M("10.00"))]
+
+
+@pytest.mark.parametrize("rows", [0, 2])
+def test_run_fails_and_writes_nothing_without_a_single_parameter(spark, scratch, rows):
+    params = [{"dt_processamento": P, "taxa_nvl_cap_proprio": M("0.100000")}] * rows
+    src = src_of(spark, scratch, margin_ops=[margin("1")], product_catalog=[catalog(2101)],
+                 client_units=UNITS, capital_params=params)
+    root = f"{scratch}/store"
+    with pytest.raises(pf.ParameterCheckFailed):
+        pf.store_profitability(spark, src, root, P)
+    assert not os.path.exists(root)

@@ -1,6 +1,7 @@
 """Streams over a message table split into files, stopped and restarted on one checkpoint."""
 
 import os
+import shutil
 
 import pytest
 from pyspark.sql import functions as F
@@ -9,7 +10,7 @@ from conftest import data_dir
 from ledgerline.plans import corebank as cb
 from ledgerline.session import fresh_dir
 from ledgerline.sources import cdc
-from ledgerline.sources.landing import landing_scan, raw_load, read_raw
+from ledgerline.sources.landing import raw_load, read_raw
 from ledgerline.streaming import pipelines as sp
 
 
@@ -83,12 +84,12 @@ def test_stream_raw_load_equals_batch_raw_load(spark, split_messages):
     _run(sp.stream_land(cdc.cdc_source(spark, files=f"{inbox}/*", max_files_per_trigger=2),
                         landing, f"{work}/ck_land"))
     for _ in range(2):
-        _run(sp.stream_raw_load(spark, landing, f"{work}/raw_stream", f"{work}/ck_raw",
+        _run(sp.stream_raw_load(spark, landing, f"{work}/raw_stream", f"{work}/q_stream", f"{work}/ck_raw",
                                 trigger=sp.AVAILABLE_NOW))
     for _ in range(2):
         for t in cdc.CAPTURED_TABLES:
-            raw_load(spark, landing_scan(spark, t, landing), f"{work}/raw_batch", f"{work}/q")
-    streamed = spark.read.parquet(f"{work}/raw_stream").select(
+            raw_load(spark, t, f"{work}/raw_batch", f"{work}/q", stream_root=landing)
+    streamed = read_raw(spark, f"{work}/raw_stream").select(
         "table_name", "partition", "offset", F.to_json("v").alias("v"))
     batch = read_raw(spark, f"{work}/raw_batch").select(
         "table_name", "partition", "offset", F.to_json("v").alias("v"))
@@ -124,10 +125,59 @@ def test_raw_load_quarantines_an_unreadable_file_and_continues(spark, split_mess
     with open(bad, "wb") as fh:
         fh.write(b"made up bytes for the test, not a Parquet file")
     for _ in range(2):
-        raw_load(spark, landing_scan(spark, "accounts", export_root=exports), f"{work}/raw",
-                 f"{work}/q", checked_roots=((exports, "accounts"),))
+        raw_load(spark, "accounts", f"{work}/raw", f"{work}/q", export_root=exports)
     loaded = read_raw(spark, f"{work}/raw").count()
     expected = export_snapshot(src, cb.DEFAULT_RUN_TS).filter("table_name = 'accounts'").count()
     assert loaded == expected
     q = spark.read.schema(QUARANTINE_SCHEMA).parquet(f"{work}/q").filter("reason = 'unreadable_file'")
     assert [r.source_file.endswith("part-99999-broken.parquet") for r in q.collect()] == [True]
+
+
+@pytest.mark.parametrize("streamed", [False, True])
+def test_each_landed_file_is_accounted_for_once(spark, streamed):
+    """Damaged, foreign and empty files are made up for the test."""
+    from ledgerline.sources.landing import LANDED_SCHEMA, QUARANTINE_SCHEMA
+    work = fresh_dir(spark, "files case")  # a path with a space
+    rows = spark.range(6000).selectExpr(
+        "cast(0 as int) partition", "id offset", "timestamp '2024-01-01' msg_ts", "id",
+        "parse_json(concat('{\"id\":', id, ',\"x\":\"', sha2(cast(id as string), 256), '\"}')) after")
+
+    def land(name, df):
+        folder = f"{work}/landing/table_name=accounts/date=2024-01-01"
+        df.coalesce(1).write.parquet(f"{work}/{name}")
+        os.makedirs(folder, exist_ok=True)
+        part = next(f for f in os.listdir(f"{work}/{name}") if f.endswith(".parquet"))
+        shutil.copyfile(f"{work}/{name}/{part}", f"{folder}/{name}.parquet")
+        return f"{folder}/{name}.parquet"
+    land("good", rows.limit(10))
+    land("empty", rows.limit(0))
+    land("unusable", rows.limit(3).withColumn("after", F.parse_json(F.lit("{}"))))
+    damaged = land("damaged", rows.repartition(1))
+    with open(damaged, "r+b") as file:
+        file.seek(os.path.getsize(damaged) // 3)
+        file.write(b"\xff" * 20_000)
+    with open(damaged.replace("damaged", "foreign"), "wb") as file:
+        file.write(b"made up bytes, not a Parquet file")
+    for _ in range(2):
+        if streamed:
+            _run(sp.stream_raw_load(spark, f"{work}/landing", f"{work}/raw", f"{work}/q",
+                                    f"{work}/ck", trigger=sp.AVAILABLE_NOW))
+        else:
+            raw_load(spark, "accounts", f"{work}/raw", f"{work}/q", stream_root=f"{work}/landing")
+    assert read_raw(spark, f"{work}/raw").count() == 10
+    refused = spark.read.schema(QUARANTINE_SCHEMA).parquet(f"{work}/q").collect()
+    assert sorted((os.path.basename(r.source_file), r.reason) for r in refused) == [
+        ("damaged.parquet", "unreadable_file"), ("foreign.parquet", "unreadable_file"),
+        *[("unusable.parquet", "no_after_image")] * 3]
+
+
+def test_mart_refresh_with_a_new_checkpoint_adds_its_rows(spark, split_messages):
+    root, _ = split_messages
+    work = fresh_dir(spark, "second_stream")
+    counts = []
+    for k in range(2):
+        inbox = _wave(spark, root, [k], f"{work}/inbox{k}")
+        _run(sp.mart_refresh_stream(spark, cdc.cdc_source(spark, files=f"{inbox}/*"),
+                                    f"{work}/marts", f"{work}/ck{k}"))
+        counts.append(cb.fact_table(spark, f"{work}/marts/fact_transactions").read().count())
+    assert 0 < counts[0] < counts[1]
