@@ -7,49 +7,12 @@ import datetime as dt
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Epoch microseconds become a timestamp; the session time zone is UTC.
-def epoch_to_timestamp(col: Column) -> Column:
-    return F.timestamp_micros(col)
-
-
-def load_timestamp(run_ts: dt.datetime | None) -> Column:
-    """Audit column: the run time when given, else the clock."""
-    return F.lit(run_ts).cast("timestamp") if run_ts is not None else F.current_timestamp()
-
-
-def day_diff(start: Column, end: Column) -> Column:
-    """Whole days from start to end."""
-    return F.datediff(end, start)
-
-
-def month_end(col: Column) -> Column:
-    return F.last_day(col)
-
-
-def prior_month_end(col: Column, months: int = 2) -> Column:
-    """End of the month ``months`` months earlier."""
-    return F.last_day(F.add_months(col, -months))
-
-
-def days_in_month(col: Column) -> Column:
-    return F.dayofmonth(F.last_day(col))
-
-
-def month_key(col: Column) -> Column:
-    """Integer year and month, e.g. 202411."""
-    return (F.year(col) * 100 + F.month(col)).cast("int")
-
 
 def quarter_key(col: Column) -> Column:
     """Year times ten plus the quarter, e.g. 20244."""
     return (F.year(col) * 10 + F.quarter(col)).cast("int")
 
 
-def partition_stamp(col: Column) -> Column:
-    """Date folder name for landed files."""
-    return F.date_format(col, "yyyy-MM-dd")
-
-
 # Product code whose operation numbers carry the code itself inside them.
 PREFIXED_PRODUCT = 500101
 
