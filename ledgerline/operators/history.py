@@ -1,22 +1,24 @@
-"""Type-2 slowly changing histories on a versioned Parquet store.
+"""Type-2 slowly changing histories on a stored Parquet table.
 
-A history version is split in two parts: ``part=open`` holds the open version
-of every key and is rewritten by each run, ``part=closed`` holds only the
-versions closed by that run and is never rewritten. The full history is the
-open part of the newest run plus the closed parts of all runs, so a run writes
-work proportional to the open set and the changes, not to all of history.
+A history is stored in two parts: ``part=open`` holds the open version of every
+key and is rewritten by each run, ``part=closed`` holds the versions that runs
+closed and only grows, so a run writes work proportional to the open set and
+the changes, not to all of history.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ledgerline.sources.store import VersionedTable
+from ledgerline.sources.store import StoredTable
+
+# Closed folders of a history before a run merges them into one.
+MAX_CLOSED_FOLDERS = 200
 
 
 def _micros(ts: dt.datetime) -> int:
@@ -25,43 +27,33 @@ def _micros(ts: dt.datetime) -> int:
     return int(ts.timestamp() * 1_000_000)
 
 
-class HistoryTable(VersionedTable):
-    """Stored type-2 history whose versions are tagged with their run time."""
+def _instant(micros: int) -> dt.datetime:
+    return dt.datetime.fromtimestamp(0, dt.timezone.utc) + dt.timedelta(microseconds=micros)
+
+
+class HistoryTable(StoredTable):
+    """Stored type-2 history that remembers the run times applied to it."""
 
     def __init__(self, spark: SparkSession, root: str, schema: T.StructType):
         full = T.StructType(list(schema.fields) + [T.StructField("part", T.StringType())])
-        super().__init__(spark, root, full)
+        super().__init__(spark, root, full, "part")
         self.history_schema = schema
 
-    def read(self) -> DataFrame:
-        versions = self.committed()
-        empty = self.spark.createDataFrame([], self.history_schema)
-        if not versions:
-            return empty
-        paths = [f"{versions[-1][2]}/part=open"] + [f"{v[2]}/part=closed" for v in versions]
-        out = empty
-        for p in paths:
-            if self.fs.exists(p):
-                out = out.unionByName(self.spark.read.schema(self.history_schema).parquet(p))
-        return out
-
-    def read_open(self) -> DataFrame:
-        newest = self.latest()
-        if newest is None or not self.fs.exists(f"{newest[2]}/part=open"):
-            return self.spark.createDataFrame([], self.history_schema)
-        return (self.spark.read.schema(self.history_schema).parquet(f"{newest[2]}/part=open")
-                .select(*self.history_schema.fieldNames()))
-
-    def last_run(self) -> int | None:
-        tags = [int(t) for t in self.tags()]
-        return max(tags) if tags else None
-
-    def publish_run(self, rows: DataFrame, run_ts: dt.datetime) -> str:
-        folder = self._next_folder(str(_micros(run_ts)))
-        (rows.select(*[F.col(f.name).cast(f.dataType) for f in self.schema.fields])
-             .write.mode("errorifexists").partitionBy("part").parquet(folder))
-        self.fs.touch(f"{folder}/_COMMITTED")
-        return folder
+    def versions(self) -> DataFrame:
+        """Every version of every key."""
+        return self.read().drop("part")
+
+    def runs(self) -> list[dt.datetime]:
+        """Run times applied so far, in order."""
+        return [_instant(m) for m in sorted(self.notes().get("runs", []))]
+
+    def publish_run(self, rows: DataFrame, runs: Sequence[dt.datetime]) -> None:
+        """Add one run's rows: the whole open part and the versions it closed."""
+        closed = [p for p in self.live() if p.endswith("/part=closed")]
+        parts = ["open"]
+        if len(closed) >= MAX_CLOSED_FOLDERS:
+            rows, parts = rows.unionByName(self.read(["closed"])), ["open", "closed"]
+        self.publish(rows, parts, {"runs": [_micros(r) for r in runs]})
 
 
 def _changed(check_cols: Sequence[str]) -> Column:
@@ -98,14 +90,51 @@ def scd2_snapshot(open_rows: DataFrame, current: DataFrame, key: str,
     return out.withColumn("part", F.when(F.col(valid_to).isNull(), "open").otherwise("closed"))
 
 
-def run_snapshot(table: HistoryTable, current: DataFrame, key: str,
-                 check_cols: Sequence[str], run_ts: dt.datetime) -> bool:
-    """Apply one run to a stored history; a run time not after the last applied one changes nothing."""
-    last = table.last_run()
-    if last is not None and _micros(run_ts) <= last:
+def replayed(versions: DataFrame, staged: Callable[[dt.datetime], DataFrame], key: str,
+             check_cols: Sequence[str], runs: Sequence[dt.datetime],
+             valid_from: str = "valid_from", valid_to: str = "valid_to") -> DataFrame:
+    """A history with everything from the first of ``runs`` on made anew.
+
+    What earlier runs left behind is kept, reopened where a later run had closed
+    it. Then the images that staging gave at each run are compared with the one
+    before, all runs in one pass over the key.
+    """
+    first = F.lit(runs[0]).cast("timestamp")
+    before = versions.filter(F.col(valid_from) < first)
+    settled = before.filter(F.col(valid_to) < first)
+    images = before.filter(F.col(valid_to).isNull() | (F.col(valid_to) >= first)).drop(valid_to)
+    for run in runs:
+        images = images.unionByName(staged(run).withColumn(
+            valid_from, F.lit(run).cast("timestamp")).select(*images.columns))
+    w = Window.partitionBy(key).orderBy(valid_from)
+    checked = F.struct(*check_cols)
+    changed = images.withColumn("_before", F.lag(checked).over(w)).filter(
+        F.col("_before").isNull() | ~F.col("_before").eqNullSafe(checked)).drop("_before")
+    rows = settled.unionByName(changed.withColumn(valid_to, F.lead(valid_from).over(w)))
+    return rows.withColumn("part", F.when(F.col(valid_to).isNull(), "open").otherwise("closed"))
+
+
+def run_snapshot(table: HistoryTable, staged: Callable[[dt.datetime], DataFrame], key: str,
+                 check_cols: Sequence[str], run_ts: dt.datetime, forget: bool = False) -> bool:
+    """Apply one run to a stored history; a run time applied before changes nothing.
+
+    ``staged`` gives the current rows as of a run time. A run time earlier than
+    applied ones is put in its place, so the order of runs does not matter. A
+    stream, whose run times only grow, sets ``forget`` to remember just the last.
+    """
+    if run_ts.tzinfo is None:
+        run_ts = run_ts.replace(tzinfo=dt.timezone.utc)
+    runs = table.runs()
+    if run_ts in runs:
         return False
-    rows = scd2_snapshot(table.read_open(), current, key, check_cols, run_ts)
-    table.publish_run(rows, run_ts)
+    later = [r for r in runs if r > run_ts]
+    if later:
+        rows = replayed(table.versions(), staged, key, check_cols, [run_ts, *later])
+        table.publish(rows, notes={"runs": sorted(_micros(r) for r in [*runs, run_ts])})
+        return True
+    open_rows = table.read(["open"]).drop("part")
+    rows = scd2_snapshot(open_rows, staged(run_ts), key, check_cols, run_ts)
+    table.publish_run(rows, [run_ts] if forget else [*runs, run_ts])
     return True
 
 
@@ -133,8 +162,6 @@ def scd2_integrity(history: DataFrame, key: str, table_name: str,
     each start with the latest end seen before it, so no pairs are formed.
     A key has one version per snapshot run at most, so its window stays small.
     """
-    from pyspark.sql import Window
-
     far = F.lit(dt.datetime(9999, 12, 31)).cast("timestamp")
     end = F.coalesce(F.col(valid_to), far)
     nonempty = F.col(valid_to).isNull() | (F.col(valid_to) > F.col(valid_from))

@@ -186,7 +186,7 @@ def dq_not_null_job(spark: SparkSession, folder: str) -> DataFrame:
     msgs = cb.messages(spark, folder)
     cust, acct = cb.built_histories(spark, msgs, fresh_dir(spark, "histories"))
     return not_null_report(cb.stg_customers(msgs), cb.stg_accounts(msgs), cb.stg_transactions(msgs),
-                           cb.dim_customers(cust.read()), cb.dim_accounts(acct.read()),
+                           cb.dim_customers(cust.versions()), cb.dim_accounts(acct.versions()),
                            cb.stored_fact(spark, msgs))
 
 

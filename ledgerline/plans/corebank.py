@@ -20,7 +20,7 @@ from ledgerline.operators.history import (HistoryTable, run_snapshot, scd2_dimen
 from ledgerline.operators.relational import asof_join, latest_per_key
 from ledgerline.session import fresh_dir
 from ledgerline.sources.cdc import after_images, distinct_messages
-from ledgerline.sources.store import PartitionedTable, VersionedTable, store_upsert
+from ledgerline.sources.store import StoredTable, distinct_values, store_upsert
 from ledgerline.sources.tables import source_scan
 
 UTC = dt.timezone.utc
@@ -138,37 +138,88 @@ def stg_transactions(msgs: DataFrame, run_ts: dt.datetime = DEFAULT_RUN_TS) -> D
 
 # ---------------------------------------------------------------- fact
 
-def fact_batch(msgs: DataFrame, run_ts: dt.datetime = DEFAULT_RUN_TS,
-               accounts: DataFrame | None = None) -> DataFrame:
-    """The run's fact rows: one change per transaction id with the account's current owner.
+# The change of a transaction that counts: the greatest created_at, then offset.
+CHANGE_ORDER = ["transaction_time", "src_offset", "src_partition"]
+
+
+def latest_changes(typed: DataFrame) -> DataFrame:
+    """One change per transaction id, with its place in the change log."""
+    named = (typed.drop("topic").withColumnRenamed("partition", "src_partition")
+             .withColumnRenamed("offset", "src_offset"))
+    return latest_per_key(named, ["transaction_id"], CHANGE_ORDER)
 
-    The change with the greatest created_at, then offset, wins. The owner comes
-    from current staged accounts through a left join; AQE splits the partition
-    of a hot account such as a clearing account.
+
+def with_owners(changes: DataFrame, accounts: DataFrame, run_ts: dt.datetime) -> DataFrame:
+    """Fact rows of a run: changes with the account's current owner, NULL if it is unknown.
+
+    AQE splits the partition of a hot account such as a clearing account.
     """
-    t = typed_transactions(msgs, run_ts).drop("topic")
-    one = latest_per_key(t, ["transaction_id"], ["transaction_time", "offset", "partition"])
+    joined = changes.join(accounts.select("account_id", "customer_id"), "account_id", "left")
+    return (joined.withColumn("load_timestamp", F.lit(run_ts).cast("timestamp"))
+            .withColumn("txn_month", F.trunc("transaction_time", "month"))
+            .select(*FACT_STORE.fieldNames()))
+
+
+def fact_batch(msgs: DataFrame, run_ts: dt.datetime = DEFAULT_RUN_TS,
+               accounts: DataFrame | None = None) -> DataFrame:
+    """The fact rows of the whole change log before run_ts, one per transaction id."""
     accounts = accounts if accounts is not None else stg_accounts(msgs, run_ts)
-    owners = accounts.select("account_id", "customer_id")
-    joined = one.join(owners, "account_id", "left")
-    return joined.select(
-        *[c for c in FACT_COLS if c != "load_timestamp"],
-        F.lit(run_ts).cast("timestamp").alias("load_timestamp"),
-        F.col("partition").alias("src_partition"), F.col("offset").alias("src_offset"),
-        F.trunc("transaction_time", "month").alias("txn_month"))
+    return with_owners(latest_changes(typed_transactions(msgs, run_ts)), accounts, run_ts)
+
+
+def fact_table(spark: SparkSession, root: str) -> StoredTable:
+    """The stored fact, partitioned by transaction month so that a merge rewrites few months."""
+    return StoredTable(spark, root, FACT_STORE, "txn_month")
+
+
+def merge_fact(table: StoredTable, batch: DataFrame) -> None:
+    store_upsert(table, batch, ["transaction_id"])
 
 
-def fact_table(spark: SparkSession, root: str) -> PartitionedTable:
-    """The stored fact, partitioned by transaction month so a merge rewrites few months.
+def merge_changes(table: StoredTable, typed: DataFrame, accounts: DataFrame,
+                  changed_accounts: DataFrame, run_ts: dt.datetime,
+                  notes: dict | None = None) -> None:
+    """Merge new transaction changes into the stored fact and follow changes of owner.
 
-    created_at does not change on update, so a change lands in the month of its
-    transaction and a daily batch touches the recent months only.
+    ``typed`` holds the new changes, ``accounts`` all current owners and
+    ``changed_accounts`` the accounts that have new messages. A stored row is
+    made anew if its transaction changed or its account has another owner now;
+    a change of balance alone touches none. Those rows are found from four narrow
+    columns, and only the months that hold them are read whole and rewritten.
     """
-    return PartitionedTable(spark, root, FACT_STORE, "txn_month")
+    fresh = latest_changes(typed).persist()
+    stored = table.read().select("transaction_id", "account_id", "customer_id", "txn_month")
+    owners = (accounts.join(changed_accounts.select("account_id").distinct(), "account_id",
+                            "left_semi")
+              .select("account_id", F.col("customer_id").alias("owner")))
+    moved = stored.join(owners, "account_id").filter(
+        ~F.col("customer_id").eqNullSafe(F.col("owner")))
+    again = stored.join(fresh.select("transaction_id"), "transaction_id", "left_semi")
+    redo = (again.select("transaction_id", "txn_month")
+            .unionByName(moved.select("transaction_id", "txn_month")).distinct().persist())
+    try:
+        months = distinct_values(
+            fresh.select(F.trunc("transaction_time", "month").alias("txn_month"))
+            .unionByName(redo.select("txn_month")), "txn_month")
+        if months:
+            old, ids = table.read(months), redo.select("transaction_id")
+            prior = old.join(ids, "transaction_id", "left_semi").select(*fresh.columns)
+            best = latest_per_key(fresh.unionByName(prior), ["transaction_id"], CHANGE_ORDER)
+            table.publish(old.join(ids, "transaction_id", "left_anti")
+                          .unionByName(with_owners(best, accounts, run_ts)), months, notes)
+        elif notes:
+            table.publish(None, notes=notes)
+    finally:
+        fresh.unpersist()
+        redo.unpersist()
 
 
-def merge_fact(table: PartitionedTable, batch: DataFrame, tag: str | None = None) -> str:
-    return store_upsert(table, batch, ["transaction_id"], tag)
+def merge_since(table: StoredTable, msgs: DataFrame, accounts: DataFrame, since: dt.datetime,
+                run_ts: dt.datetime) -> None:
+    """Bring the stored fact from one run time to the next, parsing only the messages between."""
+    new = msgs.filter(F.col("msg_ts") >= F.lit(since))
+    changed = typed_accounts(new, run_ts).select(F.col("id").cast("string").alias("account_id"))
+    merge_changes(table, typed_transactions(new, run_ts), accounts, changed, run_ts)
 
 
 def fact_view(stored: DataFrame) -> DataFrame:
@@ -191,26 +242,26 @@ def snapshot_customers(table: HistoryTable, msgs: DataFrame, run_ts: dt.datetime
 
     ``typed`` may hold customer images typed once for several runs.
     """
-    current = (stg_customers_from(typed, run_ts) if typed is not None
-               else stg_customers(msgs, run_ts)).select(*CUSTOMER_COLS)
-    return run_snapshot(table, current, "customer_id", CUSTOMER_CHECK, run_ts)
+    images = typed if typed is not None else typed_customers(msgs, None)
+    return run_snapshot(table, lambda t: stg_customers_from(images, t).select(*CUSTOMER_COLS),
+                        "customer_id", CUSTOMER_CHECK, run_ts)
 
 
 def snapshot_accounts(table: HistoryTable, msgs: DataFrame, run_ts: dt.datetime,
                       typed: DataFrame | None = None) -> bool:
     """One accounts snapshot run at ``run_ts``: compares owner, type and balance, not currency."""
-    current = (stg_accounts_from(typed, run_ts) if typed is not None
-               else stg_accounts(msgs, run_ts)).select(*ACCOUNT_COLS)
-    return run_snapshot(table, current, "account_id", ACCOUNT_CHECK, run_ts)
+    images = typed if typed is not None else typed_accounts(msgs, None)
+    return run_snapshot(table, lambda t: stg_accounts_from(images, t).select(*ACCOUNT_COLS),
+                        "account_id", ACCOUNT_CHECK, run_ts)
 
 
 def snapshot_runs(table: HistoryTable, msgs: DataFrame, entity: str, runs) -> None:
-    """Apply several run times in order, typing the images once for all of them.
+    """Apply several run times, in any order, typing the images once for all of them.
 
     The typed images are kept in memory or on local disk for the runs and
     released afterwards; each run publishes its history before the next.
     """
-    last = max(runs)
+    last = max([*runs, *table.runs()])
     typed = (typed_customers(msgs, last) if entity == "customers"
              else typed_accounts(msgs, last)).persist()
     try:
@@ -245,25 +296,32 @@ DIM_ACCOUNTS_SLIM = _schema(("account_id", _S), ("customer_id", _S), ("account_t
                             ("is_current", _B))
 
 
-def daily_refresh(spark: SparkSession, msgs: DataFrame, store_root: str,
-                  run_ts: dt.datetime) -> dict[str, DataFrame]:
-    """The daily job: both snapshots, then the dimensions (replaced) and the fact (merged)."""
+def daily_refresh(spark: SparkSession, msgs: DataFrame, store_root: str, run_ts: dt.datetime,
+                  since: dt.datetime | None = None) -> dict[str, DataFrame]:
+    """The daily job: both snapshots, then the dimensions (replaced) and the fact (merged).
+
+    With ``since``, the run time of the stored fact, only transactions changed
+    after it are merged. Without it the whole change log is.
+    """
     cust = customers_history(spark, f"{store_root}/customers_history")
     acct = accounts_history(spark, f"{store_root}/accounts_history")
     snapshot_customers(cust, msgs, run_ts)
     snapshot_accounts(acct, msgs, run_ts)
     dims = {
-        "dim_customers": (DIM_CUSTOMERS, dim_customers(cust.read())),
-        "dim_accounts": (DIM_ACCOUNTS, dim_accounts(acct.read())),
-        "dim_accounts_slim": (DIM_ACCOUNTS_SLIM, dim_accounts_slim(acct.read())),
+        "dim_customers": (DIM_CUSTOMERS, dim_customers(cust.versions())),
+        "dim_accounts": (DIM_ACCOUNTS, dim_accounts(acct.versions())),
+        "dim_accounts_slim": (DIM_ACCOUNTS_SLIM, dim_accounts_slim(acct.versions())),
     }
     out = {}
     for name, (schema, df) in dims.items():
-        table = VersionedTable(spark, f"{store_root}/{name}", schema)
+        table = StoredTable(spark, f"{store_root}/{name}", schema)
         table.publish(df)
         out[name] = table.read()
     fact = fact_table(spark, f"{store_root}/fact_transactions")
-    merge_fact(fact, fact_batch(msgs, run_ts))
+    if since is None:
+        merge_fact(fact, fact_batch(msgs, run_ts))
+    else:
+        merge_since(fact, msgs, acct.read(["open"]), since, run_ts)
     out["fact_transactions"] = fact_view(fact.read())
     return out
 
@@ -296,14 +354,14 @@ def customers_snapshot_job(spark: SparkSession, folder: str) -> DataFrame:
     msgs = messages(spark, folder)
     table = customers_history(spark, fresh_dir(spark, "customers_history"))
     snapshot_runs(table, msgs, "customers", DEFAULT_SNAPSHOT_RUNS)
-    return table.read()
+    return table.versions()
 
 
 def accounts_snapshot_job(spark: SparkSession, folder: str) -> DataFrame:
     msgs = messages(spark, folder)
     table = accounts_history(spark, fresh_dir(spark, "accounts_history"))
     snapshot_runs(table, msgs, "accounts", DEFAULT_SNAPSHOT_RUNS)
-    return table.read()
+    return table.versions()
 
 
 def _published_dimension(spark, folder, name, schema, build, entity) -> DataFrame:
@@ -315,8 +373,8 @@ def _published_dimension(spark, folder, name, schema, build, entity) -> DataFram
     else:
         hist = accounts_history(spark, f"{root}/accounts_history")
     snapshot_runs(hist, msgs, entity, DEFAULT_SNAPSHOT_RUNS)
-    table = VersionedTable(spark, f"{root}/{name}", schema)
-    table.publish(build(hist.read()))
+    table = StoredTable(spark, f"{root}/{name}", schema)
+    table.publish(build(hist.versions()))
     return table.read()
 
 
@@ -347,6 +405,30 @@ def fact_transactions_job(spark: SparkSession, folder: str) -> DataFrame:
     return stored_fact(spark, messages(spark, folder))
 
 
+def fact_transactions_rerun_job(spark: SparkSession, folder: str,
+                                runs=(dt.datetime(2024, 12, 1, tzinfo=UTC), DEFAULT_RUN_TS)
+                                ) -> DataFrame:
+    """The stored fact after a full run and a later run that merges only what is new."""
+    msgs = messages(spark, folder)
+    table = fact_table(spark, fresh_dir(spark, "fact_transactions"))
+    merge_fact(table, fact_batch(msgs, runs[0]))
+    merge_since(table, msgs, stg_accounts(msgs, runs[1]), runs[0], runs[1])
+    return fact_view(table.read())
+
+
+def snapshot_rerun_job(spark: SparkSession, folder: str, order=(2, 0, 1, 1, 2, 0)) -> DataFrame:
+    """Both histories after runs that came twice and out of order, which must not matter."""
+    cust, acct = built_histories(spark, messages(spark, folder), fresh_dir(spark, "histories"),
+                                 [DEFAULT_SNAPSHOT_RUNS[i] for i in order])
+    customers = cust.versions().withColumnRenamed("customer_id", "id").withColumn(
+        "table_name", F.lit("customers"))
+    accounts = acct.versions().withColumnRenamed("account_id", "id").withColumn(
+        "table_name", F.lit("accounts"))
+    return customers.unionByName(accounts, allowMissingColumns=True).select(
+        "table_name", "id", "customer_id", "first_name", "last_name", "email", "account_type",
+        "balance", "currency", "created_at", "valid_from", "valid_to")
+
+
 def account_state_asof_job(spark: SparkSession, folder: str,
                            at: dt.datetime = DEFAULT_ASOF) -> DataFrame:
     hist = accounts_snapshot_job(spark, folder)
@@ -357,8 +439,8 @@ def account_state_asof_job(spark: SparkSession, folder: str,
 def scd2_integrity_job(spark: SparkSession, folder: str) -> DataFrame:
     msgs = messages(spark, folder)
     cust, acct = built_histories(spark, msgs, fresh_dir(spark, "histories"))
-    return scd2_integrity(cust.read(), "customer_id", "customers").unionByName(
-        scd2_integrity(acct.read(), "account_id", "accounts"))
+    return scd2_integrity(cust.versions(), "customer_id", "customers").unionByName(
+        scd2_integrity(acct.versions(), "account_id", "accounts"))
 
 
 def txn_owner_asof(fact: DataFrame, msgs: DataFrame, bucket_unit: str = "day") -> DataFrame:
@@ -403,7 +485,7 @@ def dq_stale_currency_job(spark: SparkSession, folder: str) -> DataFrame:
     msgs = messages(spark, folder)
     hist = accounts_history(spark, fresh_dir(spark, "accounts_history"))
     snapshot_runs(hist, msgs, "accounts", DEFAULT_SNAPSHOT_RUNS)
-    return stale_currency(hist.read(), stg_accounts(msgs, DEFAULT_SNAPSHOT_RUNS[-1]))
+    return stale_currency(hist.versions(), stg_accounts(msgs, DEFAULT_SNAPSHOT_RUNS[-1]))
 
 
 def account_daily_flows(fact: DataFrame) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from ledgerline.functions.scalar import date_lit, month_ends, quarter_key, safe_percentage
 from ledgerline.operators.relational import asof_join, global_row_id, grouping_level_sets
 from ledgerline.session import fresh_dir
-from ledgerline.sources.store import PartitionedTable, store_delete_insert
+from ledgerline.sources.store import StoredTable, store_delete_insert
 from ledgerline.sources.tables import Sources
 
 DEFAULT_P = dt.date(2024, 12, 31)
@@ -194,8 +194,8 @@ def borrower_profile_batch(src: Sources, p: dt.date = DEFAULT_P) -> DataFrame:
             .select(*DETAIL_COLS))
 
 
-def detail_table(spark: SparkSession, root: str, sample: DataFrame) -> PartitionedTable:
-    return PartitionedTable(spark, root, sample.schema, "dt_processamento")
+def detail_table(spark: SparkSession, root: str, sample: DataFrame) -> StoredTable:
+    return StoredTable(spark, root, sample.schema, "dt_processamento")
 
 
 def store_borrower_profile(spark: SparkSession, src: Sources, root: str, p: dt.date) -> None:

@@ -18,7 +18,7 @@ from ledgerline.functions.scalar import (date_lit, key_suffix, last_day_py, mont
 from ledgerline.operators.relational import grouping_level_sets, occurrence_number, \
     occurrence_number_if
 from ledgerline.session import fresh_dir
-from ledgerline.sources.store import PartitionedTable, store_delete_insert
+from ledgerline.sources.store import StoredTable, store_delete_insert
 from ledgerline.sources.tables import Sources
 
 DEFAULT_P = dt.date(2024, 11, 30)
@@ -272,8 +272,8 @@ def profitability_batch(src: Sources, p: dt.date = DEFAULT_P, check: bool = True
                     "mrg_comissao", "cpa", F.lit(None).cast("string").alias("origem_info")))
 
 
-def profit_table(spark: SparkSession, root: str, sample: DataFrame) -> PartitionedTable:
-    return PartitionedTable(spark, root, sample.schema, "dt_processamento")
+def profit_table(spark: SparkSession, root: str, sample: DataFrame) -> StoredTable:
+    return StoredTable(spark, root, sample.schema, "dt_processamento")
 
 
 def store_profitability(spark: SparkSession, src: Sources, root: str, p: dt.date) -> DataFrame:

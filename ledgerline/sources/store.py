@@ -1,20 +1,17 @@
 """Stored tables on plain Parquet with atomic publication.
 
 A table lives under one root folder as numbered version folders
-``v=000001``, ``v=000002``, ... A version becomes visible only after all of its
-files are written and a ``_COMMITTED`` marker is created, so readers never see
-a half-written run and a failed run leaves the previous version in force. A
-version may carry a tag (a run time or a stream batch id) in its folder name,
-which lets a job recognise that it already ran.
-
-``VersionedTable`` replaces the whole table per version. ``PartitionedTable``
-rewrites only the partitions (processing dates) a run touches: a version holds
-just those partitions, and a reader takes each partition from the newest
-version that holds it.
+``store_version=000001``, ``store_version=000002``, ... A version counts once
+its ``_COMMITTED`` marker exists, so readers never see a half-written run and a failed run leaves the previous
+version in force. The marker lists the folders that make up the whole table
+from then on, so reading costs one marker and one Parquet read however many
+versions there are. It also carries notes, such as the stream batches or run
+times already applied, which let a job recognise that it already ran.
 """
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,14 +19,15 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 COMMIT_MARKER = "_COMMITTED"
+# The folder name is read as a partition column, so it must not be a column of any table.
+VERSION_PREFIX = "store_version="
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
 class _FileSystem:
-    """Listing and markers through the Hadoop file system of the session."""
+    """Listing and small files through the Hadoop file system of the session."""
 
     def __init__(self, spark: SparkSession):
-        self.spark = spark
         self._jvm = spark._jvm
         self._conf = spark._jsc.hadoopConfiguration()
 
@@ -47,142 +45,98 @@ class _FileSystem:
             return []
         return sorted(s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory())
 
-    def touch(self, path: str) -> None:
+    def read_text(self, path: str) -> str:
         fs, p = self._path(path)
-        fs.create(p, True).close()
-
-    def mkdirs(self, path: str) -> None:
+        stream = fs.open(p)
+        try:
+            return self._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+        finally:
+            stream.close()
+
+    def write_text(self, path: str, text: str) -> None:
+        """Write a small file that appears under its name only when it is whole."""
         fs, p = self._path(path)
-        fs.mkdirs(p)
-
-
-def _version_name(number: int, tag: str | None) -> str:
-    return f"v={number:06d}" + (f".t={tag}" if tag is not None else "")
+        _, draft = self._path(path + ".draft")
+        stream = fs.create(draft, True)
+        stream.write(bytearray(text.encode()))
+        stream.close()
+        if not fs.rename(draft, p):
+            raise OSError(f"cannot publish {path}")
 
 
-def _parse_version(name: str) -> tuple[int, str | None] | None:
-    if not name.startswith("v="):
-        return None
-    head, _, tail = name.partition(".t=")
-    try:
-        return int(head[2:]), (tail or None)
-    except ValueError:
-        return None
-
+class StoredTable:
+    """A table whose runs replace it whole or, with a partition column, in part."""
 
-class VersionedTable:
-    """A table replaced in full by each published version."""
-
-    def __init__(self, spark: SparkSession, root: str, schema: T.StructType):
+    def __init__(self, spark: SparkSession, root: str, schema: T.StructType,
+                 partition_col: str | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
         self.schema = schema
+        self.partition_col = partition_col
         self.fs = _FileSystem(spark)
 
-    def committed(self) -> list[tuple[int, str | None, str]]:
-        """Committed versions as (number, tag, folder), oldest first."""
-        out = []
-        for name in self.fs.list_dirs(self.root):
-            parsed = _parse_version(name)
-            folder = f"{self.root}/{name}"
-            if parsed and self.fs.exists(f"{folder}/{COMMIT_MARKER}"):
-                out.append((parsed[0], parsed[1], folder))
-        return sorted(out)
-
-    def latest(self) -> tuple[int, str | None, str] | None:
-        versions = self.committed()
-        return versions[-1] if versions else None
-
-    def tags(self) -> list[str]:
-        return [t for _, t, _ in self.committed() if t is not None]
-
-    def _next_folder(self, tag: str | None) -> str:
-        numbers = [_parse_version(n) for n in self.fs.list_dirs(self.root)]
-        nxt = max([p[0] for p in numbers if p] + [0]) + 1
-        return f"{self.root}/{_version_name(nxt, tag)}"
-
-    def _empty(self) -> DataFrame:
-        return self.spark.createDataFrame([], self.schema)
-
-    def read(self) -> DataFrame:
-        """The newest committed version; an empty table when none exists."""
-        last = self.latest()
-        if last is None:
-            return self._empty()
-        return self.spark.read.schema(self.schema).parquet(last[2])
-
-    def publish(self, df: DataFrame, tag: str | None = None) -> str:
-        """Write ``df`` as the next version and make it visible atomically."""
-        folder = self._next_folder(tag)
-        df.select(*[F.col(f.name).cast(f.dataType) for f in self.schema.fields]) \
-          .write.mode("errorifexists").parquet(folder)
-        self.fs.touch(f"{folder}/{COMMIT_MARKER}")
-        return folder
-
-
-class PartitionedTable(VersionedTable):
-    """A table partitioned by one column whose runs rewrite touched partitions only."""
-
-    def __init__(self, spark: SparkSession, root: str, schema: T.StructType, partition_col: str):
-        super().__init__(spark, root, schema)
-        self.partition_col = partition_col
+    def _versions(self) -> list[int]:
+        names = self.fs.list_dirs(self.root)
+        return sorted(int(n.removeprefix(VERSION_PREFIX)) for n in names
+                      if n.startswith(VERSION_PREFIX))
 
-    def _data_schema(self) -> T.StructType:
-        return T.StructType([f for f in self.schema.fields if f.name != self.partition_col])
-
-    def partitions(self) -> dict[str, str]:
-        """Partition folder name -> version folder holding its newest copy."""
-        where: dict[str, str] = {}
-        for _, _, folder in self.committed():
-            for name in self.fs.list_dirs(folder):
-                if name.startswith(self.partition_col + "="):
-                    where[name] = folder
-        return where
-
-    def read(self) -> DataFrame:
-        by_version: dict[str, list[str]] = {}
-        for part, folder in self.partitions().items():
-            by_version.setdefault(folder, []).append(f"{folder}/{part}")
-        frames = [self.spark.read.schema(self.schema).option("basePath", folder).parquet(*paths)
-                  for folder, paths in sorted(by_version.items())]
-        if not frames:
-            return self._empty()
-        out = frames[0]
-        for f in frames[1:]:
-            out = out.unionByName(f)
-        return out.select(*self.schema.fieldNames())
-
-    def read_partitions(self, values: Iterable) -> DataFrame:
-        wanted = {self._folder_name(v) for v in values}
-        by_version: dict[str, list[str]] = {}
-        for part, folder in self.partitions().items():
-            if part in wanted:
-                by_version.setdefault(folder, []).append(f"{folder}/{part}")
-        frames = [self.spark.read.schema(self.schema).option("basePath", folder).parquet(*paths)
-                  for folder, paths in sorted(by_version.items())]
-        if not frames:
-            return self._empty()
-        out = frames[0]
-        for f in frames[1:]:
-            out = out.unionByName(f)
-        return out.select(*self.schema.fieldNames())
-
-    def _folder_name(self, value) -> str:
-        return f"{self.partition_col}={NULL_PARTITION if value is None else value}"
+    def _commit(self) -> dict:
+        """The newest commit marker: the table's live folders and its notes."""
+        for number in reversed(self._versions()):
+            marker = f"{self.root}/{VERSION_PREFIX}{number:06d}/{COMMIT_MARKER}"
+            if self.fs.exists(marker):
+                return json.loads(self.fs.read_text(marker))
+        return {"live": [], "notes": {}}
+
+    def notes(self) -> dict:
+        return self._commit()["notes"]
+
+    def live(self) -> list[str]:
+        """The folders that hold the table's current rows, relative to its root."""
+        return self._commit()["live"]
 
-    def publish_partitions(self, df: DataFrame, touched: Iterable, tag: str | None = None) -> str:
-        """Write the new content of the touched partitions as one version.
+    def _partition(self, value) -> str:
+        return f"{self.partition_col}={NULL_PARTITION if value is None else value}"
 
-        A touched partition that ends up with no rows is written as an empty
-        folder, which hides its older copies.
+    def read(self, partitions: Iterable | None = None) -> DataFrame:
+        """The current rows, or those of the given partition values; empty before any commit."""
+        live = self.live()
+        if partitions is not None:
+            wanted = {self._partition(v) for v in partitions}
+            live = [p for p in live if p.rpartition("/")[2] in wanted]
+        if not live:
+            return self.spark.createDataFrame([], self.schema)
+        return (self.spark.read.schema(self.schema).option("basePath", self.root)
+                .parquet(*[f"{self.root}/{p}" for p in live]).select(*self.schema.fieldNames()))
+
+    def publish(self, df: DataFrame | None, partitions: Iterable | None = None,
+                notes: dict | None = None) -> None:
+        """Write ``df`` as the next version and make it visible atomically.
+
+        It replaces the given partition values, or the whole table when none are
+        given; no rows for a value leave that partition empty. Without ``df``
+        only the notes are added.
         """
-        folder = self._next_folder(tag)
-        (df.select(*[F.col(f.name).cast(f.dataType) for f in self.schema.fields])
-           .write.mode("errorifexists").partitionBy(self.partition_col).parquet(folder))
-        for value in touched:
-            self.fs.mkdirs(f"{folder}/{self._folder_name(value)}")
-        self.fs.touch(f"{folder}/{COMMIT_MARKER}")
-        return folder
+        before = self._commit()
+        version = f"{VERSION_PREFIX}{max(self._versions(), default=0) + 1:06d}"
+        folder = f"{self.root}/{version}"
+        live = before["live"]
+        if df is not None:
+            rows = df.select(*[F.col(f.name).cast(f.dataType) for f in self.schema.fields])
+            if self.partition_col is None:
+                rows.write.mode("errorifexists").parquet(folder)
+                live = [version]
+            else:
+                # One writer per partition, split only where a partition is large.
+                (rows.hint("rebalance", F.col(self.partition_col)).write.mode("errorifexists")
+                 .partitionBy(self.partition_col).parquet(folder))
+                replaced = None if partitions is None else {self._partition(v) for v in partitions}
+                kept = [p for p in live if replaced is not None
+                        and p.rpartition("/")[2] not in replaced]
+                live = kept + [f"{version}/{name}" for name in self.fs.list_dirs(folder)
+                               if name.startswith(f"{self.partition_col}=")]
+        self.fs.write_text(f"{folder}/{COMMIT_MARKER}", json.dumps(
+            {"live": live, "notes": before["notes"] | (notes or {})}))
 
 
 def delete_insert(stored: DataFrame, batch: DataFrame, keys: list[str]) -> DataFrame:
@@ -199,13 +153,13 @@ def merge_upsert(stored: DataFrame, batch: DataFrame, keys: list[str]) -> DataFr
     return stored.join(batch.select(*keys), keys, "left_anti").unionByName(batch)
 
 
-def _distinct_values(df: DataFrame, col: str) -> list:
-    # The touched partition values are processing dates: a short list.
+def distinct_values(df: DataFrame, col: str) -> list:
+    """The partition values of a frame: dates or months, a short list."""
     return [r[0] for r in df.select(col).distinct().collect()]
 
 
-def store_delete_insert(table: PartitionedTable, batch: DataFrame, keys: list[str],
-                        tag: str | None = None, touched: Iterable | None = None) -> str:
+def store_delete_insert(table: StoredTable, batch: DataFrame, keys: list[str],
+                        touched: Iterable | None = None) -> None:
     """Apply a delete-and-insert batch, rewriting only the partitions it touches.
 
     The keys include the partition column, so only the batch's partitions
@@ -215,32 +169,42 @@ def store_delete_insert(table: PartitionedTable, batch: DataFrame, keys: list[st
     """
     batch = batch.persist() if touched is None else batch
     try:
-        values = list(touched) if touched is not None else _distinct_values(batch, table.partition_col)
-        old = table.read_partitions(values)
-        return table.publish_partitions(delete_insert(old, batch, keys), values, tag)
+        values = list(touched) if touched is not None else distinct_values(batch, table.partition_col)
+        table.publish(delete_insert(table.read(values), batch, keys), values)
     finally:
         if touched is None:
             batch.unpersist()
 
 
-def store_upsert(table: PartitionedTable, batch: DataFrame, keys: list[str],
-                 tag: str | None = None) -> str:
+def store_upsert(table: StoredTable, batch: DataFrame, keys: list[str]) -> None:
     """Merge a batch unique on ``keys`` into the table by key.
 
     A key may move between partitions, so the partitions holding stored rows of
     batch keys are rewritten as well; they are found with a semi join that reads
-    only the key and partition columns. The batch is computed once and kept in
-    memory or on local disk for the merge.
+    only the key and partition columns. The first batch of a table has nothing
+    to merge with and is written as it comes.
     """
+    if not table.live():
+        table.publish(batch)
+        return
     pcol = table.partition_col
     batch = batch.persist()
     try:
-        touched = set(_distinct_values(batch, pcol))
-        if table.committed():
-            stored = table.read()
-            moved = stored.select(*keys, pcol).join(batch.select(*keys), keys, "left_semi")
-            touched |= set(_distinct_values(moved, pcol))
-        old = table.read_partitions(touched)
-        return table.publish_partitions(merge_upsert(old, batch, keys), touched, tag)
+        moved = table.read().select(*keys, pcol).join(batch.select(*keys), keys, "left_semi")
+        touched = distinct_values(batch.select(pcol).unionByName(moved.select(pcol)), pcol)
+        table.publish(merge_upsert(table.read(touched), batch, keys), touched)
     finally:
         batch.unpersist()
+
+
+def delete_rows(table: StoredTable, ids: DataFrame, id_col: str) -> None:
+    """Remove every row whose ``id_col`` is among ``ids``; nothing is written if there is none."""
+    pcol = table.partition_col
+    hits = table.read().join(ids, id_col, "left_semi")
+    if pcol is None:
+        if not hits.isEmpty():
+            table.publish(table.read().join(ids, id_col, "left_anti"))
+        return
+    touched = distinct_values(hits, pcol)
+    if touched:
+        table.publish(table.read(touched).join(ids, id_col, "left_anti"), touched)

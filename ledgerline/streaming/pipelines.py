@@ -23,7 +23,7 @@ from ledgerline.operators.relational import latest_per_key
 from ledgerline.plans import corebank as cb
 from ledgerline.sources.cdc import CAPTURED_TABLES, MESSAGE_KEY
 from ledgerline.sources.landing import LANDED_SCHEMA, decode_for_landing, raw_load
-from ledgerline.sources.store import VersionedTable, store_upsert
+from ledgerline.sources.store import StoredTable
 
 AVAILABLE_NOW = {"availableNow": True}
 # Staging state of the stream: the latest image per id with its ordering columns.
@@ -98,111 +98,86 @@ def stream_raw_load(spark: SparkSession, landing_root: str, raw_root: str, quara
 class MartRefresh:
     """Applies each micro-batch of change messages to staging, histories, dimensions and the fact.
 
-    Every store is versioned and tagged with the stream and batch that produced it, so
-    a replayed batch skips the stores it already updated, and each step is a
-    merge that gives the same result when applied twice.
+    Every store notes the last batch of each stream that it took in, so a
+    replayed batch skips the stores it already updated, and each step is a merge
+    that gives the same result when applied twice. A batch without messages of
+    customers or accounts leaves their tables alone.
     """
 
     def __init__(self, spark: SparkSession, root: str, checkpoint: str):
         self.spark = spark
         self.checkpoint = checkpoint.rstrip("/")
-        self.root = root.rstrip("/")
-        self.stg_customers = VersionedTable(spark, f"{self.root}/stg_customers", _STG_CUSTOMERS)
-        self.stg_accounts = VersionedTable(spark, f"{self.root}/stg_accounts", _STG_ACCOUNTS)
-        self.customers = cb.customers_history(spark, f"{self.root}/customers_history")
-        self.accounts = cb.accounts_history(spark, f"{self.root}/accounts_history")
-        self.dims = {
-            "dim_customers": VersionedTable(spark, f"{self.root}/dim_customers", cb.DIM_CUSTOMERS),
-            "dim_accounts": VersionedTable(spark, f"{self.root}/dim_accounts", cb.DIM_ACCOUNTS),
-            "dim_accounts_slim": VersionedTable(spark, f"{self.root}/dim_accounts_slim",
-                                                cb.DIM_ACCOUNTS_SLIM),
-        }
-        self.fact = cb.fact_table(spark, f"{self.root}/fact_transactions")
+        root = root.rstrip("/")
+        self.stg_customers = StoredTable(spark, f"{root}/stg_customers", _STG_CUSTOMERS)
+        self.stg_accounts = StoredTable(spark, f"{root}/stg_accounts", _STG_ACCOUNTS)
+        self.customers = cb.customers_history(spark, f"{root}/customers_history")
+        self.accounts = cb.accounts_history(spark, f"{root}/accounts_history")
+        self.dim_customers = StoredTable(spark, f"{root}/dim_customers", cb.DIM_CUSTOMERS)
+        self.dim_accounts = StoredTable(spark, f"{root}/dim_accounts", cb.DIM_ACCOUNTS)
+        self.dim_accounts_slim = StoredTable(spark, f"{root}/dim_accounts_slim",
+                                             cb.DIM_ACCOUNTS_SLIM)
+        self.fact = cb.fact_table(spark, f"{root}/fact_transactions")
 
     @cached_property
     def _query(self) -> str:
         """The stream's own id, which a new checkpoint gives anew along with batch 0."""
         text = self.spark.read.text(f"{self.checkpoint}/metadata").first()[0]
-        return json.loads(text)["id"].replace("-", "")
+        return json.loads(text)["id"]
 
-    def _tag(self, batch_id: int) -> str:
-        return f"{self._query}-{batch_id}"
-
-    def _done(self, table: VersionedTable, batch_id: int) -> bool:
+    def _done(self, table: StoredTable, batch_id: int) -> bool:
         """True if this stream has already applied the batch, or a later one, to the store."""
-        batches = [int(n) for query, _, n in (t.partition("-") for t in table.tags())
-                   if query == self._query]
-        return bool(batches) and max(batches) >= batch_id
-
-    def _merge_latest(self, table: VersionedTable, batch_rows: DataFrame, batch_id: int) -> None:
-        if self._done(table, batch_id):
-            return
-        merged = latest_per_key(table.read().unionByName(batch_rows), ["id"],
+        return table.notes().get(self._query, -1) >= batch_id
+
+    def _publish(self, table: StoredTable, rows: DataFrame, batch_id: int) -> None:
+        if not self._done(table, batch_id):
+            table.publish(rows, notes={self._query: batch_id})
+
+    def _merge_latest(self, table: StoredTable, typed: DataFrame, batch_id: int) -> None:
+        merged = latest_per_key(table.read().unionByName(typed.drop("msg_ts")), ["id"],
                                 ["created_at", "offset", "partition"])
-        table.publish(merged, tag=self._tag(batch_id))
+        self._publish(table, merged, batch_id)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
+        accounts = cb.typed_accounts(batch, None).persist()
         try:
-            self._apply(batch, batch_id)
+            end = batch.agg(F.max("msg_ts")).first()[0]
+            if end is not None:
+                self._apply(batch, accounts, self._run_time(end), batch_id)
         finally:
+            accounts.unpersist()
             batch.unpersist()
 
-    def _apply(self, batch: DataFrame, batch_id: int) -> None:
-        end = batch.agg(F.max("msg_ts")).first()[0]
-        if end is None:
-            return
-        self._merge_latest(self.stg_customers, cb.typed_customers(batch, None).drop("msg_ts"),
-                           batch_id)
-        self._merge_latest(self.stg_accounts, cb.typed_accounts(batch, None).drop("msg_ts"),
-                           batch_id)
-        run_ts = self._run_time(end)
-        customers = _as_staged(self.stg_customers.read(), "customer_id", cb.CUSTOMER_COLS)
-        accounts = _as_staged(self.stg_accounts.read(), "account_id", cb.ACCOUNT_COLS)
-        run_snapshot(self.customers, customers, "customer_id", cb.CUSTOMER_CHECK, run_ts)
-        run_snapshot(self.accounts, accounts, "account_id", cb.ACCOUNT_CHECK, run_ts)
-        builds = {"dim_customers": cb.dim_customers(self.customers.read()),
-                  "dim_accounts": cb.dim_accounts(self.accounts.read()),
-                  "dim_accounts_slim": cb.dim_accounts_slim(self.accounts.read())}
-        for name, df in builds.items():
-            if not self._done(self.dims[name], batch_id):
-                self.dims[name].publish(df, tag=self._tag(batch_id))
+    def _apply(self, batch: DataFrame, accounts: DataFrame, run_ts: dt.datetime,
+               batch_id: int) -> None:
+        customers = cb.typed_customers(batch, None)
+        if not customers.isEmpty():
+            self._merge_latest(self.stg_customers, customers, batch_id)
+            staged = _as_staged(self.stg_customers.read(), "customer_id", cb.CUSTOMER_COLS)
+            run_snapshot(self.customers, lambda _: staged, "customer_id", cb.CUSTOMER_CHECK,
+                         run_ts, forget=True)
+            self._publish(self.dim_customers, cb.dim_customers(self.customers.versions()),
+                          batch_id)
+        if not accounts.isEmpty():
+            self._merge_latest(self.stg_accounts, accounts, batch_id)
+            staged = _as_staged(self.stg_accounts.read(), "account_id", cb.ACCOUNT_COLS)
+            run_snapshot(self.accounts, lambda _: staged, "account_id", cb.ACCOUNT_CHECK,
+                         run_ts, forget=True)
+            history = self.accounts.versions()
+            self._publish(self.dim_accounts, cb.dim_accounts(history), batch_id)
+            self._publish(self.dim_accounts_slim, cb.dim_accounts_slim(history), batch_id)
         if not self._done(self.fact, batch_id):
-            self._merge_fact(batch, accounts, run_ts, batch_id)
+            owners = _as_staged(self.stg_accounts.read(), "account_id", cb.ACCOUNT_COLS)
+            changed = accounts.select(F.col("id").cast("string").alias("account_id"))
+            cb.merge_changes(self.fact, cb.typed_transactions(batch, None), owners, changed,
+                             run_ts, {self._query: batch_id})
 
     def _run_time(self, end: dt.datetime) -> dt.datetime:
+        """The batch's end, or just after the last run where that is later."""
         if end.tzinfo is None:
             end = end.replace(tzinfo=dt.timezone.utc)
-        last = self.customers.last_run()
-        if last is not None:
-            floor = dt.datetime.fromtimestamp(last / 1_000_000, dt.timezone.utc) \
-                + dt.timedelta(microseconds=1)
-            end = max(end, floor)
-        return end + dt.timedelta(microseconds=1)
-
-    def _merge_fact(self, batch: DataFrame, accounts: DataFrame, run_ts: dt.datetime,
-                    batch_id: int) -> None:
-        """New changes win over stored rows by (created_at, offset); owners are refreshed
-        for the batch's transactions and for stored transactions of changed accounts."""
-        stored = self.fact.read()
-        fresh = cb.typed_transactions(batch, None).drop("topic")
-        fresh = fresh.select(*[c for c in cb.FACT_COLS if c not in ("customer_id", "load_timestamp")],
-                             F.col("partition").alias("src_partition"),
-                             F.col("offset").alias("src_offset"))
-        keep = [c for c in fresh.columns]
-        touched_ids = fresh.select("transaction_id").dropDuplicates()
-        changed_accounts = cb.typed_accounts(batch, None).select(
-            F.col("id").cast("string").alias("account_id")).dropDuplicates()
-        prior = stored.join(touched_ids, "transaction_id", "left_semi").select(*keep)
-        reowned = stored.join(changed_accounts, "account_id", "left_semi").select(*keep)
-        candidates = fresh.unionByName(prior).unionByName(reowned)
-        best = latest_per_key(candidates, ["transaction_id"],
-                              ["transaction_time", "src_offset", "src_partition"])
-        owners = accounts.select("account_id", "customer_id")
-        rows = (best.join(owners, "account_id", "left")
-                .withColumn("load_timestamp", F.lit(run_ts).cast("timestamp"))
-                .withColumn("txn_month", F.trunc("transaction_time", "month")))
-        store_upsert(self.fact, rows, ["transaction_id"], tag=self._tag(batch_id))
+        runs = self.customers.runs() + self.accounts.runs()
+        return max([end, *runs]) + dt.timedelta(microseconds=1)
 
 
 def _as_staged(state: DataFrame, id_name: str, cols) -> DataFrame:

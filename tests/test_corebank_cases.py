@@ -118,7 +118,7 @@ def test_snapshot_rules(spark):
     hist = cb.accounts_history(spark, fresh_dir(spark, "acct_hist_case"))
     for r in (r1, r2, r2):  # the second r2 is a rerun and changes nothing
         cb.snapshot_accounts(hist, m, r)
-    rows = hist.read().collect()
+    rows = hist.versions().collect()
     per = {}
     for r in rows:
         per.setdefault(r.account_id, []).append(r)
@@ -127,7 +127,7 @@ def test_snapshot_rules(spark):
     assert len(per["4"]) == 1 and per["4"][0].valid_to is None
     closed = [r for r in per["1"] if r.valid_to is not None][0]
     assert closed.valid_to == dt.datetime(2024, 3, 1) and closed.balance == 10.0
-    assert scd2_integrity(hist.read(), "account_id", "accounts").count() == 0
+    assert scd2_integrity(hist.versions(), "account_id", "accounts").count() == 0
 
 
 def test_integrity_finds_planted_problems(spark):
@@ -219,7 +219,7 @@ def test_currency_only_change_is_reported_as_stale(spark):
     hist = cb.accounts_history(spark, fresh_dir(spark, "stale_case"))
     cb.snapshot_accounts(hist, m, ts(2024, 2, 1))
     cb.snapshot_accounts(hist, m, ts(2024, 4, 1))
-    out = cb.stale_currency(hist.read(), cb.stg_accounts(m, ts(2024, 4, 1))).collect()
+    out = cb.stale_currency(hist.versions(), cb.stg_accounts(m, ts(2024, 4, 1))).collect()
     assert [(r.account_id, r.stored_currency, r.current_currency) for r in out] == [("1", "USD", "EUR")]
 
 

@@ -9,8 +9,7 @@ from pyspark.sql import types as T
 from ledgerline.operators.relational import (asof_join, global_row_id, grouping_level_sets,
                                              latest_per_key, occurrence_number_if)
 from ledgerline.session import fresh_dir
-from ledgerline.sources.store import (PartitionedTable, VersionedTable, delete_insert,
-                                      store_delete_insert)
+from ledgerline.sources.store import StoredTable, delete_insert, store_delete_insert
 
 
 def _random_asof_rows(seed):
@@ -92,23 +91,37 @@ def test_delete_insert_keeps_other_keys_and_batch_duplicates(spark):
 
 def test_versioned_table_ignores_uncommitted_versions(spark):
     schema = T.StructType([T.StructField("x", T.IntegerType())])
-    table = VersionedTable(spark, fresh_dir(spark, "vt"), schema)
+    table = StoredTable(spark, fresh_dir(spark, "vt"), schema)
     assert table.read().count() == 0
     table.publish(spark.createDataFrame([(1,)], schema))
     # A writer that died before committing leaves a folder without the marker.
-    spark.createDataFrame([(2,)], schema).write.parquet(f"{table.root}/v=000009")
+    spark.createDataFrame([(2,)], schema).write.parquet(f"{table.root}/store_version=000009")
     assert [r.x for r in table.read().collect()] == [1]
 
 
 def test_partitioned_table_rewrites_only_touched_partitions(spark):
     schema = T.StructType([T.StructField("d", T.DateType()), T.StructField("k", T.IntegerType()),
                            T.StructField("v", T.StringType())])
-    table = PartitionedTable(spark, fresh_dir(spark, "pt"), schema, "d")
+    table = StoredTable(spark, fresh_dir(spark, "pt"), schema, "d")
     d1, d2 = dt.date(2024, 1, 31), dt.date(2024, 2, 29)
     store_delete_insert(table, spark.createDataFrame([(d1, 1, "a"), (d1, 2, "a")], schema), ["d", "k"])
     store_delete_insert(table, spark.createDataFrame([(d2, 1, "b")], schema), ["d", "k"])
     store_delete_insert(table, spark.createDataFrame([(d1, 1, "c")], schema), ["d", "k"])
     got = sorted((r.d, r.k, r.v) for r in table.read().collect())
     assert got == [(d1, 1, "c"), (d1, 2, "a"), (d2, 1, "b")]
-    assert len(table.committed()) == 3
-    assert sorted(table.partitions().values())[0].endswith("v=000002")
+    assert sorted(table.live()) == ["store_version=000002/d=2024-02-29",
+                                    "store_version=000003/d=2024-01-31"]
+
+
+def test_reading_does_not_grow_with_the_number_of_versions(spark):
+    schema = T.StructType([T.StructField("d", T.DateType()), T.StructField("k", T.IntegerType())])
+    table = StoredTable(spark, fresh_dir(spark, "many"), schema, "d")
+    row = spark.createDataFrame([(dt.date(2024, 1, 31), 1)], schema)
+    table.publish(row)
+    before = table.read()._jdf.queryExecution().optimizedPlan().toString()
+    for n in range(199):
+        table.publish(None, notes={"run": n})
+    table.publish(row, [dt.date(2024, 1, 31)])
+    assert len(table.live()) == 1 and table.notes() == {"run": 198}
+    after = table.read()._jdf.queryExecution().optimizedPlan().toString()
+    assert after.count("\n") == before.count("\n") and table.read().count() == 1

@@ -111,7 +111,7 @@ def test_mart_refresh_stream_matches_the_batch_fact(spark, split_messages):
     want = cb.fact_view(cb.fact_batch(src, cb.DEFAULT_RUN_TS)).select(*cols)
     assert got.count() == want.count()
     assert got.exceptAll(want).count() == 0
-    hist = cb.accounts_history(spark, f"{work}/marts/accounts_history").read()
+    hist = cb.accounts_history(spark, f"{work}/marts/accounts_history").versions()
     assert hist.filter("valid_to IS NULL").groupBy("account_id").count().filter("count > 1").count() == 0
 
 
