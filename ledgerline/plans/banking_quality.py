@@ -18,6 +18,7 @@ from ledgerline.plans import corebank as cb
 from ledgerline.session import fresh_dir
 from ledgerline.sources.cdc import decode, message_id, topic_filter
 from ledgerline.sources.landing import export_snapshot
+from ledgerline.sources.store import StoredTable, delete_rows
 
 RUN_TS = cb.DEFAULT_RUN_TS
 # Transaction types the fact accepts, compared exactly.
@@ -34,6 +35,9 @@ MAX_LENGTHS = {
     "transactions": {"txn_type": 50, "status": 20},
 }
 CURRENCY_LENGTH = 3
+# Id column of each entity in the staged tables, histories, dimensions and the fact.
+ID_COLUMNS = {"customers": "customer_id", "accounts": "account_id",
+              "transactions": "transaction_id"}
 
 
 def records_of(export: DataFrame, table: str) -> DataFrame:
@@ -174,10 +178,70 @@ def cascade_delete(msgs: DataFrame, stg_accounts: DataFrame, fact: DataFrame,
             .dropDuplicates())
 
 
-def remove_cascade(df: DataFrame, removed: DataFrame, table: str, id_col: str) -> DataFrame:
-    """Drop the removed rows of one table from a staged table, dimension or fact."""
-    ids = removed.filter(F.col("table_name") == table).select(F.col("id").cast("string").alias(id_col))
-    return df.join(ids, id_col, "left_anti")
+def purge_deleted(tables: dict[str, StoredTable], removed: DataFrame) -> None:
+    """Remove the listed rows from stored tables, in every version they hold.
+
+    ``tables`` maps names such as ``dim_accounts`` to stored tables; the name
+    tells the entity whose id counts. Each table is published atomically, and one without such rows is left alone.
+    """
+    removed = removed.persist()
+    try:
+        for name, table in tables.items():
+            entity = entity_of(name)
+            ids = removed.filter(F.col("table_name") == entity).select(
+                F.col("id").cast("string").alias(ID_COLUMNS[entity]))
+            delete_rows(table, ids, ID_COLUMNS[entity])
+    finally:
+        removed.unpersist()
+
+
+def entity_of(table_name: str) -> str:
+    """The entity a stored table is about: customers, accounts or transactions."""
+    return next(e for e in ID_COLUMNS if e in table_name)
+
+
+def reconcile(export: DataFrame, dim_c: DataFrame, dim_a: DataFrame, fact: DataFrame) -> DataFrame:
+    """Differences between the marts and the operational tables, one row per finding.
+
+    Rows are matched by id. An id on one side only is missing_in_mart or
+    gone_at_source; an id on both sides gives one row per column that differs.
+    """
+    source = {
+        "customers": {c: v_text("record", c) for c in ("first_name", "last_name", "email")},
+        "accounts": {"customer_id": v_long("record", "customer_id"),
+                     "account_type": v_text("record", "account_type"),
+                     "balance": v_double("record", "balance"),
+                     "currency": v_text("record", "currency")},
+        "transactions": {"account_id": v_long("record", "account_id"),
+                         "amount": v_double("record", "amount"),
+                         "transaction_type": v_text("record", "txn_type"),
+                         "related_account_id": v_long("record", "related_account_id"),
+                         "status": v_text("record", "status")},
+    }
+    marts = {"customers": dim_c.filter("is_current"), "accounts": dim_a.filter("is_current"),
+             "transactions": fact}
+    out = None
+    for entity, columns in source.items():
+        ours = marts[entity].select(
+            F.col(ID_COLUMNS[entity]).cast("bigint").alias("id"),
+            F.struct(*[(F.col(c).cast("bigint") if c.endswith("_id") else F.col(c)).alias(c)
+                       for c in columns]).alias("mart")).filter(F.col("id").isNotNull())
+        theirs = records_of(export, entity).select(
+            "id", F.struct(*[v.alias(c) for c, v in columns.items()]).alias("source"))
+        differs = [F.when(~F.col(f"mart.{c}").eqNullSafe(F.col(f"source.{c}")),
+                          _finding("differs", c)) for c in columns]
+        found = (F.when(F.col("mart").isNull(), F.array(_finding("missing_in_mart")))
+                 .when(F.col("source").isNull(), F.array(_finding("gone_at_source")))
+                 .otherwise(F.array_compact(F.array(*differs))))
+        one = (ours.join(theirs, "id", "full_outer").select("id", F.explode(found).alias("f"))
+               .select(F.lit(entity).alias("table_name"), "id", "f.problem", "f.column_name"))
+        out = one if out is None else out.unionByName(one)
+    return out
+
+
+def _finding(problem: str, column: str | None = None) -> Column:
+    return F.struct(F.lit(problem).alias("problem"),
+                    F.lit(column).cast("string").alias("column_name"))
 
 
 # ---------------------------------------------------------------- jobs over a source folder
@@ -214,3 +278,36 @@ def apply_defaults_job(spark: SparkSession, folder: str) -> DataFrame:
 def cascade_delete_job(spark: SparkSession, folder: str) -> DataFrame:
     msgs = cb.messages(spark, folder)
     return cascade_delete(msgs, cb.stg_accounts(msgs), cb.stored_fact(spark, msgs))
+
+
+def purge_deleted_customers_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows left per id in every stored table after removing deleted customers."""
+    msgs = cb.messages(spark, folder)
+    root = fresh_dir(spark, "purge")
+    cust, acct = cb.built_histories(spark, msgs, root)
+    fact = cb.fact_table(spark, f"{root}/fact_transactions")
+    cb.merge_fact(fact, cb.fact_batch(msgs))
+    tables = {"customers_snapshot": cust, "accounts_snapshot": acct, "fact_transactions": fact}
+    for name, rows in {"stg_customers": cb.stg_customers(msgs),
+                       "stg_accounts": cb.stg_accounts(msgs),
+                       "stg_transactions": cb.stg_transactions(msgs),
+                       "dim_customers": cb.dim_customers(cust.versions()),
+                       "dim_accounts": cb.dim_accounts(acct.versions()),
+                       "dim_accounts_slim": cb.dim_accounts_slim(acct.versions())}.items():
+        tables[name] = StoredTable(spark, f"{root}/{name}", rows.schema)
+        tables[name].publish(rows)
+    purge_deleted(tables, cascade_delete(msgs, tables["stg_accounts"].read(), fact.read()))
+    out = None
+    for name, table in tables.items():
+        one = (table.read().groupBy(F.col(ID_COLUMNS[entity_of(name)]).cast("bigint").alias("id"))
+               .agg(F.count(F.lit(1)).alias("rows"))
+               .select(F.lit(name).alias("table_name"), "id", "rows"))
+        out = one if out is None else out.unionByName(one)
+    return out
+
+
+def mart_reconciliation_job(spark: SparkSession, folder: str) -> DataFrame:
+    msgs = cb.messages(spark, folder)
+    cust, acct = cb.built_histories(spark, msgs, fresh_dir(spark, "histories"))
+    return reconcile(export_snapshot(msgs, RUN_TS), cb.dim_customers(cust.versions()),
+                     cb.dim_accounts(acct.versions()), cb.stored_fact(spark, msgs))

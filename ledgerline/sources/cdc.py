@@ -145,19 +145,14 @@ def cdc_unwrap(msgs: DataFrame, tables: Iterable[str] = CAPTURED_TABLES) -> Data
                       v_long("after", "id").alias("id"), "after")
 
 
-def route(changes: DataFrame, tables: Iterable[str] = CAPTURED_TABLES) -> dict[str, DataFrame]:
-    """One DataFrame per captured table."""
-    return {t: changes.filter(F.col("table_name") == t) for t in tables}
-
-
-def is_json_object_text(value: Column) -> Column:
-    """Valid JSON whose top level is an object."""
-    return F.try_parse_json(value).isNotNull() & value.rlike(r"^\s*\{")
+def is_json_object(value: Column, parsed: Column) -> Column:
+    """Valid JSON whose top level is an object, given its text and its parsed form."""
+    return parsed.isNotNull() & value.rlike(r"^\s*\{")
 
 
 def cdc_bad_messages(msgs: DataFrame) -> DataFrame:
     """Messages whose non-null value is not valid JSON or not a JSON object."""
-    bad = msgs.filter(F.col("value").isNotNull() & ~is_json_object_text(F.col("value")))
+    bad = msgs.filter(F.col("value").isNotNull() & ~is_json_object(F.col("value"), F.try_parse_json("value")))
     return bad.select("topic", "partition", "offset", "msg_ts", "value").distinct()
 
 

@@ -20,7 +20,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerline.functions.variant import is_nonempty_object, v_long
-from ledgerline.sources.cdc import CAPTURED_TABLES, decode, message_id, topic_filter
+from ledgerline.sources.cdc import (CAPTURED_TABLES, decode, is_json_object, message_id,
+                                    topic_filter)
 from ledgerline.sources.store import _FileSystem
 
 LANDED_SCHEMA = T.StructType([
@@ -59,15 +60,15 @@ def export_snapshot(msgs: DataFrame, run_ts: dt.datetime,
 
     Per table and id (from the message key, else from the images) the message with the highest
     offset decides: an after-image keeps the row, a delete or tombstone removes
-    it. Invalid JSON is ignored. Top-1 per id is a grouped ``max_by``.
+    it. Values that are not JSON objects are ignored. Top-1 per id is a grouped ``max_by``.
     """
     picked = msgs.filter(topic_filter(tables) & (F.col("msg_ts") < F.lit(run_ts)))
     dec = decode(picked).filter(F.col("table_name").isin(*tables))
-    dec = dec.filter(F.col("value").isNull() | F.col("doc").isNotNull())
+    dec = dec.filter(F.col("value").isNull() | is_json_object(F.col("value"), F.col("doc")))
     keyed = dec.select("table_name", message_id(dec).alias("id"), "offset", "partition",
                        F.struct(F.col("has_after").alias("live"), F.col("after").alias("record"))
                        .alias("img"))
-    last = keyed.groupBy("table_name", "id").agg(
+    last = keyed.filter(F.col("id").isNotNull()).groupBy("table_name", "id").agg(
         F.max_by("img", F.struct("offset", "partition")).alias("img"))
     return (last.filter(F.col("img.live"))
             .select("table_name", "id", F.col("img.record").alias("record"),
