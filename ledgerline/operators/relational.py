@@ -46,33 +46,37 @@ def occurrence_number_if(df: DataFrame, cond: Column, keys: Sequence[str],
     return numbered.unionByName(rest)
 
 
+def value_range(df: DataFrame, col: str, rows_per_range: int) -> Column:
+    """Number of the value range that a row's ``col`` is in; NULL is in the first, 0.
+
+    The ranges follow approximate percentiles of an integral column of ``df``, so
+    each holds about ``rows_per_range`` rows however the values are spread.
+    """
+    ranges = max(1, math.ceil(df.count() / rows_per_range))
+    cuts = [] if ranges == 1 else df.agg(F.percentile_approx(
+        col, [i / ranges for i in range(1, ranges)], 10 * ranges)).first()[0] or []
+    limits = F.array(*[F.lit(c) for c in sorted(set(cuts))]).cast("array<bigint>")
+    return F.size(F.filter(limits, lambda c: c < F.col(col)))
+
+
 def global_row_id(df: DataFrame, bucket_col: str, order: Sequence[Column],
                   name: str = "id", rows_per_bucket: int = 1_000_000,
                   bounds: DataFrame | None = None) -> DataFrame:
     """Consecutive ids 1, 2, ... over the whole frame in ``order``.
 
-    ``bucket_col`` is the first, integral, ordering column. Rows are cut into
-    value ranges of it; a small per-range count table gives each range its
-    starting offset, and ids are numbered inside each range. No single task sees
-    all rows, unlike a window without a partition. The per-range table holds
-    about rows / ``rows_per_bucket`` rows and is broadcast.
+    ``bucket_col`` is the first ordering column, NULLs first. Rows are cut into
+    ranges of it that hold about equally many rows, wherever its values lie; a
+    small per-range count table gives each range its starting offset, and ids are
+    numbered inside each range. No single task sees all rows, unlike a window
+    without a partition. The per-range table holds about rows /
+    ``rows_per_bucket`` rows and is broadcast.
 
     ``bounds`` may be a cheaper frame whose ``bucket_col`` values cover those
     of ``df`` (for example the input of ``df`` before its joins); the range
     cut is then sized from it without computing ``df`` an extra time.
     """
     source = bounds if bounds is not None else df
-    stats = source.agg(F.min(bucket_col).alias("lo"), F.max(bucket_col).alias("hi"),
-                       F.count(F.lit(1)).alias("n")).first()
-    lo, hi, n = stats["lo"], stats["hi"], stats["n"]
-    if n == 0 and bounds is None:
-        return df.withColumn(name, F.lit(None).cast("bigint"))
-    if lo is None:
-        lo = hi = 0
-    buckets = max(1, math.ceil(n / rows_per_bucket))
-    width = max(1, math.ceil((hi - lo + 1) / buckets))
-    bucket = F.coalesce(F.floor((F.col(bucket_col) - F.lit(lo)) / F.lit(width)), F.lit(-1))
-    tagged = df.withColumn("_bucket", bucket.cast("bigint"))
+    tagged = df.withColumn("_bucket", value_range(source, bucket_col, rows_per_bucket))
     counts = tagged.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n"))
     starts = counts.withColumn(
         "_start",

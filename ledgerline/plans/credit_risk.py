@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerline.functions.scalar import date_lit, month_ends, quarter_key, safe_percentage
@@ -98,11 +98,10 @@ def _recent_labelled(src: Sources, p: dt.date) -> DataFrame:
     ops = recent_filter(src.credit_ops_histo, p)
     branch = (src.unit_branch_histo.filter(F.col("dt_processamento") == date_lit(p))
               .select("c_nuc", "dt_processamento", "c_orgao_resp"))
-    # The catalog and the status list are fixed-size dimensions: broadcast them.
-    product = F.broadcast(products_at(src, p).select("c_produto", "d_produto", "c_subfammis"))
+    product = products_at(src, p).select("c_produto", "d_produto", "c_subfammis")
     joined = (ops.join(branch, ["c_nuc", "dt_processamento"])
               .join(product, "c_produto")
-              .join(F.broadcast(status_labels(src)), "c_situacao")
+              .join(status_labels(src), "c_situacao")
               .withColumn("num_ult_prest", F.lit(0).cast("int"))
               .withColumn("fl_pre_aprov_cred_imediato", F.lit(0).cast("smallint"))
               .withColumn("vl_pre_aprov_cred_imediato", F.lit(None).cast("decimal(13,2)")))
@@ -122,25 +121,21 @@ def installment_numbers(history: DataFrame) -> DataFrame:
 
     F is the earliest installment date after 1900-01-01. Among the distinct
     (date, opening date, status) rows dated on a month end from F on, the
-    highest rank by date is 1 plus the rows dated before the last date. Both
-    aggregates group by operation, so one shuffle of the history serves them.
+    highest rank by date is 1 plus the rows dated before the last date. The
+    history is read and shuffled once, by operation, which serves every step.
     """
-    firsts = history.groupBy("num_operacao").agg(
-        F.min(F.when(F.col("dt_ult_prest") > date_lit(NO_INSTALLMENT), F.col("dt_ult_prest")))
-        .alias("dt_first_installment"))
-    month_end_rows = history.filter(F.col("dt_processamento") == F.last_day("dt_processamento")) \
-        .select("num_operacao", "dt_processamento", "dt_abertura", "c_situacao")
-    triples = (month_end_rows.join(firsts.filter(F.col("dt_first_installment").isNotNull()),
-                                   "num_operacao")
-               .filter(F.col("dt_processamento") >= F.col("dt_first_installment"))
-               .select("num_operacao", "dt_processamento", "dt_abertura", "c_situacao")
-               .dropDuplicates())
-    per_date = triples.groupBy("num_operacao", "dt_processamento").agg(F.count(F.lit(1)).alias("n"))
-    per_op = per_date.groupBy("num_operacao").agg(
-        (F.sum("n") - F.max_by("n", "dt_processamento") + 1).alias("rank_last"))
-    return (firsts.join(per_op, "num_operacao", "left")
-            .select("num_operacao", "dt_first_installment",
-                    F.coalesce("rank_last", F.lit(0)).cast("int").alias("num_ult_prest")))
+    paid = F.when(F.col("dt_ult_prest") > date_lit(NO_INSTALLMENT), F.col("dt_ult_prest"))
+    counts = ((F.col("dt_processamento") == F.last_day("dt_processamento"))
+              & (F.col("dt_processamento") >= F.col("dt_first_installment")))
+    keys = ["num_operacao", "dt_first_installment"]
+    per_date = (history.withColumn("dt_first_installment",
+                                   F.min(paid).over(Window.partitionBy("num_operacao")))
+                .groupBy(*keys, "dt_processamento")
+                .agg(F.countDistinct(F.when(counts, F.struct("dt_abertura", "c_situacao")))
+                     .alias("n")))
+    last = F.max_by("n", F.when(F.col("n") > 0, F.col("dt_processamento")))
+    return per_date.groupBy(*keys).agg(
+        F.coalesce(F.sum("n") - last + 1, F.lit(0)).cast("int").alias("num_ult_prest"))
 
 
 def preapproval_asof(recent: DataFrame, preapprovals: DataFrame) -> DataFrame:
@@ -187,8 +182,7 @@ def borrower_profile_batch(src: Sources, p: dt.date = DEFAULT_P) -> DataFrame:
                 .filter(F.col("c_area").isNotNull() & F.col("c_regiao").isNotNull()
                         & F.col("c_rede").isNotNull())
                 .select(*HIERARCHY_COLS))
-    # 400 branches: a fixed-size dimension.
-    rows = credit_ops_enriched(src, p).join(F.broadcast(branches), "c_orgao_resp")
+    rows = credit_ops_enriched(src, p).join(branches, "c_orgao_resp")
     return (rows.withColumn("c_indicador", F.lit(INDICATOR).cast("int"))
             .withColumn("c_periodo", quarter_key(F.col("dt_processamento")))
             .select(*DETAIL_COLS))
@@ -285,7 +279,7 @@ def credit_join_losses(src: Sources, p: dt.date = DEFAULT_P) -> DataFrame:
         (F.col("c_area").isNotNull() & F.col("c_regiao").isNotNull()
          & F.col("c_rede").isNotNull()).alias("_ok"))
     unit_branch = (src.unit_branch_histo.filter(F.col("dt_processamento") == date_lit(p))
-                   .join(F.broadcast(valid), "c_orgao_resp", "left")
+                   .join(valid, "c_orgao_resp", "left")
                    .groupBy("c_nuc", "dt_processamento")
                    .agg(F.max(~F.coalesce("_ok", F.lit(False))).alias("_bad_branch"))
                    .withColumn("_has_branch", F.lit(True)))
@@ -294,8 +288,8 @@ def credit_join_losses(src: Sources, p: dt.date = DEFAULT_P) -> DataFrame:
     statuses = status_labels(src).select("c_situacao").dropDuplicates() \
         .withColumn("_has_status", F.lit(True))
     flagged = (ops.join(unit_branch, ["c_nuc", "dt_processamento"], "left")
-               .join(F.broadcast(products), "c_produto", "left")
-               .join(F.broadcast(statuses), "c_situacao", "left"))
+               .join(products, "c_produto", "left")
+               .join(statuses, "c_situacao", "left"))
     reasons = F.array(
         F.when(F.col("_has_branch").isNull(), F.lit("no_branch")),
         F.when(F.col("_has_product").isNull(), F.lit("unknown_product")),
@@ -317,7 +311,7 @@ def credit_join_losses(src: Sources, p: dt.date = DEFAULT_P) -> DataFrame:
 def branch_assignment(unit_branch: DataFrame, branches: DataFrame) -> DataFrame:
     """Client units with several branches, or an unknown branch, on a processing date."""
     known = branches.select("c_orgao_resp").dropDuplicates().withColumn("_known", F.lit(True))
-    per_unit = (unit_branch.join(F.broadcast(known), "c_orgao_resp", "left")
+    per_unit = (unit_branch.join(known, "c_orgao_resp", "left")
                 .groupBy("c_nuc", "dt_processamento")
                 .agg(F.countDistinct("c_orgao_resp").alias("branches"),
                      F.max(F.col("_known").isNull()).alias("_unknown")))

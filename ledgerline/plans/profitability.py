@@ -163,7 +163,7 @@ def active_margin(src: Sources, p: dt.date = DEFAULT_P, with_source: bool = Fals
     catalog = catalog_side(src, p, ASSET_SIDE).select(
         F.col("c_produto").alias("cat_produto"),
         _operation_code(F.col("c_produto")).alias("op_produto"))
-    base = rows.join(F.broadcast(catalog), rows["c_produto"] == catalog["op_produto"]) \
+    base = rows.join(catalog, rows["c_produto"] == catalog["op_produto"]) \
         .drop("c_produto", "op_produto").withColumnRenamed("cat_produto", "c_produto")
     base = base.join(universe_nif(src), "c_nuc")
 
@@ -197,7 +197,7 @@ def active_margin(src: Sources, p: dt.date = DEFAULT_P, with_source: bool = Fals
         * weight.cast("double") / F.lit(360.0) * F.lit(float(days)))
     # One row of parameters per date (checked before profitability runs): a
     # broadcast of a single row.
-    out = (filled.crossJoin(F.broadcast(params))
+    out = (filled.crossJoin(params)
            .withColumn("vl_capital_afecto", capital)
            .withColumn("vl_rw_rent", weight)
            .withColumn("c_mes_rw", F.coalesce(F.col("c_mes_rw"), F.lit(DEFAULT_WEIGHT_MONTH)))
@@ -213,7 +213,7 @@ def active_margin(src: Sources, p: dt.date = DEFAULT_P, with_source: bool = Fals
 def passive_margin(src: Sources, p: dt.date = DEFAULT_P) -> DataFrame:
     """Liability-side margins at P for client units in the universe."""
     rows = material_client_rows(operations_margins(src.margin_ops, p))
-    out = (rows.join(F.broadcast(catalog_side(src, p, LIABILITY_SIDE)), "c_produto")
+    out = (rows.join(catalog_side(src, p, LIABILITY_SIDE), "c_produto")
            .join(universe_nif(src), "c_nuc")
            .withColumn("vl_margem_passiva", F.col("vl_margem"))
            .withColumn("c_mes", F.lit(p.year * 100 + p.month))
@@ -226,7 +226,7 @@ def commissions(src: Sources, p: dt.date = DEFAULT_P) -> DataFrame:
     items = (src.code_lists.filter(F.col("list_name") == FEE_ITEM_LIST)
              .select(F.col("code").alias("c_item")).dropDuplicates())
     fees = src.fee_ops.filter(F.col("dt_processamento") == date_lit(p))
-    out = (fees.join(F.broadcast(items), "c_item", "left_semi")
+    out = (fees.join(items, "c_item", "left_semi")
            .join(client_universe(src.client_units).select("c_nuc"), "c_nuc")
            .select("c_mes", F.last_day("dt_processamento").alias("dt_referencia"), "c_nuc",
                    "c_produto", F.col("vl_comissao").alias("vl_margem_comissoes")))
@@ -256,7 +256,7 @@ def profitability_batch(src: Sources, p: dt.date = DEFAULT_P, check: bool = True
     parts = active_margin(src, p).unionByName(passive_margin(src, p)).unionByName(commissions(src, p))
     products = src.product_catalog.filter(F.col("dt_referencia") == date_lit(p)).select("c_produto")
     joined = (parts.join(client_universe(src.client_units).select("c_nuc"), "c_nuc")
-              .join(F.broadcast(products), "c_produto"))
+              .join(products, "c_produto"))
 
     def total(c):
         return F.sum(F.coalesce(F.col(c), F.lit(0).cast(MARGIN_TYPES[c])))
@@ -333,7 +333,7 @@ def product_profitability(profit: DataFrame, catalog: DataFrame, p: dt.date) ->
                  F.sum("mrg_fin_pass").cast("decimal(25,2)").alias("mrg_fin_pass"),
                  F.sum("mrg_comissao").cast("decimal(25,2)").alias("mrg_comissao"),
                  F.sum("cpa").alias("cpa"), F.countDistinct("nuc").alias("clients")))
-    return sums.join(F.broadcast(names), "cod_produto", "left").select(
+    return sums.join(names, "cod_produto", "left").select(
         "dt_processamento", "cod_produto", "d_produto", "mrg_fin_act", "mrg_fin_pass",
         "mrg_comissao", "cpa", "clients")
 
@@ -346,7 +346,7 @@ def profitability_by_branch(profit: DataFrame, client_units: DataFrame, branches
     tree = branches.filter(F.col("c_area").isNotNull() & F.col("c_regiao").isNotNull()
                            & F.col("c_rede").isNotNull()) \
         .select("c_orgao_resp", "c_area", "c_regiao", "c_rede")
-    rows = profit.join(unit_branch, "nuc").join(F.broadcast(tree), "c_orgao_resp")
+    rows = profit.join(unit_branch, "nuc").join(tree, "c_orgao_resp")
     levels = (("c_rede", "c_regiao", "c_area", "c_orgao_resp"), ("c_rede", "c_regiao", "c_area"),
               ("c_rede", "c_regiao"), ("c_rede",))
     out = grouping_level_sets(rows, ["dt_processamento"], levels, [

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerline.operators.relational import (asof_join, global_row_id, grouping_level_sets,
-                                             latest_per_key, occurrence_number_if)
+                                             latest_per_key, occurrence_number_if, value_range)
 from ledgerline.session import fresh_dir
 from ledgerline.sources.store import StoredTable, delete_insert, store_delete_insert
 
@@ -125,3 +125,12 @@ def test_reading_does_not_grow_with_the_number_of_versions(spark):
     assert len(table.live()) == 1 and table.notes() == {"run": 198}
     after = table.read()._jdf.queryExecution().optimizedPlan().toString()
     assert after.count("\n") == before.count("\n") and table.read().count() == 1
+
+
+def test_global_ids_stay_balanced_with_an_outlying_value(spark):
+    values = [None, *range(100, 139), 10 ** 15]
+    df = spark.createDataFrame([(v,) for v in reversed(values)], "x bigint")
+    out = global_row_id(df, "x", [F.col("x").asc_nulls_first()], rows_per_bucket=10)
+    assert [r.x for r in out.orderBy("id").collect()] == values
+    sizes = df.groupBy(value_range(df, "x", 10)).count().collect()
+    assert len(sizes) == 5 and max(r["count"] for r in sizes) <= 12
