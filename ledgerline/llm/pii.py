@@ -6,6 +6,7 @@ adjust their score.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -15,6 +16,8 @@ from ledgerline.llm.tables import documents
 
 CONTEXT = 40       # characters on each side in which context words count
 LEAST_SCORE = 0.5  # spans with a lower score are not reported
+BLOCK = 128        # matches of a text that are gathered together
+PAGE = 1000        # characters by which a text is cut up to reach any place in it fast
 
 
 def _digits(match: Column) -> Column:
@@ -75,6 +78,34 @@ KINDS = (
 )
 
 
+def _gather(items: Column, kind: str,
+            step: Callable[[Column, Column], tuple[Column, Column]]) -> Column:
+    """What ``step`` adds for each item in turn, as one array of structs ``kind``.
+
+    ``step`` gets the position reached in the text and an item, and gives the new
+    position and an array of additions. Adding to an array copies it, so additions
+    are gathered in blocks and the time stays in proportion to the items.
+    """
+    none = F.array().cast(f"array<struct<{kind}>>")
+
+    def add(block: Column, item: Column) -> Column:
+        at, new = step(block["at"], item)
+        return F.struct(at.alias("at"), F.concat(block["new"], new.cast(f"array<struct<{kind}>>"))
+                        .alias("new"))
+
+    def in_blocks(items: Column) -> Column:
+        return F.aggregate(
+            F.sequence(F.lit(1), F.greatest(F.size(items), F.lit(1)), F.lit(BLOCK)),
+            F.array(F.struct(F.lit(0).alias("at"), none.alias("new"))),
+            lambda blocks, first: F.concat(blocks, F.array(F.aggregate(
+                F.slice(items, first, BLOCK),
+                F.struct(F.element_at(blocks, -1)["at"].alias("at"), none.alias("new")), add))),
+            lambda blocks: F.flatten(F.transform(blocks, lambda block: block["new"])))
+
+    # The items are computed once, as the one element of an array, and not for each block.
+    return F.transform(F.array(items), in_blocks)[0]
+
+
 def _spans(text: str, order: int, kind: Kind) -> Column:
     """Array of the kind's spans: ``start, kind, end, score``, zero-based in code points.
 
@@ -85,8 +116,8 @@ def _spans(text: str, order: int, kind: Kind) -> Column:
     parts = F.arrays_zip(matches.alias("m"), gaps.alias("before"),
                          F.slice(gaps, 2, 1 << 30).alias("after"))
 
-    def place(seen: Column, part: Column) -> Column:
-        start = seen["at"] + F.length(part["before"])
+    def place(at: Column, part: Column) -> tuple[Column, Column]:
+        start = at + F.length(part["before"])
         end = start + F.length(part["m"])
         near = F.concat_ws(" ", F.right(part["before"], F.lit(CONTEXT)),
                            F.left(part["after"], F.lit(CONTEXT)))
@@ -98,14 +129,12 @@ def _spans(text: str, order: int, kind: Kind) -> Column:
             valid = valid & (score >= LEAST_SCORE)
         span = F.struct(start.alias("start"), F.lit(order).alias("kind"), end.alias("end"),
                         score.alias("score"))
-        return F.struct(end.alias("at"), F.when(valid, F.concat(seen["spans"], F.array(span)))
-                        .otherwise(seen["spans"]).alias("spans"))
+        return end, F.when(valid, F.array(span)).otherwise(F.array())
 
-    none = F.array().cast("array<struct<start:int,kind:int,end:int,score:double>>")
-    found = F.aggregate(F.filter(parts, lambda p: p["m"].isNotNull()),
-                        F.struct(F.lit(0).alias("at"), none.alias("spans")), place,
-                        lambda seen: seen["spans"])
-    return F.when(F.col(text).rlike(kind.pattern), found).otherwise(none)
+    span = "start:int,kind:int,end:int,score:double"
+    found = _gather(F.filter(parts, lambda p: p["m"].isNotNull()), span, place)
+    return F.when(F.col(text).rlike(kind.pattern), found).otherwise(
+        F.array().cast(f"array<struct<{span}>>"))
 
 
 def personal_data(text: str) -> Column:
@@ -145,16 +174,25 @@ def redact(text: str, spans: str) -> Column:
     """
     names = F.array(*[F.lit(f"[{kind.name.upper()}]") for kind in KINDS])
 
-    def step(done: Column, span: Column) -> Column:
-        new = span["start"] >= done["at"]
-        between = F.substring(F.col(text), done["at"] + 1, span["start"] - done["at"])
-        return F.struct(F.greatest(done["at"], span["end"]).alias("at"),
-                        F.when(new, F.concat(done["out"], between, names[span["kind"]]))
-                        .otherwise(done["out"]).alias("out"))
-
-    return F.aggregate(spans, F.struct(F.lit(0).alias("at"), F.lit("").alias("out")), step,
-                       lambda done: F.concat(done["out"], F.substring(
-                           F.col(text), done["at"] + 1, F.lit((1 << 31) - 1))))
+    def uncovered(at: Column, span: Column) -> tuple[Column, Column]:
+        gap = F.struct(at.alias("from"), span["start"].alias("to"), span["kind"].alias("kind"))
+        return F.greatest(at, span["end"]), F.when(span["start"] >= at, F.array(gap)).otherwise(
+            F.array())
+
+    def cut(pages: Column, start: Column, end: Column) -> Column:
+        first, last = (F.floor(at / PAGE).cast("int") for at in (start, end))
+        return F.substring(F.array_join(F.slice(pages, first + 1, last - first + 1), ""),
+                           start % PAGE + 1, end - start)
+
+    def joined(pages: Column) -> Column:
+        gaps = _gather(F.col(spans), "from:int,to:int,kind:int", uncovered)
+        rest = F.array_max(F.transform(spans, lambda span: span["end"]))
+        return F.concat(F.array_join(F.transform(gaps, lambda gap: F.concat(
+            cut(pages, gap["from"], gap["to"]), names[gap["kind"]])), ""),
+            cut(pages, rest, F.length(text)))
+
+    pages = F.regexp_extract_all(text, F.lit(f"(?s).{{1,{PAGE}}}"), F.lit(0))
+    return F.transform(F.array(pages), joined)[0]
 
 
 def remove_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

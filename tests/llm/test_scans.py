@@ -72,7 +72,8 @@ def plain_personal_data(text):
 def test_personal_data_equals_a_plain_search(spark, corpus):
     texts = ["call +1 (415) 555-2671 or +49 30 1234567", "a@b.co_c@d.org\U0001f600 x@y.z. @",
              "1.2.3.4.5.6.7.8 300.1.1.1 001.2.3.4", "4111 1111 1111 1111, 4111-1111-1111-1112",
-             "+1 10.0.0.1 5551234", "1.1.1." * 300, *ODD]
+             "+1 10.0.0.1 5551234", "1.1.1." * 300,
+             "\U0001f600 a@b.co, 10.0.0.1 " * 700, *ODD]
     rows = {r.doc_id: r for r in pii.document_personal_data_job(spark, corpus(texts)).collect()}
     for i, text in enumerate(texts):
         assert rows[i].base_sha256 == sha(plain_personal_data(text or "")), text and text[:50]
@@ -87,10 +88,12 @@ def test_checksums_and_context_decide_on_further_kinds(spark):
 
 
 def test_redaction_covers_overlapping_spans_and_keeps_the_rest(spark, corpus):
-    docs = spark.read.parquet(corpus(["a +1 10.0.0.1 5551234 b", "clean", None])
+    many = "".join(f"{'\U0001f600 ' * (i % 90)}u{i}@b.co;" for i in range(400))
+    docs = spark.read.parquet(corpus(["a +1 10.0.0.1 5551234 b", "clean", None, many])
                               + "/documents.parquet")
     rows = pii.remove_personal_data(spark, docs, "").orderBy("doc_id").collect()
-    assert [r.text for r in rows] == ["a [PHONE] b", "clean", None]
+    assert [r.text for r in rows] == ["a [PHONE] b", "clean", None,
+                                      re.sub(r"u\d+@b\.co", "[EMAIL]", many)]
     assert rows[0].n_chars == 11 and rows[1].n_chars == 5
 
 
