@@ -12,6 +12,7 @@ import datetime as dt
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ledgerline.functions.scalar import (date_lit, key_suffix, last_day_py, month_ends,
                                          months_back_end, strip_product_code)
@@ -51,8 +52,11 @@ MARGIN_TYPES = {"c_mes": "int", "dt_referencia": "date", "num_contribuinte": "st
                 "vl_imparidade": "decimal(15,2)"}
 RWA_COLS = ("dt_processamento", "c_mes", "num_operacao", "c_produto", "c_nic", "vl_oper",
             "vl_rw", "vl_rw_rent", "vl_rwa", "vl_imparidade", "key_dgr", "chave")
-PROFIT_COLS = ("dt_processamento", "cod_anomes", "nuc", "cod_produto", "mrg_fin_act",
-               "mrg_fin_pass", "mrg_comissao", "cpa", "origem_info")
+_SUM = T.DecimalType(25, 2)
+PROFIT_STORE = T.StructType([T.StructField(name, kind) for name, kind in (
+    ("dt_processamento", T.DateType()), ("cod_anomes", T.IntegerType()), ("nuc", T.LongType()),
+    ("cod_produto", T.IntegerType()), ("mrg_fin_act", _SUM), ("mrg_fin_pass", _SUM),
+    ("mrg_comissao", _SUM), ("cpa", T.DoubleType()), ("origem_info", T.StringType()))])
 PROFIT_KEY = ["dt_processamento", "nuc", "cod_produto"]
 
 
@@ -211,8 +215,11 @@ def active_margin(src: Sources, p: dt.date = DEFAULT_P, with_source: bool = Fals
 
 
 def passive_margin(src: Sources, p: dt.date = DEFAULT_P) -> DataFrame:
-    """Liability-side margins at P for client units in the universe."""
-    rows = material_client_rows(operations_margins(src.margin_ops, p))
+    """Liability-side margins at P for client units in the universe.
+
+    They take no risk weight, so repeated rows need no occurrence number.
+    """
+    rows = material_client_rows(src.margin_ops.filter(F.col("dt_referencia") == date_lit(p)))
     out = (rows.join(catalog_side(src, p, LIABILITY_SIDE), "c_produto")
            .join(universe_nif(src), "c_nuc")
            .withColumn("vl_margem_passiva", F.col("vl_margem"))
@@ -244,15 +251,14 @@ def dq_single_param(capital_params: DataFrame, p: dt.date = DEFAULT_P) -> DataFr
         date_lit(p).alias("p"), "param_rows", (F.col("param_rows") == 1).alias("ok"))
 
 
-def profitability_batch(src: Sources, p: dt.date = DEFAULT_P, check: bool = True) -> DataFrame:
+def profitability_batch(src: Sources, p: dt.date = DEFAULT_P) -> DataFrame:
     """Per (date, month, unit, product): the four revenue and capital measures at P.
 
     Fails unless exactly one capital parameter row exists at P.
     """
-    if check:
-        n = param_rows(src.capital_params, p)
-        if n != 1:
-            raise ParameterCheckFailed(f"{n} capital parameter rows at {p}")
+    n = param_rows(src.capital_params, p)
+    if n != 1:
+        raise ParameterCheckFailed(f"{n} capital parameter rows at {p}")
     parts = active_margin(src, p).unionByName(passive_margin(src, p)).unionByName(commissions(src, p))
     products = src.product_catalog.filter(F.col("dt_referencia") == date_lit(p)).select("c_produto")
     joined = (parts.join(client_universe(src.client_units).select("c_nuc"), "c_nuc")
@@ -272,8 +278,8 @@ def profitability_batch(src: Sources, p: dt.date = DEFAULT_P, check: bool = True
                     "mrg_comissao", "cpa", F.lit(None).cast("string").alias("origem_info")))
 
 
-def profit_table(spark: SparkSession, root: str, sample: DataFrame) -> StoredTable:
-    return StoredTable(spark, root, sample.schema, "dt_processamento")
+def profit_table(spark: SparkSession, root: str) -> StoredTable:
+    return StoredTable(spark, root, PROFIT_STORE, "dt_processamento")
 
 
 def store_profitability(spark: SparkSession, src: Sources, root: str, p: dt.date) -> DataFrame:
@@ -284,7 +290,7 @@ def store_profitability(spark: SparkSession, src: Sources, root: str, p: dt.date
     batch = profitability_batch(src, p)
     # Rows are dated P, and fees at P's month end.
     touched = sorted({p, last_day_py(p)})
-    table = profit_table(spark, root, batch)
+    table = profit_table(spark, root)
     store_delete_insert(table, batch, PROFIT_KEY, touched=touched)
     return table.read()
 
@@ -310,8 +316,7 @@ def stored_profitability(spark: SparkSession, src: Sources, dates, root: str | N
         except ParameterCheckFailed as reason:
             failed.append(p)
             record_failed_run(spark, root, p, str(reason))
-    sample = profitability_batch(src, dates[0], check=False).limit(0)
-    return profit_table(spark, root, sample).read(), failed
+    return profit_table(spark, root).read(), failed
 
 
 def client_profitability(profit: DataFrame) -> DataFrame:

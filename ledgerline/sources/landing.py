@@ -87,17 +87,20 @@ def write_export(records: DataFrame, root: str, run_ts: dt.datetime) -> str:
 
 
 def landing_scan(spark: SparkSession, table: str, stream_root: str | None = None,
-                 export_root: str | None = None) -> DataFrame:
+                 export_root: str | None = None, pass_damaged: bool = False) -> DataFrame:
     """Every landed record of a table across both layouts, with its file path.
 
     The stream layout is read through the sink's own file log, so only files
-    of committed batches count. Exports are found by recursive listing.
+    of committed batches count. Exports are found by recursive listing. A damaged
+    file fails the scan. With ``pass_damaged`` it gives the rows before the damage,
+    for callers that check each file's row count themselves.
     Columns: table_name, layout, id, partition, offset, v, source_file.
     """
     parts = []
     fs = _FileSystem(spark)
+    damaged = str(pass_damaged).lower()
     if stream_root and fs.exists(stream_root):
-        s = (spark.read.schema(LANDED_SCHEMA).option("ignoreCorruptFiles", "true")
+        s = (spark.read.schema(LANDED_SCHEMA).option("ignoreCorruptFiles", damaged)
              .parquet(stream_root)
              .filter(F.col("table_name") == table)
              .select("table_name", F.lit("stream").alias("layout"), "id", "partition", "offset",
@@ -106,7 +109,7 @@ def landing_scan(spark: SparkSession, table: str, stream_root: str | None = None
     if export_root and fs.exists(export_root):
         schema = T.StructType([f for f in EXPORT_SCHEMA.fields if f.name != "table_name"])
         e = (spark.read.schema(schema).option("recursiveFileLookup", "true")
-             .option("ignoreCorruptFiles", "true")
+             .option("ignoreCorruptFiles", damaged)
              .option("pathGlobFilter", "*.parquet").parquet(export_root)
              .withColumn("source_file", F.col("_metadata.file_path"))
              .filter(F.col("source_file").contains(f"/table_name={table}/"))
@@ -136,7 +139,7 @@ def raw_load(spark: SparkSession, table: str, raw_root: str, quarantine_root: st
     """
     fs = _FileSystem(spark)
     ledger = f"{raw_root.rstrip('/')}/_loaded_files"
-    scanned = landing_scan(spark, table, stream_root, export_root)
+    scanned = landing_scan(spark, table, stream_root, export_root, pass_damaged=True)
     # The listing writes an empty authority (file:///x) that file metadata leaves out (file:/x).
     paths = (re.sub(r"^(\w+):///", r"\1:/", f) for f in scanned.inputFiles())
     listed = spark.createDataFrame(
