@@ -18,6 +18,7 @@ CONTEXT = 40       # characters on each side in which context words count
 LEAST_SCORE = 0.5  # spans with a lower score are not reported
 BLOCK = 128        # matches of a text that are gathered together
 PAGE = 1000        # characters by which a text is cut up to reach any place in it fast
+FAR = 1 << 30      # a distance that no two places in a text have
 
 
 def _digits(match: Column) -> Column:
@@ -79,11 +80,11 @@ KINDS = (
 
 
 def _gather(items: Column, kind: str,
-            step: Callable[[Column, Column], tuple[Column, Column]]) -> Column:
+            step: Callable[[Column, Column], tuple[Column, Column]], origin: int = 0) -> Column:
     """What ``step`` adds for each item in turn, as one array of structs ``kind``.
 
     ``step`` gets the position reached in the text and an item, and gives the new
-    position and an array of additions. Adding to an array copies it, so additions
+    position and an array of additions; the first position is ``origin``. Adding to an array copies it, so additions
     are gathered in blocks and the time stays in proportion to the items.
     """
     none = F.array().cast(f"array<struct<{kind}>>")
@@ -96,7 +97,7 @@ def _gather(items: Column, kind: str,
     def in_blocks(items: Column) -> Column:
         return F.aggregate(
             F.sequence(F.lit(1), F.greatest(F.size(items), F.lit(1)), F.lit(BLOCK)),
-            F.array(F.struct(F.lit(0).alias("at"), none.alias("new"))),
+            F.array(F.struct(F.lit(origin).alias("at"), none.alias("new"))),
             lambda blocks, first: F.concat(blocks, F.array(F.aggregate(
                 F.slice(items, first, BLOCK),
                 F.struct(F.element_at(blocks, -1)["at"].alias("at"), none.alias("new")), add))),
@@ -106,43 +107,77 @@ def _gather(items: Column, kind: str,
     return F.transform(F.array(items), in_blocks)[0]
 
 
-def _spans(text: str, order: int, kind: Kind) -> Column:
+def _pages(text: str) -> Column:
+    return F.regexp_extract_all(text, F.lit(f"(?s).{{1,{PAGE}}}"), F.lit(0))
+
+
+def _cut(pages: Column, start: Column, end: Column) -> Column:
+    """The text from ``start`` to ``end``, without a walk through all that stands before."""
+    first, last = (F.floor(at / PAGE).cast("int") for at in (start, end))
+    return F.substring(F.array_join(F.slice(pages, first + 1, last - first + 1), ""),
+                       start % PAGE + 1, end - start)
+
+
+def _spread(spans: Column, kind: str, back: bool) -> Column:
+    """Spans with context lend it to the next ones, or to those before them.
+
+    So one heading serves a whole list. The result of ``back`` is in reverse order.
+    """
+    def step(at: Column, span: Column) -> tuple[Column, Column]:
+        gap = at - span["end"] if back else span["start"] - at
+        near = span["near"] | (gap <= CONTEXT)
+        return (F.when(near, span["start" if back else "end"]).otherwise(at),
+                F.array(F.struct(span["start"], span["end"], near)))
+
+    return _gather(F.reverse(spans) if back else spans, kind, step, FAR if back else -FAR)
+
+
+def _spans(text: str, pages: Column, order: int, kind: Kind) -> Column:
     """Array of the kind's spans: ``start, kind, end, score``, zero-based in code points.
 
-    The text between matches gives each match its place and its context.
+    The text between matches gives each match its place.
     """
     matches = F.regexp_extract_all(text, F.lit(kind.pattern), F.lit(0))
-    gaps = F.split(text, kind.pattern, -1)
-    parts = F.arrays_zip(matches.alias("m"), gaps.alias("before"),
-                         F.slice(gaps, 2, 1 << 30).alias("after"))
+    parts = F.arrays_zip(matches.alias("m"), F.split(text, kind.pattern, -1).alias("before"))
 
     def place(at: Column, part: Column) -> tuple[Column, Column]:
         start = at + F.length(part["before"])
         end = start + F.length(part["m"])
-        near = F.concat_ws(" ", F.right(part["before"], F.lit(CONTEXT)),
-                           F.left(part["after"], F.lit(CONTEXT)))
-        hit = near.rlike(rf"(?i)\b(?:{kind.words})\b")
-        score = F.when(hit, F.least(F.lit(1.0), F.lit(kind.score + 0.3))).otherwise(
-            F.lit(kind.score))
         valid = F.lit(True) if kind.check is None else kind.check(part["m"])
-        if not kind.base:
-            valid = valid & (score >= LEAST_SCORE)
-        span = F.struct(start.alias("start"), F.lit(order).alias("kind"), end.alias("end"),
-                        score.alias("score"))
-        return end, F.when(valid, F.array(span)).otherwise(F.array())
-
-    span = "start:int,kind:int,end:int,score:double"
-    found = _gather(F.filter(parts, lambda p: p["m"].isNotNull()), span, place)
+        return (end,
+                F.when(valid, F.array(F.struct(start, end))).otherwise(F.array()))
+
+    def with_context(span: Column) -> Column:
+        start, end = span["start"], span["end"]
+        around = F.concat_ws(" ", _cut(pages, F.greatest(start - CONTEXT, F.lit(0)), start),
+                             _cut(pages, end, end + CONTEXT))
+        return F.struct(start.alias("start"), end.alias("end"),
+                        around.rlike(rf"(?i)\b(?:{kind.words})\b").alias("near"))
+
+    def scored(span: Column) -> Column:
+        score = F.when(span["near"], F.lit(min(1.0, kind.score + 0.3))).otherwise(
+            F.lit(kind.score))
+        return F.struct(span["start"].alias("start"), F.lit(order).alias("kind"),
+                        span["end"].alias("end"), score.alias("score"))
+
+    found = _gather(F.filter(parts, lambda p: p["m"].isNotNull()), "start:int,end:int", place)
+    found = F.transform(found, with_context)
+    for back in (False, True):
+        found = _spread(found, "start:int,end:int,near:boolean", back)
+    found = F.transform(found, scored)
+    if not kind.base:
+        found = F.filter(found, lambda span: span["score"] >= LEAST_SCORE)
     return F.when(F.col(text).rlike(kind.pattern), found).otherwise(
-        F.array().cast(f"array<struct<{span}>>"))
+        F.array().cast("array<struct<start:int,kind:int,end:int,score:double>>"))
 
 
 def personal_data(text: str) -> Column:
     """All spans of the column ``text`` by start, then in the order of ``KINDS``.
 
-    Null reads as empty. Spans of different kinds may overlap.
+    Null reads as empty. Spans may overlap.
     """
-    return F.array_sort(F.concat(*[_spans(text, i, kind) for i, kind in enumerate(KINDS)]))
+    return F.transform(F.array(_pages(text)), lambda pages: F.array_sort(F.concat(
+        *[_spans(text, pages, i, kind) for i, kind in enumerate(KINDS)])))[0]
 
 
 def _written(spans: Column) -> Column:
@@ -179,20 +214,14 @@ def redact(text: str, spans: str) -> Column:
         return F.greatest(at, span["end"]), F.when(span["start"] >= at, F.array(gap)).otherwise(
             F.array())
 
-    def cut(pages: Column, start: Column, end: Column) -> Column:
-        first, last = (F.floor(at / PAGE).cast("int") for at in (start, end))
-        return F.substring(F.array_join(F.slice(pages, first + 1, last - first + 1), ""),
-                           start % PAGE + 1, end - start)
-
     def joined(pages: Column) -> Column:
         gaps = _gather(F.col(spans), "from:int,to:int,kind:int", uncovered)
         rest = F.array_max(F.transform(spans, lambda span: span["end"]))
         return F.concat(F.array_join(F.transform(gaps, lambda gap: F.concat(
-            cut(pages, gap["from"], gap["to"]), names[gap["kind"]])), ""),
-            cut(pages, rest, F.length(text)))
+            _cut(pages, gap["from"], gap["to"]), names[gap["kind"]])), ""),
+            _cut(pages, rest, F.length(text)))
 
-    pages = F.regexp_extract_all(text, F.lit(f"(?s).{{1,{PAGE}}}"), F.lit(0))
-    return F.transform(F.array(pages), joined)[0]
+    return F.transform(F.array(_pages(text)), joined)[0]
 
 
 def remove_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -87,6 +87,15 @@ def test_checksums_and_context_decide_on_further_kinds(spark):
     assert [r.n for r in found] == [1, 0, 1, 0]
 
 
+def test_one_heading_is_context_for_a_whole_list(spark):
+    numbers = [f"{i}-45-6789" for i in range(123, 423)]
+    texts = ["SSN: " + ", ".join(numbers), "\n".join(numbers) + " (SSN)", " ".join(numbers),
+             "SSN 123-45-6789" + " far" * 20 + " 234-56-7890"]
+    df = spark.createDataFrame(list(enumerate(texts)), "i long, text string")
+    found = df.select("i", F.size(pii.personal_data("text")).alias("n")).orderBy("i").collect()
+    assert [r.n for r in found] == [300, 300, 0, 1]
+
+
 def test_redaction_covers_overlapping_spans_and_keeps_the_rest(spark, corpus):
     many = "".join(f"{'\U0001f600 ' * (i % 90)}u{i}@b.co;" for i in range(400))
     docs = spark.read.parquet(corpus(["a +1 10.0.0.1 5551234 b", "clean", None, many])
