@@ -20,6 +20,30 @@ BLOCK = 128        # matches of a text that are gathered together
 PAGE = 1000        # characters by which a text is cut up to reach any place in it fast
 FAR = 1 << 30      # a distance that no two places in a text have
 
+# Characters of a bank account number by the country code that it starts with.
+IBAN_LENGTHS = {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK",
+    21: "CH HR LI LV", 22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL",
+    24: "AD CZ ES MD PK RO SA SE SK TN VG", 25: "AO CV GW LY MZ PT ST", 26: "DZ IR IS TR",
+    27: "BI CF CG CM DJ FR GA GQ GR IT KM MC MG MR SM TD",
+    28: "AL AZ BF BJ BY CI CY DO GT HN HU LB MA ML NE NI PL SN SV TG", 29: "BR EG PS QA UA",
+    30: "JO KW MU YE", 31: "MT SC", 32: "LC", 33: "RU",
+}
+
+
+def _iban_pattern() -> str:
+    """One character, with the number that starts there as group 1.
+
+    A code in front that looks like a number's start thus hides no number. A
+    country code without a known length takes in all that may belong to it.
+    """
+    codes = {length: names.replace(" ", "|") for length, names in IBAN_LENGTHS.items()}
+    forms = [rf"(?:{names})[0-9]{{2}}(?:\x20?[A-Z0-9]){{{length - 4}}}"
+             for length, names in codes.items()]
+    other = rf"(?!{'|'.join(codes.values())})[A-Z]{{2}}[0-9]{{2}}(?:\x20?[A-Z0-9]){{11,30}}+"
+    return (r"(?<![A-Za-z0-9])(?=[A-Z]{2}[0-9]{2})"
+            rf"(?=((?:{'|'.join([*forms, other])})(?![A-Za-z0-9])))[A-Z]")
+
 
 def _digits(match: Column) -> Column:
     return F.regexp_replace(match, "[^0-9]", "")
@@ -51,7 +75,11 @@ def _iban(match: Column) -> Column:
 
 @dataclass(frozen=True)
 class Kind:
-    """What to look for; ``base`` kinds are reported whatever their score."""
+    """What to look for; ``base`` kinds are reported whatever their score.
+
+    With a ``group`` the pattern matches one character and the group is the span,
+    so that spans may overlap.
+    """
 
     name: str
     pattern: str
@@ -59,6 +87,7 @@ class Kind:
     score: float
     words: str
     base: bool = True
+    group: int = 0
 
 
 # A match may only start where a run of its first characters starts or where the
@@ -72,8 +101,8 @@ KINDS = (
          "card|visa|mastercard|credit|payment|carte|karte|tarjeta"),
     Kind("phone", r"\+[0-9][\x20().0-9-]+[0-9]", _phone, 0.7,
          "phone|tel|call|mobile|fax|handy"),
-    Kind("iban", r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]){11,30}+(?![A-Za-z0-9])",
-         _iban, 0.8, "iban|account|bank|konto|compte|cuenta", base=False),
+    Kind("iban", _iban_pattern(), _iban, 0.8, "iban|account|bank|konto|compte|cuenta", base=False,
+         group=1),
     Kind("ssn", r"(?<![0-9-])(?!000|666|9)[0-9]{3}-(?!00)[0-9]{2}-(?!0000)[0-9]{4}(?![0-9-])",
          None, 0.3, "ssn|social security", base=False),
 )
@@ -137,14 +166,14 @@ def _spans(text: str, pages: Column, order: int, kind: Kind) -> Column:
 
     The text between matches gives each match its place.
     """
-    matches = F.regexp_extract_all(text, F.lit(kind.pattern), F.lit(0))
+    matches = F.regexp_extract_all(text, F.lit(kind.pattern), F.lit(kind.group))
     parts = F.arrays_zip(matches.alias("m"), F.split(text, kind.pattern, -1).alias("before"))
 
     def place(at: Column, part: Column) -> tuple[Column, Column]:
         start = at + F.length(part["before"])
         end = start + F.length(part["m"])
         valid = F.lit(True) if kind.check is None else kind.check(part["m"])
-        return (end,
+        return (start + 1 if kind.group else end,
                 F.when(valid, F.array(F.struct(start, end))).otherwise(F.array()))
 
     def with_context(span: Column) -> Column:

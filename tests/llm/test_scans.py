@@ -87,6 +87,17 @@ def test_checksums_and_context_decide_on_further_kinds(spark):
     assert [r.n for r in found] == [1, 0, 1, 0]
 
 
+@pytest.mark.parametrize("text", [
+    "DE89 3704 0044 0532 0130 00 BIC COBADEFFXXX", "DE89 3704 0044 0532 0130 00 Please pay",
+    "DE89370400440532013000 12 EUR", "ES12 DE89 3704 0044 0532 0130 00",
+    "QQ12 DE89 3704 0044 0532 0130 00 FR14 2004 1010 0505 0001 3M02 606 7"])
+def test_account_numbers_end_where_their_country_says(spark, text):
+    df = spark.createDataFrame([(text,)], "text string")
+    found = df.select(pii.personal_data("text").alias("found")).first().found
+    numbers = [text[s.start:s.end].replace(" ", "") for s in found if pii.KINDS[s.kind].name == "iban"]
+    assert numbers == ["DE89370400440532013000", "FR1420041010050500013M02606"][:1 + ("FR" in text)]
+
+
 def test_one_heading_is_context_for_a_whole_list(spark):
     numbers = [f"{i}-45-6789" for i in range(123, 423)]
     texts = ["SSN: " + ", ".join(numbers), "\n".join(numbers) + " (SSN)", " ".join(numbers),
