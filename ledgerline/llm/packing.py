@@ -9,8 +9,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import Window
 
-from ledgerline.llm.tables import stored
-from ledgerline.sources.tables import source_scan
+from ledgerline.llm.tables import documents, stored
+from ledgerline.llm.tokens import encode_texts, local_rank_file
 
 CONTEXT = 4096            # tokens of the longest sequence
 BUCKETS = 16
@@ -100,9 +100,9 @@ def pack(docs: DataFrame, length: Column, context: int = CONTEXT, buckets: int =
 
 def packed_documents_job(spark: SparkSession, folder: str) -> DataFrame:
     """Training batches of all documents."""
-    return pack(source_scan(spark, folder, "documents"), token_count("text"))
+    return pack_documents(spark, documents(spark, folder), folder)
 
 
 def pack_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Training batches of the given documents."""
-    return pack(docs, token_count("text"))
+    """Training batches of the given documents, by the lengths of their token ids."""
+    return pack(encode_texts(docs, local_rank_file()), F.col("n_tokens"))

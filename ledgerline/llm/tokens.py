@@ -30,6 +30,11 @@ _SAFE_CUT = re.compile(r"[ \n](?=\S)")
 _LONG_RUN = re.compile(r"[^\S\x1c-\x1f]{1024,}")
 
 
+def local_rank_file() -> str:
+    """The rank file in the folder that ``TOKENIZER_DIR`` names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], RANK_FILE)
+
+
 @functools.lru_cache(maxsize=4)
 def _encoding(rank_lines: bytes, pattern: str) -> tiktoken.Encoding:
     ranks = {base64.b64decode(token): int(rank)
@@ -108,7 +113,7 @@ def decode_tokens(tokens: DataFrame, rank_file: str,
 def token_digests_job(spark: SparkSession, folder: str) -> DataFrame:
     """Token count of every document, with digests of its ids and of the bytes
     they decode to, for comparing corpora and checking the round trip."""
-    rank_file = os.path.join(os.environ["TOKENIZER_DIR"], RANK_FILE)
+    rank_file = local_rank_file()
     decoded = decode_tokens(encode_texts(documents(spark, folder), rank_file), rank_file)
     return decoded.select("doc_id", "n_tokens",
                           F.sha2("token_ids", 256).alias("ids_sha256"),

@@ -3,7 +3,7 @@
 import numpy as np
 import pytest
 
-from ledgerline.llm import embeddings, packing, search, simhash
+from ledgerline.llm import embeddings, packing, search, simhash, tokens
 from ledgerline.llm.components import connected_components
 
 
@@ -122,3 +122,10 @@ def test_every_token_is_packed_once_within_the_budget(spark, corpus):
     batches = rows.groupby("batch")["bucket"]
     assert (batches.sum() <= 80).all() and (batches.nunique() == 1).all()
     assert packing.pack(docs.limit(0), packing.token_count("text")).count() == 0
+
+
+def test_packed_lengths_are_those_of_the_token_ids(spark, corpus):
+    folder = corpus(["unbelievably long-winded " * 2000, "\u6f22\u5b57" * 2100, "", None])
+    ids = tokens.token_digests_job(spark, folder).select("doc_id", "n_tokens").collect()
+    packed = packing.packed_documents_job(spark, folder).groupBy("doc_id").sum("n_tokens").collect()
+    assert dict(map(tuple, packed)) == dict(map(tuple, ids)) and max(ids, key=lambda r: r[1])[1] > 4200
