@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import base64
-import binascii
 import bz2
 import hashlib
 import lzma
@@ -30,6 +29,7 @@ KINDS: dict[str, tuple[re.Pattern[str], int, int]] = {
 MAX_UNPACKED = 1 << 24  # bytes that one compressed passage may unpack to
 
 Span = tuple[int, int, int]  # start, position of the kind in KINDS, end
+Piece = tuple[int, int, str, bool]  # start, end, what it decodes to, whether it surely was encoded
 
 # A percent sign that was encoded again and again is unwrapped in one step: the
 # layers between hold nothing new. The same goes for a backslash.
@@ -37,6 +37,11 @@ _PERCENT = re.compile(r"(?:%(?:25)*[0-9A-Fa-f]{2})+")
 _ESCAPE = re.compile(r"(?:\\(?:u005[cC])*(?:u[0-9A-Fa-f]{4}|x[0-9A-Fa-f]{2}))+")
 _ESCAPED = re.compile(r"u([0-9A-Fa-f]{4})(?=\\|$)|x([0-9A-Fa-f]{2})(?=\\|$)")
 _BASE64 = re.compile(r"[A-Za-z0-9+/_-]{16,}={0,2}")
+_LINE = re.compile(r"[^\r\n]+")
+_PART = re.compile("^")
+_WIDE = re.compile(rb"(?:[^\0]\0){4,}|(?:\0[^\0]){4,}")  # Latin letters in UTF-16
+HEAD = 64  # characters of a base64 passage that tell whether it holds text
+FALSE_STARTS = 64  # parts of a run that look like an archive and are none, before no more are tried
 _UNPACKERS: tuple[tuple[bytes, Callable], ...] = (
     (b"\x1f\x8b", lambda: zlib.decompressobj(31)),
     (b"\x78", zlib.decompressobj),
@@ -52,31 +57,45 @@ def scan(text: str) -> list[Span]:
             for m in pattern.finditer(text) if len(m[group]) >= least]
 
 
-def _readable(data: bytes) -> str | None:
-    try:
-        text = data.decode("utf-8")
-    except UnicodeDecodeError:
-        return None
-    return text if text and all(c.isprintable() or c in "\t\r\n" for c in text) else None
+def _text(data: bytes) -> str:
+    """UTF-8 or UTF-16 text, also between bytes that are neither."""
+    return _WIDE.sub(lambda m: m[0].replace(b"\0", b""), data).decode("utf-8", "replace")
+
 
+def _readable(text: str) -> bool:
+    return bool(text) and "\ufffd" not in text and all(
+        c.isprintable() or c in "\t\r\n" for c in text)
 
-def _from_percent(passage: str) -> str | None:
-    return _readable(unquote_to_bytes(re.sub("%(?:25)+(?=[0-9A-Fa-f]{2})", "%", passage)))
 
+def _from_percent(passage: str) -> list[Piece]:
+    data = unquote_to_bytes(re.sub("%(?:25)+(?=[0-9A-Fa-f]{2})", "%", passage))
+    return [(0, len(passage), _text(data), True)]
 
-def _from_escapes(passage: str) -> str | None:
+
+def _from_escapes(passage: str) -> list[Piece]:
     codes = [int(m[1] or m[2], 16) for m in _ESCAPED.finditer(passage)]
     text = b"".join(c.to_bytes(2, "little") for c in codes).decode("utf-16-le", "replace")
-    return text or None
+    return [(0, len(passage), text, True)]
+
 
+def _bytes(run: str) -> bytes:
+    """What a run of base64 holds, without a last character that is one too many."""
+    run = run.rstrip("=").replace("-", "+").replace("_", "/")
+    run = run[:len(run) - (len(run) % 4 == 1)]
+    return base64.b64decode(run + "=" * (-len(run) % 4))
 
-def _from_base64(passage: str) -> str | None:
-    """Text behind base64 and any compressed layers below it."""
-    body = passage.rstrip("=").replace("-", "+").replace("_", "/")
+
+def _unpacks(data: bytes) -> bool:
+    """Whether data starts like an archive; its end may be missing."""
+    unpack = next((make for magic, make in _UNPACKERS if data.startswith(magic)), None)
     try:
-        data = base64.b64decode(body + "=" * (-len(body) % 4))
-    except (binascii.Error, ValueError):
-        return None
+        return unpack is not None and unpack().decompress(data, HEAD) is not None
+    except (zlib.error, lzma.LZMAError, OSError, EOFError):
+        return False
+
+
+def _unpacked(data: bytes) -> bytes:
+    """The data below any compressed layers."""
     seen = set()
     while (digest := hashlib.sha256(data).digest()) not in seen:  # some archives hold themselves
         seen.add(digest)
@@ -87,32 +106,93 @@ def _from_base64(passage: str) -> str | None:
             data = unpack().decompress(data, MAX_UNPACKED)
         except (zlib.error, lzma.LZMAError, OSError, EOFError):
             break
-    return _readable(data)
+    return data
+
+
+def _from_run(run: str) -> list[Piece]:
+    """Text behind one run of base64, which may follow the parts of a path.
+
+    Where no part starts like text or an archive, the run may be plain words, or
+    hold text among other bytes. It is then decoded from each of the four
+    characters at which a group can start.
+    """
+    false_starts, maybe = 0, []
+    for m in _PART.finditer(run):
+        if len(run) - m.start() < 16:
+            break
+        head = _bytes(run[m.start():m.start() + HEAD])
+        if false_starts < FALSE_STARTS and _unpacks(head):
+            false_starts += 1
+            data = _bytes(run[m.start():])
+            if (below := _unpacked(data)) != data:
+                text = _text(below)
+                if not m.start() or _readable(text):
+                    return [(m.start(), len(run), text, True)]
+                maybe.append((m.start(), len(run), text, False))
+        if _readable(_text(head).rstrip("\ufffd")):
+            return [(m.start(), len(run), _text(_bytes(run[m.start():])), True)]
+    return maybe + [(0, len(run), _text(_bytes(run[k:])), False) for k in range(4)]
+
+
+def _from_base64(passage: str) -> list[Piece]:
+    """Text behind base64 and any compressed layers below it.
+
+    Lines are joined as an encoder has wrapped them. The last may be a word that
+    merely follows. Where the whole makes no text, each line is also tried alone.
+    """
+    lines = [m.span() for m in _LINE.finditer(passage)]
+    joined = []
+    for stop in dict.fromkeys((len(lines), max(2, len(lines) - 1))) if len(lines) > 1 else ():
+        end = lines[stop - 1][1]
+        run = "".join(passage[a:b] for a, b in lines[:stop])
+        pieces = _from_run(run)
+        if pieces[0][3] and _readable(pieces[0][2]):
+            joined = [(pieces[0][0], end, pieces[0][2], True)]
+            lines = lines[stop:]
+            break
+        joined = joined or [(0, end, text, False) for _, _, text, _ in pieces]
+    return joined + [(a + start, a + stop, text, sure) for a, b in lines if b - a >= 16
+                     for start, stop, text, sure in _from_run(passage[a:b])]
 
 
 DECODERS = ((_PERCENT, _from_percent), (_ESCAPE, _from_escapes), (_BASE64, _from_base64))
 
 
 def _unwrap(text: str, starts: np.ndarray, ends: np.ndarray, pattern: re.Pattern[str],
-            decode: Callable[[str], str | None]) -> tuple[str, np.ndarray, np.ndarray] | None:
-    """The next layer: every passage of one encoding decoded in its place.
+            decode: Callable[[str], list[Piece]]
+            ) -> Iterator[tuple[str, np.ndarray, np.ndarray, bool]]:
+    """The next layers: every passage of one encoding decoded in its place, and
+    apart from the text what comes of passages that may not have been encoded.
 
     ``starts`` and ``ends`` hold where in the original text each character
-    comes from. A decoded character comes from its whole passage.
+    comes from. A decoded character comes from its whole passage. The last value
+    says whether to unwrap the layer again: further readings of one passage are
+    only scanned, since they would multiply with each layer.
     """
-    parts, froms, tos, at = [], [], [], 0
+    def layer(parts: list) -> tuple[str, np.ndarray, np.ndarray]:
+        return "".join(p[0] for p in parts), *(np.concatenate([p[k] for p in parts]) for k in (1, 2))
+
+    inside, apart, shifted, at = [], [], [], 0
     for m in pattern.finditer(text):
-        decoded = decode(m[0])
-        if decoded is None or decoded == m[0]:
-            continue
-        parts += text[at:m.start()], decoded
-        froms += starts[at:m.start()], np.full(len(decoded), starts[m.start()])
-        tos += ends[at:m.start()], np.full(len(decoded), ends[m.end() - 1])
-        at = m.end()
-    if not parts:
-        return None
-    return ("".join([*parts, text[at:]]), np.concatenate([*froms, starts[at:]]),
-            np.concatenate([*tos, ends[at:]]))
+        known = set()
+        for a, b, decoded, sure in decode(m[0]):
+            a, b = a + m.start(), b + m.start()
+            if not decoded or decoded == text[a:b]:
+                continue
+            decoded += "" if sure else "\0"  # keeps what lies apart from running together
+            part = decoded, np.full(len(decoded), starts[a]), np.full(len(decoded), ends[b - 1])
+            if sure:
+                inside += (text[at:a], starts[at:a], ends[at:a]), part
+                at = b
+            else:
+                (shifted if (a, b) in known else apart).append(part)
+                known.add((a, b))
+    if inside:
+        yield *layer([*inside, (text[at:], starts[at:], ends[at:])]), True
+    if apart:
+        yield *layer(apart), True
+    if shifted:
+        yield *layer(shifted), False
 
 
 def find_secrets(text: str) -> tuple[list[Span], list[Span]]:
@@ -130,12 +210,13 @@ def find_secrets(text: str) -> tuple[list[Span], list[Span]]:
     while work:
         layer = work.popleft()
         for pattern, decode in DECODERS:
-            below = _unwrap(*layer, pattern, decode)
-            if below and below[0] not in seen:
-                seen.add(below[0])
-                work.append(below)
-                found |= {(int(below[1][a]), kind, int(below[2][b - 1]))
-                          for a, kind, b in scan(below[0])}
+            for below in _unwrap(*layer, pattern, decode):
+                if below[0] not in seen:
+                    seen.add(below[0])
+                    if below[3]:
+                        work.append(below[:3])
+                    found |= {(int(below[1][a]), kind, int(below[2][b - 1]))
+                              for a, kind, b in scan(below[0])}
     return sorted(base), sorted(found)
 
 

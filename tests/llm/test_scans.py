@@ -33,6 +33,15 @@ def test_secrets_below_encodings_get_the_span_of_the_passage(wrap):
     assert kind == 0 and (start, end) == (4, len(text) - 5)
 
 
+@pytest.mark.parametrize("data", [
+    f"a\u00a0b\u3000 \ufeff\x1b[0m {SECRET} \U0001f468\u200d\U0001f469".encode(),
+    f"caf\u00e9 {SECRET}".encode("latin-1"), SECRET.encode("utf-16"), SECRET.encode("utf-16-be"),
+    gzip.compress(b"\xff\x00\xfe\x01 " + SECRET.encode() + b" \x80\x81")])
+def test_odd_characters_and_bytes_hide_no_secret(data):
+    text = f"see {base64.b64encode(data).decode()} here"
+    assert secrets.find_secrets(text)[1] == [(4, 0, len(text) - 5)]
+
+
 def test_archive_that_unpacks_for_ever_ends(monkeypatch):
     class Same:
         def decompress(self, data, limit):
