@@ -36,9 +36,9 @@ Piece = tuple[int, int, str, bool]  # start, end, what it decodes to, whether it
 _PERCENT = re.compile(r"(?:%(?:25)*[0-9A-Fa-f]{2})+")
 _ESCAPE = re.compile(r"(?:\\(?:u005[cC])*(?:u[0-9A-Fa-f]{4}|x[0-9A-Fa-f]{2}))+")
 _ESCAPED = re.compile(r"u([0-9A-Fa-f]{4})(?=\\|$)|x([0-9A-Fa-f]{2})(?=\\|$)")
-_BASE64 = re.compile(r"[A-Za-z0-9+/_-]{16,}={0,2}")
+_BASE64 = re.compile(r"[A-Za-z0-9+/_-]{16,}(?:\r?\n[A-Za-z0-9+/_-]+)*={0,2}")
 _LINE = re.compile(r"[^\r\n]+")
-_PART = re.compile("^")
+_PART = re.compile(r"(?:^|(?<=[/_-]))(?=[^/_-])")
 _WIDE = re.compile(rb"(?:[^\0]\0){4,}|(?:\0[^\0]){4,}")  # Latin letters in UTF-16
 HEAD = 64  # characters of a base64 passage that tell whether it holds text
 FALSE_STARTS = 64  # parts of a run that look like an archive and are none, before no more are tried

@@ -33,6 +33,23 @@ def test_secrets_below_encodings_get_the_span_of_the_passage(wrap):
     assert kind == 0 and (start, end) == (4, len(text) - 5)
 
 
+@pytest.mark.parametrize("data", [
+    ("some words in front of it, " * 2 + SECRET + " and more behind it" * 3).encode(),
+    gzip.compress((os.urandom(99).hex().upper() + " " + SECRET).encode()), b"x" * 50 + SECRET.encode()])
+@pytest.mark.parametrize("end", ["\n", "\r\n"])
+def test_secrets_in_wrapped_base64_get_the_span_of_all_lines(data, end):
+    wrapped = base64.encodebytes(data).decode().strip().replace("\n", end)
+    assert end in wrapped or len(data) < 70
+    assert secrets.find_secrets(f"see {wrapped} here")[1] == [(4, 0, 4 + len(wrapped))]
+
+
+@pytest.mark.parametrize("pack", [bytes, gzip.compress])
+def test_secrets_in_base64_after_a_path(pack):
+    passage = base64.b64encode(pack(SECRET.encode())).decode()
+    text = f"see my/config/{passage} here"
+    assert secrets.find_secrets(text)[1] == [(14, 0, len(text) - 5)]
+
+
 @pytest.mark.parametrize("data", [
     f"a\u00a0b\u3000 \ufeff\x1b[0m {SECRET} \U0001f468\u200d\U0001f469".encode(),
     f"caf\u00e9 {SECRET}".encode("latin-1"), SECRET.encode("utf-16"), SECRET.encode("utf-16-be"),
