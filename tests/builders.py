@@ -8,12 +8,18 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import os
 
 from ledgerline.sources.tables import SOURCE_TABLES
 
 UTC = dt.timezone.utc
 
 
+def data_dir(scale: str) -> str:
+    """Folder of the source tables at one scale, such as ``sf0.001``."""
+    return os.path.join(os.environ["TEST_DATA_DIR"], scale)
+
+
 def build_folder(spark, folder: str, schemas_from: str, **tables) -> str:
     for name in SOURCE_TABLES:
         schema = spark.read.parquet(f"{schemas_from}/{name}.parquet").schema

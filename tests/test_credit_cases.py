@@ -5,8 +5,7 @@ from decimal import Decimal
 
 import pytest
 
-from builders import build_folder
-from conftest import data_dir
+from builders import build_folder, data_dir
 from ledgerline.plans import credit_risk as cr
 from ledgerline.session import fresh_dir
 from ledgerline.sources.tables import Sources

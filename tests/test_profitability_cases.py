@@ -6,8 +6,7 @@ from decimal import Decimal
 
 import pytest
 
-from builders import build_folder
-from conftest import data_dir
+from builders import build_folder, data_dir
 from ledgerline.plans import profitability as pf
 from ledgerline.sources.tables import Sources
 

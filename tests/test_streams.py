@@ -6,7 +6,7 @@ import shutil
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import data_dir
+from builders import data_dir
 from ledgerline.plans import corebank as cb
 from ledgerline.session import fresh_dir
 from ledgerline.sources import cdc
