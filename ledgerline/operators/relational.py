@@ -8,6 +8,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerline.operators.scans import latest, running
+
 
 def _cols(cols: Sequence[str | Column]) -> list[Column]:
     return [F.col(c) if isinstance(c, str) else c for c in cols]
@@ -89,8 +91,7 @@ def global_row_id(df: DataFrame, bucket_col: str, order: Sequence[Column],
 
 
 def asof_join(left: DataFrame, right: DataFrame, by: str, left_time: str, right_time: str,
-              value: Column, out: str, right_order: Sequence[str] = (),
-              bucket_unit: str = "month") -> DataFrame:
+              value: Column, out: str, right_order: Sequence[str] = ()) -> DataFrame:
     """For each left row, ``value`` of the latest right row with the same ``by``
     whose time is on or before the left row's time; NULL when there is none.
 
@@ -98,57 +99,26 @@ def asof_join(left: DataFrame, right: DataFrame, by: str, left_time: str, right_
     ``right_order``. Left rows are kept one for one, and a left row with a NULL
     key or time gets NULL.
 
-    Rows are grouped by key and time bucket (``bucket_unit``), so a key with a
-    large share of the rows is spread over many buckets instead of one task.
-    Inside a bucket a window carries the latest right value forward. For left
-    rows with no right row earlier in their bucket, the latest right row of the
-    earlier buckets comes from a small table with one row per key and bucket.
-    No pairs of rows are formed.
+    Both sides are put in one order and scanned once, carrying the latest right
+    value forward. No pairs of rows are formed, and a key with most of the rows,
+    even within one day, is scanned by several tasks.
     """
-    lcols = left.columns
     order_names = [f"_o{i}" for i in range(len(right_order))]
-
-    def bucket_of(col: str) -> Column:
-        return F.date_trunc(bucket_unit, F.col(col).cast("timestamp"))
-
-    r = (right.select(F.col(by).alias("_k"), F.col(right_time).alias("_t"),
-                      *[F.col(c).alias(o) for c, o in zip(right_order, order_names)],
-                      F.struct(value.alias("v")).alias("_val"))
-         .filter(F.col("_k").isNotNull() & F.col("_t").isNotNull())
-         .withColumn("_b", bucket_of("_t")))
-    l_all = left.select(F.col(by).alias("_k"), F.col(left_time).alias("_t"),
-                        F.struct(*lcols).alias("_lrow"))
+    rside = right.select(F.col(by).alias("_k"), F.col(right_time).alias("_t"),
+                         F.lit(0).alias("_side"),
+                         *[F.col(c).alias(o) for c, o in zip(right_order, order_names)],
+                         F.struct(value.alias("v")).alias("_val"))
+    lside = left.select(F.col(by).alias("_k"), F.col(left_time).alias("_t"),
+                        F.lit(1).alias("_side"), F.struct(*left.columns).alias("_lrow"))
     usable = F.col("_k").isNotNull() & F.col("_t").isNotNull()
-    lrows = l_all.filter(usable).withColumn("_b", bucket_of("_t"))
-    unusable = l_all.filter(~usable).select("_lrow.*", F.lit(None).cast(
-        r.schema["_val"].dataType["v"].dataType).alias(out))
-
-    # The last right row of each key and bucket, then of all earlier buckets.
-    last_in_bucket = r.groupBy("_k", "_b").agg(
-        F.max_by("_val", F.struct("_t", *order_names)).alias("_bval"))
-    left_buckets = lrows.select("_k", "_b").dropDuplicates()
-    w_prev = Window.partitionBy("_k").orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
-    carried = (left_buckets.join(last_in_bucket, ["_k", "_b"], "full_outer")
-               .withColumn("_prev", F.last("_bval", ignorenulls=True).over(w_prev))
-               .select("_k", "_b", "_prev"))
-
-    # Inside a bucket: both sides in one window, right rows first on equal times.
-    val_type = r.schema["_val"].dataType
-    lrow_type = lrows.schema["_lrow"].dataType
-    lside = lrows.select("_k", "_b", "_t", F.lit(1).alias("_side"),
-                         *[F.lit(None).cast(r.schema[o].dataType).alias(o) for o in order_names],
-                         F.lit(None).cast(val_type).alias("_val"), "_lrow")
-    rside = r.select("_k", "_b", "_t", F.lit(0).alias("_side"), *order_names, "_val",
-                     F.lit(None).cast(lrow_type).alias("_lrow"))
-    w_in = (Window.partitionBy("_k", "_b").orderBy("_t", "_side", *order_names)
-            .rowsBetween(Window.unboundedPreceding, 0))
-    within = (lside.unionByName(rside)
-              .withColumn("_in", F.last("_val", ignorenulls=True).over(w_in))
-              .filter(F.col("_side") == 1)
-              .select("_k", "_b", "_lrow", "_in"))
-    matched = (within.join(carried, ["_k", "_b"], "left")
-               .select("_lrow.*", F.coalesce("_in", "_prev")["v"].alias(out)))
-    return matched.unionByName(unusable)
+    both = rside.filter(usable).unionByName(lside.filter(usable), allowMissingColumns=True)
+    matched = (running(both, "_k", ["_t", "_side", *order_names],
+                       {"_latest": latest(F.col("_val"))})
+               .filter(F.col("_side") == 1)
+               .select("_lrow.*", F.col("_latest")["v"].alias(out)))
+    value_type = rside.schema["_val"].dataType["v"].dataType
+    return matched.unionByName(lside.filter(~usable).select(
+        "_lrow.*", F.lit(None).cast(value_type).alias(out)))
 
 
 def grouping_level_sets(base: DataFrame, fixed: Sequence[str], levels: Sequence[Sequence[str]],

@@ -443,7 +443,7 @@ def scd2_integrity_job(spark: SparkSession, folder: str) -> DataFrame:
         scd2_integrity(acct.versions(), "account_id", "accounts"))
 
 
-def txn_owner_asof(fact: DataFrame, msgs: DataFrame, bucket_unit: str = "day") -> DataFrame:
+def txn_owner_asof(fact: DataFrame, msgs: DataFrame) -> DataFrame:
     """Owner of each transaction's account when it happened, from the account change log.
 
     The change with the greatest msg_ts not after the transaction time wins,
@@ -457,7 +457,7 @@ def txn_owner_asof(fact: DataFrame, msgs: DataFrame, bucket_unit: str = "day") -
     right = changes.withColumnRenamed("acct", "account_id")
     joined = asof_join(left, right, by="account_id", left_time="transaction_time",
                        right_time="msg_ts", value=F.col("customer_id"), out="owner_then",
-                       right_order=["offset", "partition"], bucket_unit=bucket_unit)
+                       right_order=["offset", "partition"])
     return joined.select("transaction_id", "account_id", "transaction_time", "owner_then",
                          "owner_now")
 

@@ -146,7 +146,7 @@ def preapproval_asof(recent: DataFrame, preapprovals: DataFrame) -> DataFrame:
     dates = usable.select("c_nic", "dt_processamento").dropDuplicates()
     return asof_join(recent, dates, by="c_nic", left_time="dt_abertura",
                      right_time="dt_processamento", value=F.col("dt_processamento"),
-                     out="dt_pre_aprov_cred_imediato", bucket_unit="month")
+                     out="dt_pre_aprov_cred_imediato")
 
 
 def credit_ops_enriched(src: Sources, p: dt.date = DEFAULT_P,

@@ -30,7 +30,7 @@ def test_asof_join_equals_brute_force(spark):
         ldf = spark.createDataFrame(left, "lid int, k int, t timestamp")
         rdf = spark.createDataFrame(right, "k int, t timestamp, o int, v string")
         got = {r.lid: r.v for r in asof_join(ldf, rdf, "k", "t", "t", F.col("v"), "v",
-                                            right_order=["o"], bucket_unit="week").collect()}
+                                            right_order=["o"]).collect()}
         for lid, k, t in left:
             cands = [(rt, o, v) for rk, rt, o, v in right
                      if k is not None and t is not None and rk == k and rt <= t]
