@@ -39,7 +39,8 @@ def mixed(value: Column) -> Fold:
                 lambda old, new: F.coalesce(old, F.lit(0).cast("bigint")).bitwiseXOR(new))
 
 
-def running(df: DataFrame, by: str, order: Sequence[str], folds: Mapping[str, Fold]) -> DataFrame:
+def running(df: DataFrame, by: str, order: Sequence[str], folds: Mapping[str, Fold],
+            ties: Sequence[str] = ()) -> DataFrame:
     """``df`` with a column per fold: its value over the key's rows up to this one.
 
     Rows are cut into ranges of key and order, so a key with a large share of
@@ -57,7 +58,7 @@ def running(df: DataFrame, by: str, order: Sequence[str], folds: Mapping[str, Fo
     cut = df.repartitionByRange(by, *order).withColumn("_range", F.spark_partition_id())
     cut.write.parquet(path)
     ranges = spark.read.schema(cut.schema).parquet(path)
-    inside = Window.partitionBy(by, "_range").orderBy(*order).rowsBetween(
+    inside = Window.partitionBy(by, "_range").orderBy(*order, *ties).rowsBetween(
         Window.unboundedPreceding, 0)
 
     def scanned(rows: DataFrame) -> DataFrame:
@@ -66,7 +67,8 @@ def running(df: DataFrame, by: str, order: Sequence[str], folds: Mapping[str, Fo
 
     last_keys = ranges.groupBy("_range").agg(F.max(by).alias(by)).select(by).distinct()
     ends = (scanned(ranges.join(F.broadcast(last_keys), by, "left_semi")).groupBy(by, "_range")
-            .agg(F.max_by(F.struct(*[f"_{name}" for name in folds]), F.struct(*order)).alias("_end")))
+            .agg(F.max_by(F.struct(*[f"_{name}" for name in folds]),
+                          F.struct(*order, *ties)).alias("_end")))
     earlier = Window.partitionBy(by).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     carried = ends.select(by, "_range", *[f.agg(F.col("_end")[f"_{name}"]).over(earlier)
                                           .alias(f"_old_{name}") for name, f in folds.items()])
