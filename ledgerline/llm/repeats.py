@@ -8,7 +8,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.llm.tables import small_frames, stored
@@ -16,12 +16,15 @@ from ledgerline.sources.tables import source_scan
 
 WINDOW = 400    # bytes that must be equal
 BLOCK = 100     # bytes of a window's first digit
+STRETCH = 16    # neighbouring windows that the second digit decides on together
 PIECE = 1 << 16  # windows whose digits are computed at once
 
 _PLACES = np.uint64((1 << 18) - 1)  # low bits that hold a block's place within a piece
 _BASE = 0x9E3779B97F4A7C15
 _ROW = ["row_a", "row_b"]
-_DIGITS = ["block", "body_a", "body_b"]
+_RUN = [*_ROW, "run"]  # a run is named by its first window
+_DIVIDED = ("row_a long, row_b long, run int, first int, last int, at int, block long, digit long,"
+            "body long")
 
 
 def _powers(base: int, n: int) -> np.ndarray:
@@ -57,55 +60,88 @@ def runs(texts: list[bytes]) -> tuple[np.ndarray, ...]:
     """Runs of neighbouring windows that share a block, over texts in a row.
 
     Returned are each run's text, the places there of its first and last
-    window, and its digits: the block's hash, and two halves of a 128-bit hash
-    of all bytes that the run's windows cover.
+    window and of the block, the block's hash, and one of all bytes that the
+    run's windows cover.
     """
     joined = b"".join(texts)
     data = np.frombuffer(joined, dtype=np.uint8)
     offsets = np.cumsum([0, *map(len, texts)])
-    starts, digits = [], []
+    none = np.zeros(0, dtype=np.int64)
+    starts, places, digits = [none], [none], [none.view(np.uint64)]
     for low in range(0, len(data) - WINDOW + 1, PIECE):
-        places, blocks = first_digits(data[low:low + PIECE + WINDOW - 1])
-        edges = offsets[np.searchsorted(offsets, low):np.searchsorted(offsets, low + len(places))]
-        own = np.union1d(np.flatnonzero(np.diff(places, prepend=-1)), edges - low)
+        at, blocks = first_digits(data[low:low + PIECE + WINDOW - 1])
+        edges = offsets[np.searchsorted(offsets, low):np.searchsorted(offsets, low + len(at))]
+        own = np.union1d(np.flatnonzero(np.diff(at, prepend=-1)), edges - low)
         starts.append(own + low)
+        places.append(at[own] + low)
         digits.append(blocks[own])
-    first = np.concatenate(starts) if starts else np.zeros(0, dtype=np.int64)
-    block = np.concatenate(digits) if digits else np.zeros(0, dtype=np.uint64)
+    first, at, block = map(np.concatenate, (starts, places, digits))
     text = np.searchsorted(offsets, first, "right") - 1
     last = np.minimum(np.append(first[1:], len(data)) - 1, offsets[text + 1] - WINDOW)
     whole = last >= first
-    first, last, text, block = (x[whole] for x in (first, last, text, block))
+    first, last, at, text, block = (x[whole] for x in (first, last, at, text, block))
     view = memoryview(joined)
-    bodies = np.frombuffer(b"".join(
-        xxhash.xxh3_128_digest(view[a:b]) for a, b in zip(first.tolist(), (last + WINDOW).tolist())),
-        dtype=np.int64).reshape(-1, 2)
-    return (text, first - offsets[text], last - offsets[text], block.view(np.int64),
-            bodies[:, 0], bodies[:, 1])
+    body = np.fromiter((xxhash.xxh3_64_intdigest(view[a:b]) for a, b in
+                        zip(first.tolist(), (last + WINDOW).tolist())), np.uint64, len(first))
+    start = offsets[text]
+    return text, first - start, last - start, at - start, block.view(np.int64), body.view(np.int64)
 
 
 def _scan_runs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in small_frames(batches):
-        text, first, last, *digits = runs(batch["data"].tolist())
+        text, *found = runs(batch["data"].tolist())
         yield pd.DataFrame({name: batch[name].to_numpy()[text] for name in _ROW}
-                           | {"first": first, "last": last} | dict(zip(_DIGITS, digits)))
-
-
-def _scan_windows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Every single window of the runs that come with each text."""
-    for batch in small_frames(batches, 50):
-        for row in batch.itertuples():
-            view = memoryview(row.data)
-            sizes = row.last - row.first + 1
-            places = np.repeat(row.first, sizes) + np.arange(sizes.sum()) - np.repeat(
-                np.cumsum(sizes) - sizes, sizes)
-            hashes = np.frombuffer(b"".join(
-                xxhash.xxh3_128_digest(view[a:a + WINDOW]) for a in places.tolist()),
-                dtype=np.int64).reshape(-1, 2)
-            yield pd.DataFrame({
-                "row_a": row.row_a, "row_b": row.row_b, "first": places,
-                "window_a": hashes[:, 0], "window_b": hashes[:, 1],
-                "body": np.repeat(row.body, sizes), "known": np.repeat(row.known, sizes)})
+                           | dict(zip(["first", "last", "at", "block", "body"], found)))
+
+
+def _divide(width: int):
+    """Cut runs into stretches of ``width`` windows, counted from their block.
+
+    A stretch's digit is the hash of what its windows have in common, or would
+    have if none of them were cut off; its body is all that they cover.
+    """
+    def divide(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in small_frames(batches):
+            out = []
+            for row in batch.itertuples(index=False):
+                view = memoryview(row.data)
+                for k in range((row.at - row.last) // width, (row.at - row.first) // width + 1):
+                    high = row.at - k * width - row.first  # the last window of a whole stretch
+                    low = high - width + 1
+                    a, b = max(low, 0), min(high, row.last - row.first)
+                    out.append((row.row_a, row.row_b, row.run, row.first + a, row.first + b, row.at,
+                                row.block, xxhash.xxh3_64_intdigest(view[high:low + WINDOW]),
+                                xxhash.xxh3_64_intdigest(view[a:b + WINDOW], high - b)))
+            frame = pd.DataFrame(out, columns=[*_RUN, "first", "last", "at", "block", "digit", "body"])
+            yield frame.astype({"digit": "uint64", "body": "uint64"}).astype(
+                {"digit": "int64", "body": "int64"})
+    return divide
+
+
+def _radix_pass(found: DataFrame, digits: list[str]) -> tuple[DataFrame, DataFrame]:
+    """What repeats for certain, and what the next digit must decide.
+
+    Stretches that are alone with their digits drop out. Where all that share
+    them have the same body, or several do, all of their windows repeat. One
+    stretch of every body goes on if there are several bodies.
+    """
+    groups = found.groupBy(*digits).agg(
+        F.count("*").alias("n"), (F.min("body") != F.max("body")).alias("mixed"))
+    shared = stored(found.join(groups.where("n > 1").drop("n"), digits), "shared")
+    mixed = shared.where("mixed")
+    bodies = stored(mixed.groupBy(*digits, "body").agg(
+        F.count("*").alias("n"), F.min(F.struct(*_RUN, "first", "last", "at")).alias("one")), "bodies")
+    repeated = shared.where("NOT mixed").select(*shared.columns).union(mixed.join(
+        bodies.where("n > 1").select(*digits, "body"), [*digits, "body"], "left_semi").select(
+        *shared.columns))
+    return (repeated.select(*_ROW, "first", (F.col("last") + WINDOW).alias("stop")),
+            bodies.select("one.*", "block"))
+
+
+def _with_bytes(stretches: DataFrame, texts: DataFrame, keys: list[str], start: Column) -> DataFrame:
+    """Stretches with the bytes that their windows cover; ``data`` starts at ``start``."""
+    return stretches.join(texts.select(*keys, "data"), keys).withColumn("data", F.substring(
+        "data", F.col("first") - start + 1, F.col("last") - F.col("first") + WINDOW))
 
 
 def _cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -128,12 +164,6 @@ def _cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame(out, columns=["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256"])
 
 
-def _by_row(spans: DataFrame, *columns: str) -> DataFrame:
-    """One row per text, with its spans' columns as arrays."""
-    lists = spans.groupBy(*_ROW).agg(F.collect_list(F.struct(*columns)).alias("all"))
-    return lists.select(*_ROW, *[F.col("all")[c].alias(c) for c in columns])
-
-
 def without_repeats(docs: DataFrame) -> DataFrame:
     """``doc_id, n_bytes, n_removed, n_spans, kept_sha256`` for every row of ``doc_id, text``.
 
@@ -147,39 +177,27 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     that still have company go on to the next digit; a group that is equal in
     all of them is a repeated string. The digits are chosen so that few rows
     travel: the first is the window's least block of ``BLOCK`` bytes, which
-    some hundred neighbouring windows share, the second all bytes that these
-    neighbours cover, and the third, where neighbours differ, the window.
+    some hundred neighbouring windows share, the second what ``STRETCH``
+    neighbours have in common, and the third the window itself.
     """
     text = F.coalesce("text", F.lit("")).cast("binary")
     rows = docs.select("doc_id", text.alias("data")).withColumns({
         "row_a": F.xxhash64(F.lit(1), "doc_id", "data"),
         "row_b": F.xxhash64(F.lit(2), "doc_id", "data")})
     found = stored(rows.where(F.octet_length("data") >= WINDOW).mapInPandas(
-        _scan_runs, "row_a long, row_b long, first int, last int, block long, body_a long,"
-                    "body_b long"), "runs")
-    shared = found.groupBy("block").agg(
-        F.count("*").alias("n"), (F.min("body_a") != F.max("body_a")).alias("mixed"))
-    shared = stored(found.join(shared.where("n > 1").drop("n"), "block"), "shared")
-
-    mixed = shared.where("mixed")
-    bodies = stored(mixed.groupBy(*_DIGITS).agg(
-        (F.count("*") > 1).alias("known"),
-        F.min(F.struct(*_ROW, "first", "last")).alias("one")), "bodies")
-    repeated = shared.where("NOT mixed").union(
-        mixed.join(bodies.where("known").select(*_DIGITS), _DIGITS, "left_semi")
-        .select(*shared.columns)).select(*_ROW, "first", (F.col("last") + WINDOW).alias("stop"))
-
-    asked = _by_row(bodies.select("one.*", F.col("body_a").alias("body"), "known"),
-                    "first", "last", "body", "known")
-    windows = stored(rows.join(asked, _ROW).mapInPandas(
-        _scan_windows, "row_a long, row_b long, first int, window_a long, window_b long,"
-                       "body long, known boolean"), "windows")
-    again = windows.groupBy("window_a", "window_b").agg(
-        (F.min("body") != F.max("body")).alias("again")).where("again")
-    single = windows.where("NOT known").join(again, ["window_a", "window_b"], "left_semi").select(
-        *_ROW, "first", (F.col("first") + WINDOW).alias("stop"))
-    return rows.join(_by_row(repeated.union(single), "first", "stop"), _ROW, "left").select(
-        "doc_id", "data", "first", "stop").mapInPandas(
+        _scan_runs, "row_a long, row_b long, first int, last int, at int, block long, body long"),
+        "runs").withColumn("run", F.col("first"))
+    repeated, open_runs = _radix_pass(found, ["block"])
+    open_runs = stored(_with_bytes(open_runs, rows, _ROW, F.lit(0)), "open")
+    for width in (STRETCH, 1):
+        divided = stored(open_runs.mapInPandas(_divide(width), _DIVIDED), "divided")
+        more, rest = _radix_pass(divided, ["block", "digit"])
+        repeated = repeated.union(more)
+        open_runs = _with_bytes(rest, open_runs, _RUN, F.col("run"))
+    spans = repeated.groupBy(*_ROW).agg(F.collect_list(F.struct("first", "stop")).alias("spans"))
+    return rows.join(spans, _ROW, "left").select(
+        "doc_id", "data", F.col("spans")["first"].alias("first"),
+        F.col("spans")["stop"].alias("stop")).mapInPandas(
         _cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string")
 
 
