@@ -127,7 +127,9 @@ def _radix_pass(found: DataFrame, digits: list[str]) -> tuple[DataFrame, DataFra
     """
     groups = found.groupBy(*digits).agg(
         F.count("*").alias("n"), (F.min("body") != F.max("body")).alias("mixed"))
-    shared = stored(found.join(groups.where("n > 1").drop("n"), digits), "shared")
+    # Once written, a join can split the digits that very many stretches share.
+    groups = stored(groups.where("n > 1").drop("n"), "groups")
+    shared = stored(found.join(groups, digits), "shared")
     mixed = shared.where("mixed")
     bodies = stored(mixed.groupBy(*digits, "body").agg(
         F.count("*").alias("n"), F.min(F.struct(*_RUN, "first", "last", "at")).alias("one")), "bodies")
