@@ -3,19 +3,21 @@
 A history is stored in two parts: ``part=open`` holds the open version of every
 key and is rewritten by each run, ``part=closed`` holds the versions that runs
 closed and only grows, so a run writes work proportional to the open set and
-the changes, not to all of history.
+the changes, not to all of history. A history that small batches keep current
+has both parts once for each bucket of its keys, and a batch rewrites the open
+versions of its own buckets only.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ledgerline.sources.store import StoredTable
+from ledgerline.sources.store import StoredTable, bucket_of, distinct_values
 
 # Closed folders of a history before a run merges them into one.
 MAX_CLOSED_FOLDERS = 200
@@ -32,28 +34,60 @@ def _instant(micros: int) -> dt.datetime:
 
 
 class HistoryTable(StoredTable):
-    """Stored type-2 history that remembers the run times applied to it."""
+    """Stored type-2 history that remembers the run times applied to it.
 
-    def __init__(self, spark: SparkSession, root: str, schema: T.StructType):
+    The first column of ``schema`` is the key.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, schema: T.StructType, buckets: int = 1):
         full = T.StructType(list(schema.fields) + [T.StructField("part", T.StringType())])
         super().__init__(spark, root, full, "part")
-        self.history_schema = schema
+        self.key = schema.fieldNames()[0]
+        self.buckets = self.notes().get("buckets", buckets)
+
+    def _parts(self, state: str, buckets: Iterable[int] | None) -> list[str]:
+        numbers = range(self.buckets) if buckets is None else buckets
+        return [state] if self.buckets == 1 else [f"{state}-{b}" for b in numbers]
+
+    def touched(self, keys: DataFrame) -> list[int]:
+        """The buckets that hold the keys in a frame's column of the key's name."""
+        return distinct_values(keys.select(bucket_of(self.key, self.buckets).alias("b")), "b")
+
+    def within(self, rows: DataFrame, buckets: Iterable[int] | None) -> DataFrame:
+        """The rows whose keys lie in the given buckets."""
+        return rows if buckets is None else rows.filter(
+            bucket_of(self.key, self.buckets).isin(list(buckets)))
+
+    def versions(self, buckets: Iterable[int] | None = None) -> DataFrame:
+        """Every version of every key, or of the keys in the given buckets."""
+        parts = self._parts("open", buckets) + self._parts("closed", buckets)
+        return self.read(parts).drop("part")
 
-    def versions(self) -> DataFrame:
-        """Every version of every key."""
-        return self.read().drop("part")
+    def open_rows(self, buckets: Iterable[int] | None = None) -> DataFrame:
+        """The open version of every key, or of the keys in the given buckets."""
+        return self.read(self._parts("open", buckets)).drop("part")
 
     def runs(self) -> list[dt.datetime]:
         """Run times applied so far, in order."""
         return [_instant(m) for m in sorted(self.notes().get("runs", []))]
 
-    def publish_run(self, rows: DataFrame, runs: Sequence[dt.datetime]) -> None:
-        """Add one run's rows: the whole open part and the versions it closed."""
-        closed = [p for p in self.live() if p.endswith("/part=closed")]
-        parts = ["open"]
-        if len(closed) >= MAX_CLOSED_FOLDERS:
-            rows, parts = rows.unionByName(self.read(["closed"])), ["open", "closed"]
-        self.publish(rows, parts, {"runs": [_micros(r) for r in runs]})
+    def publish_run(self, rows: DataFrame, runs: Sequence[dt.datetime],
+                    buckets: Iterable[int] | None = None, whole: bool = False) -> None:
+        """Add one run's rows: the open part of its buckets and the versions it closed.
+
+        ``whole`` replaces everything instead. Rows come with ``part`` open or closed.
+        """
+        replaced = self._parts("open", buckets)
+        closed = set(self._parts("closed", buckets))
+        folders = sum(p.rpartition("=")[2] in closed for p in self.live())
+        if folders >= MAX_CLOSED_FOLDERS and not whole:
+            rows = rows.unionByName(self.read(closed).withColumn("part", F.lit("closed")))
+            replaced += closed
+        if self.buckets > 1:
+            rows = rows.withColumn("part", F.concat_ws(
+                "-", "part", bucket_of(self.key, self.buckets).cast("string")))
+        self.publish(rows, None if whole else replaced,
+                     {"runs": sorted(_micros(r) for r in runs), "buckets": self.buckets})
 
 
 def _changed(check_cols: Sequence[str]) -> Column:
@@ -115,12 +149,15 @@ def replayed(versions: DataFrame, staged: Callable[[dt.datetime], DataFrame], ke
 
 
 def run_snapshot(table: HistoryTable, staged: Callable[[dt.datetime], DataFrame], key: str,
-                 check_cols: Sequence[str], run_ts: dt.datetime, forget: bool = False) -> bool:
+                 check_cols: Sequence[str], run_ts: dt.datetime, forget: bool = False,
+                 buckets: Iterable[int] | None = None) -> bool:
     """Apply one run to a stored history; a run time applied before changes nothing.
 
     ``staged`` gives the current rows as of a run time. A run time earlier than
     applied ones is put in its place, so the order of runs does not matter. A
     stream, whose run times only grow, sets ``forget`` to remember just the last.
+    With ``buckets``, only keys in these buckets can have changed, and no other
+    is read or written.
     """
     if run_ts.tzinfo is None:
         run_ts = run_ts.replace(tzinfo=dt.timezone.utc)
@@ -130,11 +167,11 @@ def run_snapshot(table: HistoryTable, staged: Callable[[dt.datetime], DataFrame]
     later = [r for r in runs if r > run_ts]
     if later:
         rows = replayed(table.versions(), staged, key, check_cols, [run_ts, *later])
-        table.publish(rows, notes={"runs": sorted(_micros(r) for r in [*runs, run_ts])})
+        table.publish_run(rows, [*runs, run_ts], whole=True)
         return True
-    open_rows = table.read(["open"]).drop("part")
-    rows = scd2_snapshot(open_rows, staged(run_ts), key, check_cols, run_ts)
-    table.publish_run(rows, [run_ts] if forget else [*runs, run_ts])
+    rows = scd2_snapshot(table.open_rows(buckets), table.within(staged(run_ts), buckets), key,
+                         check_cols, run_ts)
+    table.publish_run(rows, [run_ts] if forget else [*runs, run_ts], buckets)
     return True
 
 

@@ -18,6 +18,7 @@ from ledgerline.functions.variant import v_double, v_instant, v_int_text, v_long
 from ledgerline.operators.history import (HistoryTable, run_snapshot, scd2_dimension,
                                           scd2_integrity, state_asof)
 from ledgerline.operators.relational import asof_join, latest_per_key
+from ledgerline.plans.fact_index import FactIndex
 from ledgerline.session import fresh_dir
 from ledgerline.sources.cdc import after_images, distinct_messages
 from ledgerline.sources.store import StoredTable, distinct_values, store_upsert
@@ -184,34 +185,37 @@ def merge_changes(table: StoredTable, typed: DataFrame, accounts: DataFrame,
     ``typed`` holds the new changes, ``accounts`` all current owners and
     ``changed_accounts`` the accounts that have new messages. A stored row is
     made anew if its transaction changed or its account has another owner now;
-    a change of balance alone touches none. Those rows are found from four narrow
-    columns, and only the months that hold them are read whole and rewritten.
+    a change of balance alone touches none. An index tells in which months those
+    rows lie, and only these months are read and rewritten.
     """
+    index = FactIndex(table)
+    index.refresh()
     fresh = latest_changes(typed).persist()
-    stored = table.read().select("transaction_id", "account_id", "customer_id", "txn_month")
-    owners = (accounts.join(changed_accounts.select("account_id").distinct(), "account_id",
-                            "left_semi")
-              .select("account_id", F.col("customer_id").alias("owner")))
-    moved = stored.join(owners, "account_id").filter(
-        ~F.col("customer_id").eqNullSafe(F.col("owner")))
-    again = stored.join(fresh.select("transaction_id"), "transaction_id", "left_semi")
-    redo = (again.select("transaction_id", "txn_month")
-            .unionByName(moved.select("transaction_id", "txn_month")).distinct().persist())
+    owners = accounts.join(changed_accounts.select("account_id").distinct(), "account_id",
+                           "left_semi")
+    moved = index.moved(owners).persist()
     try:
         months = distinct_values(
             fresh.select(F.trunc("transaction_time", "month").alias("txn_month"))
-            .unionByName(redo.select("txn_month")), "txn_month")
+            .union(index.months_of(fresh).select("txn_month")).union(moved.select("txn_month")),
+            "txn_month")
         if months:
-            old, ids = table.read(months), redo.select("transaction_id")
-            prior = old.join(ids, "transaction_id", "left_semi").select(*fresh.columns)
+            again = fresh.select("transaction_id", F.lit(True).alias("_changed"))
+            left = moved.select("account_id", F.lit(True).alias("_moved")).distinct()
+            old = table.read(months).join(again, "transaction_id", "left").join(
+                left, "account_id", "left").withColumn(
+                "_redo", F.coalesce("_changed", "_moved", F.lit(False)))
+            prior = old.filter("_redo").select(*fresh.columns)
             best = latest_per_key(fresh.unionByName(prior), ["transaction_id"], CHANGE_ORDER)
-            table.publish(old.join(ids, "transaction_id", "left_anti")
+            table.publish(old.filter("NOT _redo").select(*FACT_STORE.fieldNames())
                           .unionByName(with_owners(best, accounts, run_ts)), months, notes)
+            made = table.read(months).filter(F.col("load_timestamp") == F.lit(run_ts))
+            index.follow(made, moved)
         elif notes:
             table.publish(None, notes=notes)
     finally:
         fresh.unpersist()
-        redo.unpersist()
+        moved.unpersist()
 
 
 def merge_since(table: StoredTable, msgs: DataFrame, accounts: DataFrame, since: dt.datetime,
@@ -228,12 +232,12 @@ def fact_view(stored: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- histories
 
-def customers_history(spark: SparkSession, root: str) -> HistoryTable:
-    return HistoryTable(spark, root, CUSTOMERS_HISTORY)
+def customers_history(spark: SparkSession, root: str, buckets: int = 1) -> HistoryTable:
+    return HistoryTable(spark, root, CUSTOMERS_HISTORY, buckets)
 
 
-def accounts_history(spark: SparkSession, root: str) -> HistoryTable:
-    return HistoryTable(spark, root, ACCOUNTS_HISTORY)
+def accounts_history(spark: SparkSession, root: str, buckets: int = 1) -> HistoryTable:
+    return HistoryTable(spark, root, ACCOUNTS_HISTORY, buckets)
 
 
 def snapshot_customers(table: HistoryTable, msgs: DataFrame, run_ts: dt.datetime,
@@ -321,7 +325,7 @@ def daily_refresh(spark: SparkSession, msgs: DataFrame, store_root: str, run_ts:
     if since is None:
         merge_fact(fact, fact_batch(msgs, run_ts))
     else:
-        merge_since(fact, msgs, acct.read(["open"]), since, run_ts)
+        merge_since(fact, msgs, acct.open_rows(), since, run_ts)
     out["fact_transactions"] = fact_view(fact.read())
     return out
 

@@ -11,10 +11,11 @@ times already applied, which let a job recognise that it already ran.
 
 from __future__ import annotations
 
+import hashlib
 import json
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -22,6 +23,7 @@ COMMIT_MARKER = "_COMMITTED"
 # The folder name is read as a partition column, so it must not be a column of any table.
 VERSION_PREFIX = "store_version="
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+BUCKETS = 16  # of a keyed table, unless its owner says otherwise
 
 
 class _FileSystem:
@@ -95,6 +97,10 @@ class StoredTable:
         """The folders that hold the table's current rows, relative to its root."""
         return self._commit()["live"]
 
+    def state(self) -> str:
+        """A digest that changes whenever the table's rows may have changed."""
+        return hashlib.sha256("\n".join(sorted(self.live())).encode()).hexdigest()
+
     def _partition(self, value) -> str:
         return f"{self.partition_col}={NULL_PARTITION if value is None else value}"
 
@@ -139,6 +145,41 @@ class StoredTable:
             {"live": live, "notes": before["notes"] | (notes or {})}))
 
 
+class KeyedTable(StoredTable):
+    """A stored table cut into buckets by the hash of its key.
+
+    A change of few keys rewrites only their buckets. The number of buckets is
+    fixed by the first run that writes the table; choose it so that a bucket of
+    the largest state fits one task.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, schema: T.StructType, key: str,
+                 buckets: int = BUCKETS):
+        super().__init__(spark, root, T.StructType([*schema.fields, T.StructField(
+            "bucket", T.IntegerType())]), "bucket")
+        self.key = key
+        self.buckets = self.notes().get("buckets", buckets)
+
+    def touched(self, keys: DataFrame) -> list[int]:
+        """The buckets that hold the keys in a frame's column of the key's name."""
+        return distinct_values(keys.select(bucket_of(self.key, self.buckets).alias("bucket")),
+                               "bucket")
+
+    def rows(self, buckets: Iterable[int] | None = None) -> DataFrame:
+        return self.read(buckets).drop("bucket")
+
+    def put(self, rows: DataFrame, buckets: Iterable[int] | None = None,
+            notes: dict | None = None) -> None:
+        """Replace the given buckets, or the whole table, by ``rows``."""
+        self.publish(rows.withColumn("bucket", bucket_of(self.key, self.buckets)), buckets,
+                     {"buckets": self.buckets} | (notes or {}))
+
+
+def bucket_of(key: str, buckets: int) -> Column:
+    """The bucket of a key, the same for a number and for its text."""
+    return F.pmod(F.xxhash64(F.col(key).cast("string")), F.lit(buckets)).cast("int")
+
+
 def delete_insert(stored: DataFrame, batch: DataFrame, keys: list[str]) -> DataFrame:
     """Delete stored rows whose key occurs in the batch, then insert the whole batch.
 

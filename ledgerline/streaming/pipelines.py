@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+from collections.abc import Callable
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,12 +19,12 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from ledgerline.functions.scalar import utc_day
-from ledgerline.operators.history import run_snapshot
+from ledgerline.operators.history import HistoryTable, run_snapshot
 from ledgerline.operators.relational import latest_per_key
 from ledgerline.plans import corebank as cb
 from ledgerline.sources.cdc import CAPTURED_TABLES, MESSAGE_KEY
 from ledgerline.sources.landing import EXPORT_SCHEMA, LANDED_SCHEMA, decode_for_landing, raw_load
-from ledgerline.sources.store import StoredTable
+from ledgerline.sources.store import BUCKETS, KeyedTable, StoredTable, bucket_of
 
 AVAILABLE_NOW = {"availableNow": True}
 # Staging state of the stream: the latest image per id with its ordering columns.
@@ -101,24 +102,28 @@ def stream_raw_load(spark: SparkSession, landing_root: str, raw_root: str, quara
 class MartRefresh:
     """Applies each micro-batch of change messages to staging, histories, dimensions and the fact.
 
+    Staging, histories and dimensions are cut into ``buckets`` by the hash of
+    the id, and a batch reads and rewrites only the buckets of the ids in it.
     Every store notes the last batch of each stream that it took in, so a
     replayed batch skips the stores it already updated, and each step is a merge
-    that gives the same result when applied twice. A batch without messages of
-    customers or accounts leaves their tables alone.
+    that gives the same result when applied twice.
     """
 
-    def __init__(self, spark: SparkSession, root: str, checkpoint: str):
+    def __init__(self, spark: SparkSession, root: str, checkpoint: str, buckets: int = BUCKETS):
         self.spark = spark
         self.checkpoint = checkpoint.rstrip("/")
         root = root.rstrip("/")
-        self.stg_customers = StoredTable(spark, f"{root}/stg_customers", _STG_CUSTOMERS)
-        self.stg_accounts = StoredTable(spark, f"{root}/stg_accounts", _STG_ACCOUNTS)
-        self.customers = cb.customers_history(spark, f"{root}/customers_history")
-        self.accounts = cb.accounts_history(spark, f"{root}/accounts_history")
-        self.dim_customers = StoredTable(spark, f"{root}/dim_customers", cb.DIM_CUSTOMERS)
-        self.dim_accounts = StoredTable(spark, f"{root}/dim_accounts", cb.DIM_ACCOUNTS)
-        self.dim_accounts_slim = StoredTable(spark, f"{root}/dim_accounts_slim",
-                                             cb.DIM_ACCOUNTS_SLIM)
+
+        def keyed(name: str, schema: T.StructType, key: str) -> KeyedTable:
+            return KeyedTable(spark, f"{root}/{name}", schema, key, buckets)
+
+        self.stg_customers = keyed("stg_customers", _STG_CUSTOMERS, "id")
+        self.stg_accounts = keyed("stg_accounts", _STG_ACCOUNTS, "id")
+        self.customers = cb.customers_history(spark, f"{root}/customers_history", buckets)
+        self.accounts = cb.accounts_history(spark, f"{root}/accounts_history", buckets)
+        self.dim_customers = keyed("dim_customers", cb.DIM_CUSTOMERS, "customer_id")
+        self.dim_accounts = keyed("dim_accounts", cb.DIM_ACCOUNTS, "account_id")
+        self.dim_accounts_slim = keyed("dim_accounts_slim", cb.DIM_ACCOUNTS_SLIM, "account_id")
         self.fact = cb.fact_table(spark, f"{root}/fact_transactions")
 
     @cached_property
@@ -131,14 +136,30 @@ class MartRefresh:
         """True if this stream has already applied the batch, or a later one, to the store."""
         return table.notes().get(self._query, -1) >= batch_id
 
-    def _publish(self, table: StoredTable, rows: DataFrame, batch_id: int) -> None:
+    def _merge_latest(self, table: KeyedTable, typed: DataFrame, batch_id: int) -> DataFrame:
+        """Merge the batch into staging and return the staged rows of its buckets."""
+        touched = table.touched(typed)
         if not self._done(table, batch_id):
-            table.publish(rows, notes={self._query: batch_id})
-
-    def _merge_latest(self, table: StoredTable, typed: DataFrame, batch_id: int) -> None:
-        merged = latest_per_key(table.read().unionByName(typed.drop("msg_ts")), ["id"],
-                                ["created_at", "offset", "partition"])
-        self._publish(table, merged, batch_id)
+            merged = latest_per_key(table.rows(touched).unionByName(typed.drop("msg_ts")), ["id"],
+                                    ["created_at", "offset", "partition"])
+            table.put(merged, touched, {self._query: batch_id})
+        return table.rows(touched)
+
+    def _snapshot(self, history: HistoryTable, typed: DataFrame, staged: DataFrame,
+                  checked: tuple[str, ...], run_ts: dt.datetime,
+                  dimensions: dict[KeyedTable, Callable[[DataFrame], DataFrame]],
+                  batch_id: int) -> None:
+        """Bring a history and the dimensions made from it up to date for the batch's ids."""
+        ids = typed.select(F.col("id").alias(history.key)).distinct()
+        run_snapshot(history, lambda _: staged, history.key, checked, run_ts, forget=True,
+                     buckets=history.touched(ids))
+        for table, made_from in dimensions.items():
+            if not self._done(table, batch_id):
+                touched = table.touched(ids)
+                rows = history.versions(touched if table.buckets == history.buckets else None)
+                table.put(made_from(rows).filter(
+                    bucket_of(table.key, table.buckets).isin(touched)), touched,
+                    {self._query: batch_id})
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
@@ -155,22 +176,18 @@ class MartRefresh:
                batch_id: int) -> None:
         customers = cb.typed_customers(batch, None)
         if not customers.isEmpty():
-            self._merge_latest(self.stg_customers, customers, batch_id)
-            staged = _as_staged(self.stg_customers.read(), "customer_id", cb.CUSTOMER_COLS)
-            run_snapshot(self.customers, lambda _: staged, "customer_id", cb.CUSTOMER_CHECK,
-                         run_ts, forget=True)
-            self._publish(self.dim_customers, cb.dim_customers(self.customers.versions()),
-                          batch_id)
+            staged = self._merge_latest(self.stg_customers, customers, batch_id)
+            self._snapshot(self.customers, customers,
+                           _as_staged(staged, "customer_id", cb.CUSTOMER_COLS), cb.CUSTOMER_CHECK,
+                           run_ts, {self.dim_customers: cb.dim_customers}, batch_id)
         if not accounts.isEmpty():
-            self._merge_latest(self.stg_accounts, accounts, batch_id)
-            staged = _as_staged(self.stg_accounts.read(), "account_id", cb.ACCOUNT_COLS)
-            run_snapshot(self.accounts, lambda _: staged, "account_id", cb.ACCOUNT_CHECK,
-                         run_ts, forget=True)
-            history = self.accounts.versions()
-            self._publish(self.dim_accounts, cb.dim_accounts(history), batch_id)
-            self._publish(self.dim_accounts_slim, cb.dim_accounts_slim(history), batch_id)
+            staged = self._merge_latest(self.stg_accounts, accounts, batch_id)
+            self._snapshot(self.accounts, accounts,
+                           _as_staged(staged, "account_id", cb.ACCOUNT_COLS), cb.ACCOUNT_CHECK,
+                           run_ts, {self.dim_accounts: cb.dim_accounts,
+                                    self.dim_accounts_slim: cb.dim_accounts_slim}, batch_id)
         if not self._done(self.fact, batch_id):
-            owners = _as_staged(self.stg_accounts.read(), "account_id", cb.ACCOUNT_COLS)
+            owners = _as_staged(self.stg_accounts.rows(), "account_id", cb.ACCOUNT_COLS)
             changed = accounts.select(F.col("id").cast("string").alias("account_id"))
             cb.merge_changes(self.fact, cb.typed_transactions(batch, None), owners, changed,
                              run_ts, {self._query: batch_id})
@@ -188,8 +205,8 @@ def _as_staged(state: DataFrame, id_name: str, cols) -> DataFrame:
 
 
 def mart_refresh_stream(spark: SparkSession, msgs: DataFrame, root: str, checkpoint: str,
-                        trigger: dict = AVAILABLE_NOW) -> StreamingQuery:
+                        trigger: dict = AVAILABLE_NOW, buckets: int = BUCKETS) -> StreamingQuery:
     """Run the mart refresh on every micro-batch of the change stream."""
-    refresh = MartRefresh(spark, root, checkpoint)
+    refresh = MartRefresh(spark, root, checkpoint, buckets)
     w = (msgs.writeStream.foreachBatch(refresh).option("checkpointLocation", checkpoint))
     return _start(w, trigger)
