@@ -12,12 +12,14 @@ from __future__ import annotations
 
 import datetime as dt
 import re
-from urllib.parse import unquote
+from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.streaming import StreamingQuery
 
 from ledgerline.functions.variant import is_nonempty_object, v_long
 from ledgerline.sources.cdc import (CAPTURED_TABLES, decode, is_json_object, message_id,
@@ -53,6 +55,11 @@ QUARANTINE_SCHEMA = T.StructType([
     T.StructField("reason", T.StringType()),
 ])
 
+FILES_PER_BATCH = 1000  # of each layout, that a raw load takes in at once
+_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+_EITHER_LAYOUT = "partition int, offset bigint, after variant, record variant"
+_GLOB = re.compile(r"([\[\]{}*?\\])")  # characters that a path to read must escape
+
 
 def export_snapshot(msgs: DataFrame, run_ts: dt.datetime,
                     tables=CAPTURED_TABLES) -> DataFrame:
@@ -87,21 +94,18 @@ def write_export(records: DataFrame, root: str, run_ts: dt.datetime) -> str:
 
 
 def landing_scan(spark: SparkSession, table: str, stream_root: str | None = None,
-                 export_root: str | None = None, pass_damaged: bool = False) -> DataFrame:
+                 export_root: str | None = None) -> DataFrame:
     """Every landed record of a table across both layouts, with its file path.
 
     The stream layout is read through the sink's own file log, so only files
     of committed batches count. Exports are found by recursive listing. A damaged
-    file fails the scan. With ``pass_damaged`` it gives the rows before the damage,
-    for callers that check each file's row count themselves.
+    file fails the scan.
     Columns: table_name, layout, id, partition, offset, v, source_file.
     """
     parts = []
     fs = _FileSystem(spark)
-    damaged = str(pass_damaged).lower()
     if stream_root and fs.exists(stream_root):
-        s = (spark.read.schema(LANDED_SCHEMA).option("ignoreCorruptFiles", damaged)
-             .parquet(stream_root)
+        s = (spark.read.schema(LANDED_SCHEMA).parquet(stream_root)
              .filter(F.col("table_name") == table)
              .select("table_name", F.lit("stream").alias("layout"), "id", "partition", "offset",
                      F.col("after").alias("v"), F.col("_metadata.file_path").alias("source_file")))
@@ -109,7 +113,6 @@ def landing_scan(spark: SparkSession, table: str, stream_root: str | None = None
     if export_root and fs.exists(export_root):
         schema = T.StructType([f for f in EXPORT_SCHEMA.fields if f.name != "table_name"])
         e = (spark.read.schema(schema).option("recursiveFileLookup", "true")
-             .option("ignoreCorruptFiles", damaged)
              .option("pathGlobFilter", "*.parquet").parquet(export_root)
              .withColumn("source_file", F.col("_metadata.file_path"))
              .filter(F.col("source_file").contains(f"/table_name={table}/"))
@@ -127,69 +130,114 @@ def landing_scan(spark: SparkSession, table: str, stream_root: str | None = None
     return out
 
 
-def raw_load(spark: SparkSession, table: str, raw_root: str, quarantine_root: str,
-             stream_root: str | None = None, export_root: str | None = None) -> int:
-    """Append the landed files of a table that were not loaded before to its raw table.
+def arriving_files(spark: SparkSession, root: str) -> DataFrame:
+    """A stream of the names of Parquet files that arrive under a folder.
+
+    Of a folder that a stream lands in, only files of committed batches count.
+    The checkpoint of the query remembers what was seen; no file is opened.
+    """
+    return (spark.readStream.format("binaryFile").schema(_FILE_SCHEMA)
+            .option("recursiveFileLookup", "true").option("pathGlobFilter", "*.parquet")
+            .option("maxFilesPerTrigger", FILES_PER_BATCH).load(root)
+            .select("path", F.col("_metadata.file_path").alias("source_file"),
+                    F.regexp_extract("path", "/table_name=([^/]+)/", 1).alias("table_name")))
+
+
+def start_raw_load(spark: SparkSession, tables: Sequence[str], raw_root: str, quarantine_root: str,
+                   checkpoint: str, trigger: dict, stream_root: str | None = None,
+                   export_root: str | None = None) -> StreamingQuery:
+    """Load the files of some tables into their raw tables as they arrive, each once.
 
-    A ledger lists every file once, whatever became of it, and only new files
-    are read. A file that gives fewer rows than its footer promises, or has no
-    Parquet footer, is quarantined and none of it is loaded; so is each record
-    without a usable after-image. A valid file without rows is just listed.
-    Returns the number of new files.
+    A trigger works on its new files only, at most ``FILES_PER_BATCH`` of each
+    layout, and looks at nothing that was loaded before. Only the batch that a
+    stopped run left unfinished is compared with the stored rows, when the next
+    run on the same checkpoint starts with it.
     """
     fs = _FileSystem(spark)
-    ledger = f"{raw_root.rstrip('/')}/_loaded_files"
-    scanned = landing_scan(spark, table, stream_root, export_root, pass_damaged=True)
-    # The listing writes an empty authority (file:///x) that file metadata leaves out (file:/x).
-    paths = (re.sub(r"^(\w+):///", r"\1:/", f) for f in scanned.inputFiles())
-    listed = spark.createDataFrame(
-        [(f,) for f in paths if f"/table_name={table}/" in f], "source_file string")
-    if fs.exists(ledger):
-        listed = listed.join(spark.read.schema(listed.schema).parquet(ledger), "source_file",
-                             "left_anti")
-    files = [r.source_file for r in listed.collect()]
-    if not files:
-        return 0
-    picked = scanned.filter(F.col("source_file").isin(files))
+    unfinished = set(fs.list_files(f"{checkpoint}/offsets")) - set(
+        fs.list_files(f"{checkpoint}/commits"))
+
+    def load(batch: DataFrame, batch_id: int) -> None:
+        files = batch.filter(F.col("table_name").isin(*tables)).collect()
+        if files:
+            load_files(spark, files, raw_root, quarantine_root, again=str(batch_id) in unfinished)
+
+    roots = [r for r in (stream_root, export_root) if r]
+    arrivals = reduce(DataFrame.unionByName, [arriving_files(spark, r) for r in roots])
+    return (arrivals.writeStream.foreachBatch(load).option("checkpointLocation", checkpoint)
+            .trigger(**trigger).start())
+
+
+def load_files(spark: SparkSession, files: Sequence[Row], raw_root: str, quarantine_root: str,
+               again: bool = False) -> None:
+    """Append landed files, named by ``path, source_file, table_name``, to the raw tables.
+
+    A file that gives fewer rows than its footer promises, or has no Parquet
+    footer, is quarantined and none of it is loaded; so is each record without a
+    usable after-image. ``again`` says that a run which stopped may have written
+    some of these rows already; they are not written twice.
+    """
+    named = spark.createDataFrame([(f.source_file,) for f in files], "source_file string")
+    paths = [_GLOB.sub(r"\\\1", f.path) for f in files]
+    scanned = (spark.read.schema(_EITHER_LAYOUT).option("ignoreCorruptFiles", "true")
+               .option("recursiveFileLookup", "true").parquet(*paths)
+               .withColumn("source_file", F.col("_metadata.file_path")))
     # Without other columns only footers are read, so this counts what should be there.
-    promised = _rows_by_file(picked)
-    rows = picked.persist()
+    promised = scanned.groupBy("source_file").agg(F.count("*").alias("promised"))
+    rows = scanned.select("partition", "offset", F.coalesce("after", "record").alias("v"),
+                          "source_file", F.regexp_extract("source_file", "/table_name=([^/]+)/", 1)
+                          .alias("table_name")).persist()
     try:
-        given = _rows_by_file(rows)
-        bad = [f for f in files if given.get(f, 0) < promised.get(f, 0)
-               or f not in promised and not _has_footer(spark, f)]
-        skipped = list(bad)
-        if fs.exists(f"{raw_root.rstrip('/')}/table_name={table}"):
-            # A load that stopped before it wrote its ledger has left these files' rows.
-            stored = spark.read.schema(RAW_SCHEMA).parquet(raw_root).filter(
-                (F.col("table_name") == table) & F.col("source_file").isin(files))
-            skipped += [r.source_file for r in stored.select("source_file").distinct().collect()]
-        whole = rows.filter(~F.col("source_file").isin(skipped)) if skipped else rows
+        given = rows.groupBy("source_file").agg(F.count("*").alias("given"))
+        doubtful = named.join(promised, "source_file", "left").join(
+            given, "source_file", "left").filter(
+            "promised IS NULL OR coalesce(given, 0) < promised").collect()
+        known = {f.source_file: f for f in files}
+        bad = spark.createDataFrame(
+            [(r.source_file, known[r.source_file].table_name, None, "unreadable_file")
+             for r in doubtful if r.promised or not _has_footer(spark, known[r.source_file].path)],
+            QUARANTINE_SCHEMA)
+        whole = rows.join(F.broadcast(bad.select("source_file")), "source_file", "left_anti")
         usable = F.coalesce(is_nonempty_object(F.col("v")), F.lit(False))
-        refused = whole.filter(~usable).select(
-            "source_file", "table_name", "offset", F.lit("no_after_image").alias("reason"))
-        refused.unionByName(spark.createDataFrame(
-            [(f, table, None, "unreadable_file") for f in bad], QUARANTINE_SCHEMA)
-        ).write.mode("append").parquet(quarantine_root)
-        (whole.filter(usable).select("partition", "offset", "v", "source_file", "table_name")
-         .write.mode("append").partitionBy("table_name").parquet(raw_root))
-        spark.createDataFrame([(f,) for f in files], "source_file string").coalesce(1) \
-            .write.mode("append").parquet(ledger)
-        return len(files)
+        refused = bad.unionByName(whole.filter(~usable).select(
+            "source_file", "table_name", "offset", F.lit("no_after_image").alias("reason")))
+        loaded = whole.filter(usable).select(*RAW_SCHEMA.fieldNames())
+        if again:
+            refused = _unwritten(refused, quarantine_root)
+            loaded = _unwritten(loaded, raw_root)
+        refused.write.mode("append").parquet(quarantine_root)
+        loaded.write.mode("append").partitionBy("table_name").parquet(raw_root)
     finally:
         rows.unpersist()
 
 
-def _rows_by_file(rows: DataFrame) -> dict[str, int]:
-    return {r["source_file"]: r["count"] for r in rows.groupBy("source_file").count().collect()}
+def _unwritten(rows: DataFrame, root: str) -> DataFrame:
+    """The rows of files that have none in a stored table yet."""
+    spark = rows.sparkSession
+    if not _FileSystem(spark).exists(root):
+        return rows
+    stored = spark.read.schema(rows.schema).parquet(root).select("source_file").distinct()
+    return rows.join(stored, "source_file", "left_anti").select(*rows.columns)
+
+
+def raw_load(spark: SparkSession, tables: Sequence[str], raw_root: str, quarantine_root: str,
+             stream_root: str | None = None, export_root: str | None = None) -> None:
+    """Load once what has landed for some tables since the last such load, then stop.
+
+    The raw tables' own folder remembers which files were loaded. Loads of the
+    same tables follow each other and do not run at the same time.
+    """
+    seen = f"{raw_root.rstrip('/')}/_loads/{'-'.join(sorted(tables))}"
+    start_raw_load(spark, tables, raw_root, quarantine_root, seen, {"availableNow": True},
+                   stream_root, export_root).awaitTermination()
 
 
-def _has_footer(spark: SparkSession, source_file: str) -> bool:
+def _has_footer(spark: SparkSession, path: str) -> bool:
     """Whether a file without rows is Parquet at all."""
     try:
         # A footer that cannot be read is passed over, which leaves no schema to infer.
         return bool(spark.read.option("ignoreCorruptFiles", "true")
-                    .parquet(unquote(source_file)).columns)
+                    .parquet(_GLOB.sub(r"\\\1", path)).columns)
     except AnalysisException:
         return False
 

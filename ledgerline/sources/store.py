@@ -42,10 +42,16 @@ class _FileSystem:
         return bool(fs.exists(p))
 
     def list_dirs(self, path: str) -> list[str]:
+        return self._names(path, folders=True)
+
+    def list_files(self, path: str) -> list[str]:
+        return self._names(path, folders=False)
+
+    def _names(self, path: str, folders: bool) -> list[str]:
         fs, p = self._path(path)
         if not fs.exists(p):
             return []
-        return sorted(s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory())
+        return sorted(s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory() == folders)
 
     def read_text(self, path: str) -> str:
         fs, p = self._path(path)

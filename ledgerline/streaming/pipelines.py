@@ -23,7 +23,7 @@ from ledgerline.operators.history import HistoryTable, run_snapshot
 from ledgerline.operators.relational import latest_per_key
 from ledgerline.plans import corebank as cb
 from ledgerline.sources.cdc import CAPTURED_TABLES, MESSAGE_KEY
-from ledgerline.sources.landing import EXPORT_SCHEMA, LANDED_SCHEMA, decode_for_landing, raw_load
+from ledgerline.sources.landing import LANDED_SCHEMA, decode_for_landing, start_raw_load
 from ledgerline.sources.store import BUCKETS, KeyedTable, StoredTable, bucket_of
 
 AVAILABLE_NOW = {"availableNow": True}
@@ -84,19 +84,10 @@ def stream_raw_load(spark: SparkSession, landing_root: str, raw_root: str, quara
                     export_root: str | None = None) -> StreamingQuery:
     """Load newly landed files, and exports if their folder is given, as they arrive.
 
-    New files start a batch load of what its ledger does not list yet, so each
-    file loads once, and a damaged one is quarantined without stopping the stream.
+    Each file loads once, and a damaged one is quarantined without stopping the stream.
     """
-    def load(_: DataFrame, __: int) -> None:
-        for table in tables:
-            raw_load(spark, table, raw_root, quarantine_root, landing_root, export_root)
-
-    arrivals = spark.readStream.schema(LANDED_SCHEMA).parquet(landing_root).select("id")
-    if export_root:
-        exports = spark.readStream.schema(EXPORT_SCHEMA).option("recursiveFileLookup", "true")
-        arrivals = arrivals.unionByName(exports.parquet(export_root).select("id"))
-    return _start(arrivals.writeStream.foreachBatch(load).option("checkpointLocation", checkpoint),
-                  trigger)
+    return start_raw_load(spark, tables, raw_root, quarantine_root, checkpoint, trigger,
+                          landing_root, export_root)
 
 
 class MartRefresh:

@@ -87,8 +87,7 @@ def test_stream_raw_load_equals_batch_raw_load(spark, split_messages):
         _run(sp.stream_raw_load(spark, landing, f"{work}/raw_stream", f"{work}/q_stream", f"{work}/ck_raw",
                                 trigger=sp.AVAILABLE_NOW))
     for _ in range(2):
-        for t in cdc.CAPTURED_TABLES:
-            raw_load(spark, t, f"{work}/raw_batch", f"{work}/q", stream_root=landing)
+        raw_load(spark, cdc.CAPTURED_TABLES, f"{work}/raw_batch", f"{work}/q", stream_root=landing)
     streamed = read_raw(spark, f"{work}/raw_stream").select(
         "table_name", "partition", "offset", F.to_json("v").alias("v"))
     batch = read_raw(spark, f"{work}/raw_batch").select(
@@ -125,7 +124,7 @@ def test_raw_load_quarantines_an_unreadable_file_and_continues(spark, split_mess
     with open(bad, "wb") as fh:
         fh.write(b"made up bytes for the test, not a Parquet file")
     for _ in range(2):
-        raw_load(spark, "accounts", f"{work}/raw", f"{work}/q", export_root=exports)
+        raw_load(spark, ["accounts"], f"{work}/raw", f"{work}/q", export_root=exports)
     loaded = read_raw(spark, f"{work}/raw").count()
     expected = export_snapshot(src, cb.DEFAULT_RUN_TS).filter("table_name = 'accounts'").count()
     assert loaded == expected
@@ -163,7 +162,7 @@ def test_each_landed_file_is_accounted_for_once(spark, streamed):
             _run(sp.stream_raw_load(spark, f"{work}/landing", f"{work}/raw", f"{work}/q",
                                     f"{work}/ck", trigger=sp.AVAILABLE_NOW))
         else:
-            raw_load(spark, "accounts", f"{work}/raw", f"{work}/q", stream_root=f"{work}/landing")
+            raw_load(spark, ["accounts"], f"{work}/raw", f"{work}/q", stream_root=f"{work}/landing")
     assert read_raw(spark, f"{work}/raw").count() == 10
     refused = spark.read.schema(QUARANTINE_SCHEMA).parquet(f"{work}/q").collect()
     assert sorted((os.path.basename(r.source_file), r.reason) for r in refused) == [
@@ -181,3 +180,22 @@ def test_mart_refresh_with_a_new_checkpoint_adds_its_rows(spark, split_messages)
                                     f"{work}/marts", f"{work}/ck{k}"))
         counts.append(cb.fact_table(spark, f"{work}/marts/fact_transactions").read().count())
     assert 0 < counts[0] < counts[1]
+
+
+def test_a_load_that_stopped_before_its_end_is_taken_up_without_copies(spark):
+    """Records are made up for the test."""
+    import glob
+    work = fresh_dir(spark, "stopped_case")
+    rows = spark.range(5).selectExpr("cast(0 as int) partition", "id offset", "id",
+                                     "parse_json(if(id = 4, '{}', '{\"id\":1}')) after")
+    for day in (1, 2):
+        rows.coalesce(1).write.parquet(f"{work}/landing/table_name=accounts/date=2024-01-0{day}")
+        raw_load(spark, ["accounts"], f"{work}/raw", f"{work}/q", stream_root=f"{work}/landing")
+        assert read_raw(spark, f"{work}/raw").count() == 4 * day
+    commits = f"{work}/raw/_loads/accounts/commits".removeprefix("file:")
+    os.rename(f"{commits}/1", f"{work}/not-committed".removeprefix("file:"))
+    for crc in glob.glob(f"{commits}/.1.crc"):
+        os.rename(crc, f"{work}/not-committed.crc".removeprefix("file:"))
+    raw_load(spark, ["accounts"], f"{work}/raw", f"{work}/q", stream_root=f"{work}/landing")
+    assert read_raw(spark, f"{work}/raw").count() == 8
+    assert spark.read.parquet(f"{work}/q").count() == 2
