@@ -176,13 +176,14 @@ def credit_ops_enriched(src: Sources, p: dt.date = DEFAULT_P,
                           F.lit(preapproval_flag).cast("smallint")).select(*ENRICHED_COLS)
 
 
-def borrower_profile_batch(src: Sources, p: dt.date = DEFAULT_P) -> DataFrame:
+def borrower_profile_batch(src: Sources, p: dt.date = DEFAULT_P,
+                           preapproval_flag: int = 0) -> DataFrame:
     """Indicator-2 detail rows at P: enriched operations with hierarchy and quarter."""
     branches = (src.branches
                 .filter(F.col("c_area").isNotNull() & F.col("c_regiao").isNotNull()
                         & F.col("c_rede").isNotNull())
                 .select(*HIERARCHY_COLS))
-    rows = credit_ops_enriched(src, p).join(branches, "c_orgao_resp")
+    rows = credit_ops_enriched(src, p, preapproval_flag).join(branches, "c_orgao_resp")
     return (rows.withColumn("c_indicador", F.lit(INDICATOR).cast("int"))
             .withColumn("c_periodo", quarter_key(F.col("dt_processamento")))
             .select(*DETAIL_COLS))
@@ -192,12 +193,14 @@ def detail_table(spark: SparkSession, root: str, sample: DataFrame) -> StoredTab
     return StoredTable(spark, root, sample.schema, "dt_processamento")
 
 
-def store_borrower_profile(spark: SparkSession, src: Sources, root: str, p: dt.date) -> None:
+def store_borrower_profile(spark: SparkSession, src: Sources, root: str, p: dt.date,
+                           preapproval_flag: int = 0) -> None:
     """One run for P: delete stored rows of the batch's keys, insert the batch.
 
-    Only P's processing-date partition is rewritten.
+    Only P's processing-date partition is rewritten. With the pre-approval flag
+    set, the stored rows keep it and the pre-approval date.
     """
-    batch = borrower_profile_batch(src, p)
+    batch = borrower_profile_batch(src, p, preapproval_flag)
     store_delete_insert(detail_table(spark, root, batch), batch, DETAIL_KEY, touched=[p])
 
 
@@ -324,7 +327,7 @@ def branch_assignment(unit_branch: DataFrame, branches: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- jobs over a source folder
 
-def _stored_detail(spark: SparkSession, folder: str, dates) -> tuple[Sources, DataFrame]:
+def stored_detail(spark: SparkSession, folder: str, dates) -> tuple[Sources, DataFrame]:
     src = Sources(spark, folder)
     root = fresh_dir(spark, "borrower_profile_detail")
     table = None
@@ -359,25 +362,25 @@ def preapproval_asof_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def borrower_profile_detail_job(spark: SparkSession, folder: str) -> DataFrame:
-    return _stored_detail(spark, folder, [DEFAULT_P])[1]
+    return stored_detail(spark, folder, [DEFAULT_P])[1]
 
 
 def borrower_profile_monthly_job(spark: SparkSession, folder: str) -> DataFrame:
-    return borrower_profile_monthly(_stored_detail(spark, folder, MONTHLY_DATES)[1])
+    return borrower_profile_monthly(stored_detail(spark, folder, MONTHLY_DATES)[1])
 
 
 def borrower_profile_quarterly_job(spark: SparkSession, folder: str) -> DataFrame:
-    monthly = borrower_profile_monthly(_stored_detail(spark, folder, MONTHLY_DATES)[1])
+    monthly = borrower_profile_monthly(stored_detail(spark, folder, MONTHLY_DATES)[1])
     return borrower_profile_quarterly(monthly)
 
 
 def borrower_profile_backfill_job(spark: SparkSession, folder: str) -> DataFrame:
-    monthly = borrower_profile_monthly(_stored_detail(spark, folder, BACKFILL_DATES)[1])
+    monthly = borrower_profile_monthly(stored_detail(spark, folder, BACKFILL_DATES)[1])
     return borrower_profile_quarterly(monthly)
 
 
 def irregular_share_approx_job(spark: SparkSession, folder: str) -> DataFrame:
-    return irregular_share_approx(_stored_detail(spark, folder, MONTHLY_DATES)[1])
+    return irregular_share_approx(stored_detail(spark, folder, MONTHLY_DATES)[1])
 
 
 def dq_credit_join_losses_job(spark: SparkSession, folder: str) -> DataFrame:

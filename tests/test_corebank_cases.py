@@ -266,3 +266,22 @@ def test_empty_payload_is_the_envelope_and_days_are_utc(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     assert days == {dt.date(2024, 1, 1)}
+
+
+def test_schema_profile_tells_types_and_missing_members(spark):
+    """After-images are made up for the test."""
+    from ledgerline.plans.ingest import schema_profile
+    images = ['{"id":1,"a":"x","n":12.0}', '{"id":2,"a":null,"n":12}', '{"id":3,"A":[1],"n":1e2}',
+              '{"id":123456789012345678901,"a":{"b":1},"n":true}']
+    rows = spark.createDataFrame([("accounts", i, ts(2024, 1, 1 + i), v)
+                                  for i, v in enumerate(images)] + [
+        ("customers", 9, ts(2024, 2, 1), '{"id":1}')],
+        "table_name string, offset long, msg_ts timestamp, v string")
+    out = schema_profile(rows.withColumn("after", F.parse_json("v"))).collect()
+    got = {tuple(r)[:3]: (r.records, r.first_seen.day, r.last_seen.day) for r in out}
+    a = "accounts"
+    assert got == {
+        (a, "id", "integer"): (4, 1, 4), (a, "a", "string"): (1, 1, 1), (a, "a", "null"): (1, 2, 2),
+        (a, "a", "object"): (1, 4, 4), (a, "a", "missing"): (1, 3, 3), (a, "A", "array"): (1, 3, 3),
+        (a, "A", "missing"): (3, 1, 4), (a, "n", "fraction"): (2, 1, 3), (a, "n", "integer"): (1, 2, 2),
+        (a, "n", "boolean"): (1, 4, 4), ("customers", "id", "integer"): (1, 1, 1)}
