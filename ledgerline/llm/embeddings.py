@@ -20,7 +20,7 @@ RECALL = 0.95     # share of pairs just at the least cosine that the tables must
 SAMPLE = 10_000   # about so many vectors teach the rotations
 BUCKET = 128      # vectors that share a table's key, on average
 PART = 512        # vectors of one bucket that a task compares with as many others
-ROTATIONS = 64    # at most
+ROTATIONS = 1000  # before learning gives up with an error
 
 
 def learn_rotation(vectors: np.ndarray, rounds: int, rng: np.random.Generator) -> np.ndarray:
@@ -52,31 +52,32 @@ class HammingTables:
 def learn_tables(sample: np.ndarray, total: int, cosine: float, recall: float) -> HammingTables:
     """Tables whose buckets keep their size as the input grows.
 
-    Keys get a bit more each time the input doubles. Pairs that have exactly
-    the least cosine are made from the sample, and rotations are learned until
-    enough of these pairs share a key in some table.
+    Keys get a bit more each time the input doubles. Rotations are learned from
+    one half of the sample. Pairs that have exactly the least cosine are made
+    from the other half, and rotations are added until enough of these pairs
+    share a key in some table.
     """
     rng = np.random.default_rng(11)
-    size = sample.shape[1]
-    mean = sample.mean(axis=0)
+    taught, held_out = (sample[::2], sample[1::2]) if len(sample) > 1 else (sample, sample)
+    mean = taught.mean(axis=0)
     bits = max(1, round(np.log2(max(total, 2) / BUCKET)))
-    away = rng.standard_normal(sample.shape)
-    away -= (away * sample).sum(axis=1, keepdims=True) * sample
+    away = rng.standard_normal(held_out.shape)
+    away -= (away * held_out).sum(axis=1, keepdims=True) * held_out
     away /= np.maximum(np.linalg.norm(away, axis=1, keepdims=True), 1e-12)
-    partners = cosine * sample + np.sqrt(1 - cosine ** 2) * away
-    planes = np.zeros((size, 0))
+    partners = cosine * held_out + np.sqrt(1 - cosine ** 2) * away
+    planes = np.zeros((sample.shape[1], 0))
+    found = np.zeros(len(held_out), dtype=bool)
+    done = 0  # planes whose tables are counted in what was found
     for _ in range(ROTATIONS):
-        planes = np.hstack([planes, learn_rotation(sample - mean, 30, rng)])
-        tables = planes.shape[1] // bits
-        if not tables:
-            continue
-        whole = HammingTables(mean, planes[:, :tables * bits], bits)
-        found = np.logical_or.accumulate(whole.keys(sample) == whole.keys(partners), axis=1)
-        enough = np.flatnonzero(found.mean(axis=0) >= recall)
-        if len(enough):
-            return HammingTables(mean, planes[:, :(enough[0] + 1) * bits], bits)
-    return HammingTables(mean, planes[:, :max(1, planes.shape[1] // bits) * bits],
-                         min(bits, planes.shape[1]))
+        planes = np.hstack([planes, learn_rotation(taught - mean, 30, rng)])
+        while planes.shape[1] - done >= bits:
+            table = HammingTables(mean, planes[:, done:done + bits], bits)
+            found |= (table.keys(held_out) == table.keys(partners))[:, 0]
+            done += bits
+            if found.mean() >= recall:
+                return HammingTables(mean, planes[:, :done], bits)
+    raise ValueError(f"{done // bits} tables find {found.mean():.3f} of the pairs at cosine "
+                     f"{cosine}, not {recall}; ask for less recall or a higher cosine")
 
 
 def _units(vectors: pd.Series, size: int) -> np.ndarray:

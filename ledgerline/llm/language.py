@@ -22,10 +22,14 @@ REJECT_QUANTILE = 0.001    # share of learned texts that lie beyond the distance
 REJECT_MARGIN = 0.6        # the limit is this part of their cosine
 FULL_LENGTH = 500          # characters from which a text must reach the whole limit
 
-_LETTER = re.compile(r"[^\W\d_]")
 _GAPS = re.compile(r"[\W\d_]+")
 
 
+def has_letter(text: str) -> bool:
+    """Signs that only count as word characters, such as fractions, are no letters."""
+    return any(map(str.isalpha, text))
+
+
 def ngram_counts(text: str) -> np.ndarray:
     """Hashed counts of a text's letter n-grams of one to three characters.
 
@@ -74,7 +78,7 @@ class LanguageModel:
     def predict(self, texts: list[str]) -> pd.DataFrame:
         found = pd.DataFrame({"lang_pred": UNKNOWN, "score": 0.0, "rejected": True},
                              index=range(len(texts)))
-        known = [i for i, text in enumerate(texts) if _LETTER.search(text)]
+        known = [i for i, text in enumerate(texts) if has_letter(text)]
         if known and self.languages:
             near = unit_vectors([texts[i] for i in known], self.idf) @ self.centroids.T
             best = near.argmax(axis=1)
@@ -114,7 +118,7 @@ def train(labelled: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE) -> Langu
     idf = (np.log((1 + parts["total"].sum()) / (1 + having)) + 0.1).astype(np.float32)
 
     def learn(key: tuple[str], group: pd.DataFrame) -> pd.DataFrame:
-        texts = [x for x in group.sort_values(["doc_id", "text"])["text"] if _LETTER.search(x)]
+        texts = [x for x in group.sort_values(["doc_id", "text"])["text"] if has_letter(x)]
         if not texts:
             return pd.DataFrame({"lang": [], "centroid": [], "limit": []})
         vectors = unit_vectors(texts, idf)

@@ -129,3 +129,25 @@ def test_packed_lengths_are_those_of_the_token_ids(spark, corpus):
     ids = tokens.token_digests_job(spark, folder).select("doc_id", "n_tokens").collect()
     packed = packing.packed_documents_job(spark, folder).groupBy("doc_id").sum("n_tokens").collect()
     assert dict(map(tuple, packed)) == dict(map(tuple, ids)) and max(ids, key=lambda r: r[1])[1] > 4200
+
+
+@pytest.mark.parametrize("total", [10 ** 4, 10 ** 7, 10 ** 11])
+def test_tables_find_pairs_at_the_least_cosine_that_they_never_saw(total):
+    rng = np.random.default_rng(5)
+
+    def units(n):
+        rows = rng.standard_normal((n, 32))
+        return rows / np.linalg.norm(rows, axis=1, keepdims=True)
+    tables = embeddings.learn_tables(units(4000), total, 0.9, 0.95)
+    left, away = units(3000), units(3000)
+    away -= (away * left).sum(axis=1, keepdims=True) * left
+    right = 0.9 * left + np.sqrt(1 - 0.81) * away / np.linalg.norm(away, axis=1, keepdims=True)
+    assert (tables.keys(left) == tables.keys(right)).any(axis=1).mean() >= 0.94
+
+
+def test_tables_that_cannot_keep_their_promise_fail(monkeypatch):
+    monkeypatch.setattr(embeddings, "ROTATIONS", 2)
+    sample = np.random.default_rng(6).standard_normal((200, 8))
+    with pytest.raises(ValueError, match="tables find"):
+        embeddings.learn_tables(sample / np.linalg.norm(sample, axis=1, keepdims=True),
+                                10 ** 12, 0.9, 0.99)

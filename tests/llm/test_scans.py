@@ -2,10 +2,12 @@
 and addresses here are made up for the tests."""
 
 import base64
+import bz2
 import gzip
 import hashlib
 import os
 import re
+import zlib
 from urllib.parse import quote
 
 import pytest
@@ -59,8 +61,40 @@ def test_odd_characters_and_bytes_hide_no_secret(data):
     assert secrets.find_secrets(text)[1] == [(4, 0, len(text) - 5)]
 
 
+def bare_deflate(data):
+    pack = zlib.compressobj(wbits=-15)
+    return pack.compress(data) + pack.flush()
+
+
+@pytest.mark.parametrize("data", [
+    gzip.compress(b"first member") + gzip.compress(SECRET.encode()),
+    gzip.compress(b" " * 17_000_000 + SECRET.encode()),
+    gzip.compress(gzip.compress(os.urandom(5_000_000)) + gzip.compress(b" " + SECRET.encode())),
+    bz2.compress(b"\n" * 9_000_000 + SECRET.encode() + b"\n" * 9_000_000),
+    bare_deflate(b"settings: " + SECRET.encode()),
+    b"\x80\x81" + base64.b64encode(gzip.compress(SECRET.encode()))])
+def test_whole_archives_are_searched(data):
+    text = f"see {base64.b64encode(data).decode()} here"
+    assert secrets.find_secrets(text)[1] == [(4, 0, len(text) - 5)]
+
+
+@pytest.mark.parametrize("escape", ["\\U{:08x}", "\\u{{{:x}}}", "%u{:04X}", "%25u{:04x}", "\\x{:02x}"])
+def test_secrets_in_further_escapes(escape):
+    text = "see " + "".join(escape.format(ord(c)) for c in SECRET) + " here"
+    assert secrets.find_secrets(text)[1] == [(4, 0, len(text) - 5)]
+
+
+def test_many_false_starts_hide_no_archive():
+    """Parts of a path that look like archives are made up for the test."""
+    false = base64.b64encode(gzip.compress(b"x")[:12]).decode()
+    text = "/".join([false] * 200 + [base64.b64encode(gzip.compress(SECRET.encode())).decode()])
+    assert [s[1] for s in secrets.find_secrets(text)[1]] == [0]
+
+
 def test_archive_that_unpacks_for_ever_ends(monkeypatch):
     class Same:
+        eof, unused_data = True, b""
+
         def decompress(self, data, limit):
             return data
     monkeypatch.setattr(secrets, "_UNPACKERS", ((b"\x1f\x8b", Same),))
