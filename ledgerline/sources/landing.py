@@ -22,9 +22,10 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from ledgerline.functions.variant import is_nonempty_object, v_long
+from ledgerline.operators.relational import latest_per_key
 from ledgerline.sources.cdc import (CAPTURED_TABLES, decode, is_json_object, message_id,
                                     topic_filter)
-from ledgerline.sources.store import _FileSystem
+from ledgerline.sources.store import BUCKETS, KeyedTable, _FileSystem
 
 LANDED_SCHEMA = T.StructType([
     T.StructField("partition", T.IntegerType()),
@@ -54,7 +55,14 @@ QUARANTINE_SCHEMA = T.StructType([
     T.StructField("offset", T.LongType()),
     T.StructField("reason", T.StringType()),
 ])
-
+_LAST_MESSAGES = T.StructType([
+    T.StructField("table_name", T.StringType()),
+    T.StructField("id", T.LongType()),
+    T.StructField("offset", T.LongType()),
+    T.StructField("partition", T.IntegerType()),
+    T.StructField("live", T.BooleanType()),
+    T.StructField("record", T.VariantType()),
+])
 FILES_PER_BATCH = 1000  # of each layout, that a raw load takes in at once
 _FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 _EITHER_LAYOUT = "partition int, offset bigint, after variant, record variant"
@@ -69,17 +77,52 @@ def export_snapshot(msgs: DataFrame, run_ts: dt.datetime,
     offset decides: an after-image keeps the row, a delete or tombstone removes
     it. Values that are not JSON objects are ignored. Top-1 per id is a grouped ``max_by``.
     """
-    picked = msgs.filter(topic_filter(tables) & (F.col("msg_ts") < F.lit(run_ts)))
-    dec = decode(picked).filter(F.col("table_name").isin(*tables))
+    last = _last_messages(_row_images(msgs.filter(F.col("msg_ts") < F.lit(run_ts)), tables))
+    return _live_rows(last, run_ts)
+
+
+def _row_images(msgs: DataFrame, tables: Sequence[str]) -> DataFrame:
+    """What each usable message says of its row: ``live`` with its ``record``, or gone."""
+    dec = decode(msgs.filter(topic_filter(tables))).filter(F.col("table_name").isin(*tables))
     dec = dec.filter(F.col("value").isNull() | is_json_object(F.col("value"), F.col("doc")))
-    keyed = dec.select("table_name", message_id(dec).alias("id"), "offset", "partition",
-                       F.struct(F.col("has_after").alias("live"), F.col("after").alias("record"))
-                       .alias("img"))
-    last = keyed.filter(F.col("id").isNotNull()).groupBy("table_name", "id").agg(
-        F.max_by("img", F.struct("offset", "partition")).alias("img"))
-    return (last.filter(F.col("img.live"))
-            .select("table_name", "id", F.col("img.record").alias("record"),
-                    F.lit(run_ts).cast("timestamp").alias("run_ts")))
+    return dec.select("table_name", message_id(dec).alias("id"), "offset", "partition",
+                      F.col("has_after").alias("live"), F.col("after").alias("record")).filter(
+        F.col("id").isNotNull())
+
+
+def _last_messages(images: DataFrame) -> DataFrame:
+    return latest_per_key(images, ["table_name", "id"], ["offset", "partition"])
+
+
+def _live_rows(last: DataFrame, run_ts: dt.datetime) -> DataFrame:
+    return last.filter("live").select("table_name", "id", "record",
+                                      F.lit(run_ts).cast("timestamp").alias("run_ts"))
+
+
+class GrowingExport:
+    """The operational tables, kept current from the messages that arrive between exports.
+
+    The last message of every id is stored with its place in the change log,
+    deletes included. A late message therefore finds out whether it still
+    counts, and an export costs the new messages and their ids' buckets, not
+    the whole log. Taking in a message twice changes nothing.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, tables: Sequence[str] = CAPTURED_TABLES,
+                 buckets: int = BUCKETS):
+        self.tables = tables
+        self.state = KeyedTable(spark, root, _LAST_MESSAGES, "id", buckets)
+
+    def take_in(self, new: DataFrame) -> None:
+        """Apply all messages that have arrived since the last call."""
+        images = _row_images(new, self.tables)
+        touched = self.state.touched(images)
+        if touched:
+            self.state.put(_last_messages(self.state.rows(touched).unionByName(images)), touched)
+
+    def rows(self, run_ts: dt.datetime) -> DataFrame:
+        """The current rows of all tables, stamped with the time of the export."""
+        return _live_rows(self.state.rows(), run_ts)
 
 
 def run_stamp(run_ts: dt.datetime) -> str:

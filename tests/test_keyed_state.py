@@ -2,15 +2,17 @@
 
 import datetime as dt
 import os
+import random
 
 import pytest
 from pyspark.sql import functions as F
 
-from builders import message, ts
+from builders import message, tombstone, ts
 from ledgerline.plans import corebank as cb
 from ledgerline.plans.fact_index import FactIndex
 from ledgerline.session import fresh_dir
 from ledgerline.sources.cdc import MESSAGE_SCHEMA
+from ledgerline.sources.landing import GrowingExport, export_snapshot
 from ledgerline.streaming.pipelines import MartRefresh
 
 START = ts(2024, 1, 1)
@@ -104,3 +106,24 @@ def test_merged_batches_equal_one_full_rebuild(spark, refresh):
     assert stored.join(owners, "account_id", "left").filter(
         "NOT customer_id <=> owner").isEmpty()
     assert cb.fact_view(stored).dropDuplicates(["transaction_id"]).count() == stored.count()
+
+
+def test_an_export_grown_from_new_messages_equals_a_full_rebuild(spark):
+    """Messages are made up for the test; they arrive late, twice and after deletes."""
+    rnd = random.Random(4)
+    rows = []
+    for offset in range(240):
+        i, at = rnd.randrange(25), START + dt.timedelta(minutes=offset)
+        rows.append(tombstone("accounts", offset, at, i) if rnd.random() < 0.3 else
+                    account(i, 1, float(offset), offset, at))
+    rnd.shuffle(rows)
+    export, end = GrowingExport(spark, fresh_dir(spark, "growing"), buckets=4), ts(2025, 1, 1)
+
+    def shown(df):
+        return sorted(tuple(r) for r in df.select(
+            "table_name", "id", F.to_json("record").alias("record")).collect())
+    for upto in (100, 110, 240):
+        export.take_in(frame(spark, rows[max(0, upto - 130):upto]))
+        assert shown(export.rows(end)) == shown(export_snapshot(frame(spark, rows[:upto]), end))
+    export.take_in(frame(spark, [account(3, 1, 5.0, 1000, START)]))
+    assert len(newest(export.state)) == 1
