@@ -166,4 +166,4 @@ def keep_identified(spark: SparkSession, docs: DataFrame, folder: str) -> DataFr
     """Documents whose language is recognised, with their columns unchanged."""
     known = source_scan(spark, folder, "documents").where(fold("doc_id", 4) != 2)
     found = identify("text", docs, train(known))
-    return docs.withColumn("_found", found).where("NOT _found.rejected").drop("_found")
+    return docs.where(~found["rejected"])

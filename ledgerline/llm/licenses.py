@@ -21,22 +21,35 @@ CONTAINMENT = 0.8
 MISS = 0.001       # chance at most that the bands overlook a notice at that limit
 CHUNK = 1 << 15    # shingles whose hash values are held at once
 
-# Notices that projects and works carry, by licence identifier.
+_GNU = """{what} is free software{mark} you can redistribute it and/or modify it under the terms of
+     the GNU {kind}General Public License as published by the Free Software Foundation{comma} either
+     version {version} of the License, or (at your option) any later version."""
+
+# Notices that projects and works carry, by licence identifier. Whichever holds
+# most of a place in a text names its licence.
 NOTICES: tuple[tuple[str, str], ...] = (
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
     ("Apache-2.0", """Licensed under the Apache License, Version 2.0 (the "License"); you may not
      use this file except in compliance with the License. You may obtain a copy of the License at
      http://www.apache.org/licenses/LICENSE-2.0"""),
     ("MIT", "Released under the MIT License."),
+    ("MIT", "Licensed under the MIT License."),
     ("MIT", """Permission is hereby granted, free of charge, to any person obtaining a copy of this
      software and associated documentation files (the "Software"), to deal in the Software without
      restriction, including without limitation the rights to use, copy, modify, merge, publish,
      distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the
      Software is furnished to do so, subject to the following conditions"""),
-    ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
-    ("GPL-3.0-or-later", """This program is free software: you can redistribute it and/or modify it
-     under the terms of the GNU General Public License as published by the Free Software
-     Foundation, either version 3 of the License, or (at your option) any later version."""),
+    ("ISC", """Permission to use, copy, modify, and/or distribute this software for any purpose with
+     or without fee is hereby granted, provided that the above copyright notice and this permission
+     notice appear in all copies."""),
+    ("GPL-2.0", "licensed under the GNU General Public License, version 2."),
+    ("GPL-3.0", "licensed under the GNU General Public License, version 3."),
+    ("GPL-2.0-or-later", _GNU.format(what="This program", mark=";", kind="", comma=";", version="2")),
+    ("GPL-3.0-or-later", _GNU.format(what="This program", mark=":", kind="", comma=",", version="3")),
+    ("AGPL-3.0-or-later", _GNU.format(what="This program", mark=":", kind="Affero ", comma=",",
+                                      version="3")),
+    ("LGPL-2.1-or-later", _GNU.format(what="This library", mark=";", kind="Lesser ", comma=";",
+                                      version="2.1")),
     ("BSD", """Redistribution and use in source and binary forms, with or without modification, are
      permitted provided that the following conditions are met"""),
     ("MPL-2.0", """This Source Code Form is subject to the terms of the Mozilla Public License,
@@ -44,6 +57,10 @@ NOTICES: tuple[tuple[str, str], ...] = (
     ("CC-BY-4.0", "Licensed under CC BY 4.0."),
     ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
+    ("CC-BY-4.0", "Creative Commons Attribution 4.0 International"),
+    ("CC-BY-SA-4.0", "Creative Commons Attribution-ShareAlike 4.0 International"),
+    ("CC-BY-NC-4.0", "Creative Commons Attribution-NonCommercial 4.0 International"),
+    ("Apache-2.0", "SPDX-License-Identifier: Apache-2.0"),
 )
 
 _WORD = re.compile(r"[^\W_]+")
@@ -126,7 +143,9 @@ def find_notices(texts: list[str],
     """Text position, name, containment, start and end of every notice.
 
     A notice counts where a window holds at least ``CONTAINMENT`` of its
-    shingles. Windows that show the same occurrence give one row, the fullest.
+    shingles. Windows that show the same occurrence give one row, the fullest,
+    and so do notices that share words: the one with the highest containment,
+    then the longest.
     Windows run over all texts in a row, which is much faster than text by
     text; one that reaches into the next text is checked for each text alone.
     """
@@ -157,8 +176,13 @@ def find_notices(texts: list[str],
                     last = now
                     found.append(now)
     places = {at: _word_places(texts[at]) for at in {row[0] for row in found}}
-    return [(at, name, share, places[at][a][0], places[at][b][1])
-            for at, name, share, a, b in found]
+    taken = {at: np.zeros(len(words), dtype=bool) for at, words in places.items()}
+    best = []
+    for at, name, share, a, b in sorted(found, key=lambda x: (-x[2], x[3] - x[4])):
+        if not taken[at][a:b + 1].any():
+            taken[at][a:b + 1] = True
+            best.append((at, name, share, places[at][a][0], places[at][b][1]))
+    return sorted(best, key=lambda x: (x[0], x[3]))
 
 
 def _word_places(text: str) -> list[tuple[int, int]]:

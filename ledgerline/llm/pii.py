@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.llm.tables import documents
+from ledgerline.llm.tables import documents, free_name
 
 CONTEXT = 40       # characters on each side in which context words count
 LEAST_SCORE = 0.5  # spans with a lower score are not reported
@@ -254,9 +254,12 @@ def redact(text: str, spans: str) -> Column:
 
 
 def remove_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """All documents with personal data replaced in ``text`` and ``n_chars`` to match."""
-    found = docs.withColumn("_spans", F.when(F.col("text").isNotNull(), personal_data("text")))
-    return found.withColumn(
-        "text", F.when(F.size("_spans") > 0, redact("text", "_spans")).otherwise(F.col("text"))
-    ).withColumn("n_chars", F.when(F.size("_spans") > 0, F.length("text").cast("long"))
-                 .otherwise(F.col("n_chars"))).drop("_spans")
+    """All documents with personal data replaced in ``text``, and ``n_chars``, if there, to match."""
+    spans = free_name(docs, "spans")
+    found = docs.withColumn(spans, F.when(F.col("text").isNotNull(), personal_data("text")))
+    some = F.size(spans) > 0
+    clean = found.withColumn("text", F.when(some, redact("text", spans)).otherwise(F.col("text")))
+    if "n_chars" in docs.columns:
+        clean = clean.withColumn("n_chars", F.when(some, F.length("text").cast("long"))
+                                 .otherwise(F.col("n_chars")))
+    return clean.drop(spans)

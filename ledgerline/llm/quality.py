@@ -172,5 +172,4 @@ def document_quality_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that score at least 0.5, with their columns unchanged."""
-    score = quality_score("text", docs, _learned(spark, folder))
-    return docs.withColumn("_score", score).where("_score >= 0.5").drop("_score")
+    return docs.where(quality_score("text", docs, _learned(spark, folder)) >= 0.5)

@@ -46,3 +46,11 @@ def small_frames(batches: Iterator[pd.DataFrame], rows: int = 500) -> Iterator[p
     for batch in batches:
         for start in range(0, len(batch), rows):
             yield batch.iloc[start:start + rows].reset_index(drop=True)
+
+
+def free_name(df: DataFrame, name: str) -> str:
+    """A column name that a table of unknown columns does not have yet."""
+    taken = {c.lower() for c in df.columns}
+    while name in taken:
+        name += "_"
+    return name

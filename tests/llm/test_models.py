@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from ledgerline.llm import language, quality
+from ledgerline.llm import language, pii, quality
 
 
 @pytest.fixture(scope="module")
@@ -60,10 +60,24 @@ def test_flat_trees_score_like_the_fitted_model(spark):
 
 
 def test_pipeline_keeps_clean_documents_and_columns(spark, folder):
-    docs = spark.read.parquet(f"{folder}/documents.parquet").withColumn("extra", F.lit(1))
+    docs = spark.read.parquet(f"{folder}/documents.parquet").withColumns(
+        {name: F.lit(1) for name in ("extra", "spans", "_spans", "_score", "_found")})
     for _, stage in corpus_pipeline.STAGES[:-1]:
         assert stage(spark, docs.limit(50), folder).columns == docs.columns
     packed = corpus_pipeline.run(spark, folder)
     good = spark.read.parquet(f"{folder}/labels.parquet").where("quality = 1")
     total = good.count()
     assert packed.join(good, "doc_id").select("doc_id").distinct().count() > 0.85 * total
+
+
+def test_signs_that_are_no_letters_have_no_language(spark, folder):
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    signs = spark.createDataFrame([("\u00bd \u00b2 \u2460",), ("12 !",), (None,)], "text string")
+    rows = signs.select(language.identify("text", signs, language.train(docs)).alias("x")).collect()
+    assert {r.x.lang_pred for r in rows} == {"und"}
+
+
+def test_personal_data_stage_needs_no_length_column(spark, folder):
+    docs = spark.createDataFrame([(1, "write to a@b.co", 5)], "doc_id long, text string, spans int")
+    row = pii.remove_personal_data(spark, docs, folder).first()
+    assert row.spans == 5 and "a@b.co" not in row.text

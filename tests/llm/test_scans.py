@@ -6,10 +6,12 @@ import bz2
 import gzip
 import hashlib
 import os
+import random
 import re
 import zlib
 from urllib.parse import quote
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -84,6 +86,36 @@ def test_secrets_in_further_escapes(escape):
     assert secrets.find_secrets(text)[1] == [(4, 0, len(text) - 5)]
 
 
+@pytest.mark.parametrize("text, wanted", [
+    ("This project is licensed under the MIT License.", "MIT"),
+    (dict(licenses.NOTICES)["ISC"].replace("and/or ", "and "), "ISC"),
+    ("This program is licensed under the GNU General Public License, version 3", "GPL-3.0"),
+    *[(text, name) for name, text in licenses.NOTICES if name.endswith("or-later")],
+    ("Text under Creative Commons Attribution 4.0 International.", "CC-BY-4.0"),
+    ("// SPDX-License-Identifier: Apache-2.0\n", "Apache-2.0")])
+def test_usual_notices_name_their_own_licence(text, wanted):
+    templates = [licenses.Template.of(name, notice) for name, notice in licenses.NOTICES]
+    found = licenses.find_notices(["some words before it. " + text + " And after it."], templates)
+    assert [row[1] for row in found] == [wanted]
+
+
+def test_notices_equal_a_search_of_all_windows():
+    """Texts are cut from the notices and changed at random."""
+    rnd = random.Random(3)
+    templates = [licenses.Template.of(name, notice) for name, notice in licenses.NOTICES]
+    texts = []
+    for _ in range(300):
+        words = rnd.choice(licenses.NOTICES)[1].split()
+        for _ in range(rnd.choice([0, 1, 1, 2, 3])):
+            words[rnd.randrange(len(words))] = "other"
+        texts.append("before " * 30 + " ".join(words) + " after" * 30)
+    found = {row[0] for row in licenses.find_notices(texts, templates)}
+    for i, text in enumerate(texts):
+        hashes = licenses.shingles([text])[0]
+        held = max(np.isin(t.hashes, hashes).mean() for t in templates)
+        assert (i in found) == (held >= licenses.CONTAINMENT), text
+
+
 def test_many_false_starts_hide_no_archive():
     """Parts of a path that look like archives are made up for the test."""
     false = base64.b64encode(gzip.compress(b"x")[:12]).decode()
