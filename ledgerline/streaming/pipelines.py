@@ -22,9 +22,10 @@ from ledgerline.functions.scalar import utc_day
 from ledgerline.operators.history import HistoryTable, run_snapshot
 from ledgerline.operators.relational import latest_per_key
 from ledgerline.plans import corebank as cb
-from ledgerline.sources.cdc import CAPTURED_TABLES, MESSAGE_KEY
+from ledgerline.sources.cdc import CAPTURED_TABLES, topic_filter
 from ledgerline.sources.landing import LANDED_SCHEMA, decode_for_landing, start_raw_load
 from ledgerline.sources.store import BUCKETS, KeyedTable, StoredTable, bucket_of
+from ledgerline.streaming.offsets import first_copies
 
 AVAILABLE_NOW = {"availableNow": True}
 # Staging state of the stream: the latest image per id with its ordering columns.
@@ -43,18 +44,9 @@ def _start(writer, trigger: dict) -> StreamingQuery:
     return writer.trigger(**trigger).start()
 
 
-def dedup_stream(msgs: DataFrame) -> DataFrame:
-    """Drop redelivered copies: the state keeps every (topic, partition, offset) seen.
-
-    There is no watermark, because late messages must never be dropped; the
-    state store (RocksDB on a cluster) holds one small key per message.
-    """
-    return msgs.dropDuplicates(MESSAGE_KEY)
-
-
 def cdc_dedup_stream(msgs: DataFrame, out: str, checkpoint: str,
                      trigger: dict = AVAILABLE_NOW) -> StreamingQuery:
-    w = (dedup_stream(msgs).writeStream.format("parquet").option("path", out)
+    w = (first_copies(msgs).writeStream.format("parquet").option("path", out)
          .option("checkpointLocation", checkpoint).outputMode("append"))
     return _start(w, trigger)
 
@@ -67,7 +59,8 @@ def stream_land(msgs: DataFrame, root: str, checkpoint: str, tables=CAPTURED_TAB
     copies are removed with streaming state; every batch is written, short
     ones included. The file sink's log makes each batch land exactly once.
     """
-    landed = dedup_stream(decode_for_landing(msgs, tables)).drop("topic") \
+    fresh = first_copies(msgs.filter(topic_filter(tables)))  # offsets have no gaps yet
+    landed = decode_for_landing(fresh, tables).drop("topic") \
         .withColumn("date", utc_day(F.current_timestamp()))
     w = (landed.writeStream.format("parquet").option("path", root)
          .option("checkpointLocation", checkpoint).partitionBy("table_name", "date")
