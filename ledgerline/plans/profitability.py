@@ -152,6 +152,24 @@ def catalog_side(src: Sources, p: dt.date, side: int) -> DataFrame:
             .select("c_produto"))
 
 
+def asset_products(src: Sources, p: dt.date) -> DataFrame:
+    """Asset products at P with the code that operations use for them."""
+    return catalog_side(src, p, ASSET_SIDE).select(
+        F.col("c_produto").alias("cat_produto"),
+        _operation_code(F.col("c_produto")).alias("op_produto"))
+
+
+def margin_products(src: Sources, p: dt.date) -> DataFrame:
+    """Product codes of operations whose margin counts on either side at P."""
+    return asset_products(src, p).select(F.col("op_produto").alias("c_produto")).union(
+        catalog_side(src, p, LIABILITY_SIDE))
+
+
+def fee_items(src: Sources) -> DataFrame:
+    return (src.code_lists.filter(F.col("list_name") == FEE_ITEM_LIST)
+            .select(F.col("code").alias("c_item")).dropDuplicates())
+
+
 def universe_nif(src: Sources) -> DataFrame:
     return client_universe(src.client_units).select("c_nuc", F.col("nif").alias("num_contribuinte"))
 
@@ -164,9 +182,7 @@ def active_margin(src: Sources, p: dt.date = DEFAULT_P, with_source: bool = Fals
     parameter rows each yield more rows.
     """
     rows = material_client_rows(operations_margins(src.margin_ops, p))
-    catalog = catalog_side(src, p, ASSET_SIDE).select(
-        F.col("c_produto").alias("cat_produto"),
-        _operation_code(F.col("c_produto")).alias("op_produto"))
+    catalog = asset_products(src, p)
     base = rows.join(catalog, rows["c_produto"] == catalog["op_produto"]) \
         .drop("c_produto", "op_produto").withColumnRenamed("cat_produto", "c_produto")
     base = base.join(universe_nif(src), "c_nuc")
@@ -230,10 +246,8 @@ def passive_margin(src: Sources, p: dt.date = DEFAULT_P) -> DataFrame:
 
 def commissions(src: Sources, p: dt.date = DEFAULT_P) -> DataFrame:
     """Fees at P for known fee items and client units, dated at the month end."""
-    items = (src.code_lists.filter(F.col("list_name") == FEE_ITEM_LIST)
-             .select(F.col("code").alias("c_item")).dropDuplicates())
     fees = src.fee_ops.filter(F.col("dt_processamento") == date_lit(p))
-    out = (fees.join(items, "c_item", "left_semi")
+    out = (fees.join(fee_items(src), "c_item", "left_semi")
            .join(client_universe(src.client_units).select("c_nuc"), "c_nuc")
            .select("c_mes", F.last_day("dt_processamento").alias("dt_referencia"), "c_nuc",
                    "c_produto", F.col("vl_comissao").alias("vl_margem_comissoes")))

@@ -3,6 +3,7 @@
 import random
 
 import numpy as np
+import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from builders import message, ts
@@ -45,3 +46,19 @@ def test_the_state_grows_with_gaps_and_not_with_messages(spark):
     assert tuple(deliver("c", range(n, 2 * n))) == (STRIPES, 2 * STRIPES + 2)
     landed = sorted(r.offset for r in sp.read_landed(spark, f"{work}/landing").collect())
     assert landed == [o for o in range(2 * n) if o != lost]
+
+
+def test_landed_images_are_cut_into_columns_and_stay_as_sent(spark):
+    """One member is read without the rest of the image; records are made up for the test."""
+    images = spark.range(200).selectExpr(
+        "id", "concat('{\"balance\":', id / 4, ',\"name\":\"n', id, '\",\"note\":null}') AS sent")
+    path = fresh_dir(spark, "shredded_case")
+    images.select("id", "sent", F.parse_json("sent").alias("after")).coalesce(1).write.parquet(path)
+    columns = pq.ParquetDataset(path.removeprefix("file:")).schema.field("after").type
+    assert "typed_value" in str(columns)
+    stored = spark.read.schema("id long, sent string, after variant").parquet(path)
+    assert stored.filter(F.to_json("after") != F.to_json(F.parse_json("sent"))).count() == 0
+    balance = stored.select(F.try_variant_get("after", "$.balance", "double").alias("balance"))
+    plan = balance._jdf.queryExecution().executedPlan().toString()
+    assert "ReadSchema: struct<after:struct<0:double>>" in plan
+    assert balance.agg(F.sum("balance")).first()[0] == sum(range(200)) / 4
