@@ -137,25 +137,26 @@ def write_export(records: DataFrame, root: str, run_ts: dt.datetime) -> str:
 
 
 def landing_scan(spark: SparkSession, table: str, stream_root: str | None = None,
-                 export_root: str | None = None) -> DataFrame:
+                 export_root: str | None = None, pass_damaged: bool = False) -> DataFrame:
     """Every landed record of a table across both layouts, with its file path.
 
     The stream layout is read through the sink's own file log, so only files
     of committed batches count. Exports are found by recursive listing. A damaged
-    file fails the scan.
+    file fails the scan, or is left out with ``pass_damaged``.
     Columns: table_name, layout, id, partition, offset, v, source_file.
     """
     parts = []
     fs = _FileSystem(spark)
+    damaged = {"ignoreCorruptFiles": str(pass_damaged).lower()}
     if stream_root and fs.exists(stream_root):
-        s = (spark.read.schema(LANDED_SCHEMA).parquet(stream_root)
+        s = (spark.read.schema(LANDED_SCHEMA).options(**damaged).parquet(stream_root)
              .filter(F.col("table_name") == table)
              .select("table_name", F.lit("stream").alias("layout"), "id", "partition", "offset",
                      F.col("after").alias("v"), F.col("_metadata.file_path").alias("source_file")))
         parts.append(s)
     if export_root and fs.exists(export_root):
         schema = T.StructType([f for f in EXPORT_SCHEMA.fields if f.name != "table_name"])
-        e = (spark.read.schema(schema).option("recursiveFileLookup", "true")
+        e = (spark.read.schema(schema).options(**damaged).option("recursiveFileLookup", "true")
              .option("pathGlobFilter", "*.parquet").parquet(export_root)
              .withColumn("source_file", F.col("_metadata.file_path"))
              .filter(F.col("source_file").contains(f"/table_name={table}/"))
