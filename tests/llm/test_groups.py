@@ -74,6 +74,44 @@ def test_search_equals_scoring_everything(spark):
         assert own == [(k + 1, i, scores[i]) for k, i in enumerate(best)]
 
 
+def test_queries_get_only_blocks_that_can_matter(spark, monkeypatch):
+    """Clusters lie apart, so a group of queries needs few blocks of other clusters."""
+    for name, value in {"BLOCK": 16, "SHARD": 64, "SECTION": 128, "QUERIES": 8}.items():
+        monkeypatch.setattr(search, name, value)
+    rng = np.random.default_rng(11)
+    centres = np.where(rng.random((8, 12)) < 0.5, -1000, 1000)
+    table = centres[rng.integers(0, 8, 600)] + rng.integers(-40, 40, (600, 12))
+    vectors = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(table)],
+                                    "vec_id long, vector array<long>")
+    blocks = search.vector_blocks(vectors, 12, 10, 10)
+    groups = blocks.where("asked > 0").select("group").distinct().count()
+    assert groups >= 60 // 24
+    assert search.blocks_to_search(blocks, 12).count() < 0.6 * groups * blocks.count()
+    found = search.top_scores(vectors, every=10).toPandas().sort_values(["query_id", "rank"])
+    for query, rows in found.groupby("query_id"):
+        scores = table @ table[query]
+        best = [i for i in np.lexsort((np.arange(600), -scores)) if i != query][:10]
+        assert rows["vec_id"].tolist() == best and rows["score"].tolist() == scores[best].tolist()
+    assert found["query_id"].nunique() == 60
+
+
+def test_search_of_embeddings_equals_scoring_every_usable_vector(spark, scratch):
+    rng = np.random.default_rng(2)
+    rows = [[float(x) for x in v] for v in rng.normal(size=(230, 6))]
+    rows[3], rows[4], rows[100] = None, [0.5, None, 1.0, 0.0, 0.0, 0.0], [float("nan")] * 6
+    rows[5], rows[7] = [float("inf")] + [0.0] * 5, rows[8]
+    spark.createDataFrame(list(enumerate(rows)), "vec_id long, embedding array<float>"
+                          ).write.parquet(f"{scratch}/embeddings.parquet")
+    found = search.nearest_embeddings_job(spark, scratch).collect()
+    usable = {i: np.floor(1024 * np.array(v, dtype=np.float32).astype(float)).astype(int)
+              for i, v in enumerate(rows) if i not in (3, 4, 5, 100)}
+    expected = []
+    for query in (0, 200):
+        scored = sorted((-int(v @ usable[query]), i) for i, v in usable.items() if i != query)
+        expected += [(query, k + 1, i, -s) for k, (s, i) in enumerate(scored[:10])]
+    assert sorted(map(tuple, found)) == expected
+
+
 @pytest.mark.parametrize("part", [512, 3])
 def test_near_embeddings_are_found_and_none_else(spark, monkeypatch, part):
     monkeypatch.setattr(embeddings, "PART", part)
