@@ -218,12 +218,35 @@ def merge_changes(table: StoredTable, typed: DataFrame, accounts: DataFrame,
         moved.unpersist()
 
 
+def merge_messages(table: StoredTable, new: DataFrame, accounts: DataFrame, run_ts: dt.datetime,
+                   notes: dict | None = None) -> None:
+    """Merge what some messages before ``run_ts`` change into the stored fact."""
+    changed = typed_accounts(new, run_ts).select(F.col("id").cast("string").alias("account_id"))
+    merge_changes(table, typed_transactions(new, run_ts), accounts, changed, run_ts, notes)
+
+
 def merge_since(table: StoredTable, msgs: DataFrame, accounts: DataFrame, since: dt.datetime,
                 run_ts: dt.datetime) -> None:
     """Bring the stored fact from one run time to the next, parsing only the messages between."""
-    new = msgs.filter(F.col("msg_ts") >= F.lit(since))
-    changed = typed_accounts(new, run_ts).select(F.col("id").cast("string").alias("account_id"))
-    merge_changes(table, typed_transactions(new, run_ts), accounts, changed, run_ts)
+    merge_messages(table, msgs.filter(F.col("msg_ts") >= F.lit(since)), accounts, run_ts)
+
+
+def log_ends(msgs: DataFrame) -> list[list]:
+    """``[topic, partition, last offset]`` of the change log, one entry per topic partition."""
+    ends = msgs.groupBy("topic", "partition").agg(F.max("offset"))
+    return [list(r) for r in ends.collect()]
+
+
+def unseen_messages(msgs: DataFrame, since: dt.datetime, ends: list[list]) -> DataFrame:
+    """Messages that a run at ``since``, when the log had these ends, left out.
+
+    They are dated at or after that run, or arrived later with an earlier date.
+    """
+    seen = msgs.sparkSession.createDataFrame(
+        [tuple(e) for e in ends], "topic string, partition int, _end long")
+    return msgs.join(F.broadcast(seen), ["topic", "partition"], "left").filter(
+        (F.col("msg_ts") >= F.lit(since)) | F.col("_end").isNull()
+        | (F.col("offset") > F.col("_end"))).drop("_end")
 
 
 def fact_view(stored: DataFrame) -> DataFrame:
@@ -304,9 +327,11 @@ def daily_refresh(spark: SparkSession, msgs: DataFrame, store_root: str, run_ts:
                   since: dt.datetime | None = None) -> dict[str, DataFrame]:
     """The daily job: both snapshots, then the dimensions (replaced) and the fact (merged).
 
-    With ``since``, the run time of the stored fact, only transactions changed
-    after it are merged. Without it the whole change log is.
+    With ``since``, the run time of the stored fact, only messages that its run
+    did not see are merged, late ones with an earlier date included. Without it
+    the whole change log is.
     """
+    ends = log_ends(msgs)  # taken first: what arrives during the run is left to the next
     cust = customers_history(spark, f"{store_root}/customers_history")
     acct = accounts_history(spark, f"{store_root}/accounts_history")
     snapshot_customers(cust, msgs, run_ts)
@@ -324,8 +349,10 @@ def daily_refresh(spark: SparkSession, msgs: DataFrame, store_root: str, run_ts:
     fact = fact_table(spark, f"{store_root}/fact_transactions")
     if since is None:
         merge_fact(fact, fact_batch(msgs, run_ts))
+        fact.publish(None, notes={"ends": ends})
     else:
-        merge_since(fact, msgs, acct.open_rows(), since, run_ts)
+        new = unseen_messages(msgs, since, fact.notes().get("ends", []))
+        merge_messages(fact, new, acct.open_rows(), run_ts, {"ends": ends})
     out["fact_transactions"] = fact_view(fact.read())
     return out
 

@@ -54,6 +54,23 @@ def test_a_later_run_merges_changes_and_new_owners_only(spark):
     assert merge(table, m) == want
 
 
+def test_a_daily_run_takes_in_messages_that_arrived_late(spark):
+    """They are dated before the last run but were not in the log then."""
+    late = [message("transactions", 10, ts(2024, 2, 5), txn(5, account=2, created=FEBRUARY)),
+            message("transactions", 11, ts(2024, 2, 5), txn(1, account=1, status="PENDING")),
+            message("accounts", 3, ts(2024, 2, 6), acct(2, owner=80), op="u")]
+    newer = [message("transactions", 12, ts(2024, 3, 5), txn(6, account=1, created=FEBRUARY))]
+    root = fresh_dir(spark, "late_case")
+    cb.daily_refresh(spark, msgs_df(spark, FIRST), root, R1)
+    cb.daily_refresh(spark, msgs_df(spark, FIRST + late), root, R2, since=R1)
+    out = cb.daily_refresh(spark, msgs_df(spark, FIRST + late + newer), root, R3, since=R2)
+    rows = {r.transaction_id: (r.customer_id, r.status, r.load_timestamp.month)
+            for r in out["fact_transactions"].collect()}
+    assert rows == {"1": ("7", "PENDING", 4), "2": ("80", "COMPLETED", 4),
+                    "3": (None, "COMPLETED", 3), "5": ("80", "COMPLETED", 4),
+                    "6": ("7", "COMPLETED", 5)}
+
+
 def test_history_runs_in_any_order_give_the_same_versions(spark):
     m = msgs_df(spark, [
         message("accounts", 1, ts(2024, 1, 1), acct(1, balance=1.0)),
