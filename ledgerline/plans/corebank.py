@@ -425,10 +425,10 @@ def dim_accounts_slim_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stored_fact(spark: SparkSession, msgs: DataFrame, run_ts: dt.datetime = DEFAULT_RUN_TS,
-                root: str | None = None) -> DataFrame:
+                root: str | None = None, accounts: DataFrame | None = None) -> DataFrame:
     """The stored fact after one run into an empty store."""
     table = fact_table(spark, root or fresh_dir(spark, "fact_transactions"))
-    merge_fact(table, fact_batch(msgs, run_ts))
+    merge_fact(table, fact_batch(msgs, run_ts, accounts))
     return fact_view(table.read())
 
 
@@ -474,19 +474,18 @@ def scd2_integrity_job(spark: SparkSession, folder: str) -> DataFrame:
         scd2_integrity(acct.versions(), "account_id", "accounts"))
 
 
-def txn_owner_asof(fact: DataFrame, msgs: DataFrame) -> DataFrame:
-    """Owner of each transaction's account when it happened, from the account change log.
+def txn_owner_asof(fact: DataFrame, images: DataFrame) -> DataFrame:
+    """Owner of each transaction's account when it happened, from the typed account images.
 
     The change with the greatest msg_ts not after the transaction time wins,
     ties broken by the greatest offset.
     """
-    changes = distinct_messages(typed_accounts(msgs, None).withColumn("topic", F.lit("accounts"))) \
-        .select(F.col("id").cast("string").alias("acct"), "msg_ts", "offset", "partition",
-                "customer_id")
+    changes = distinct_messages(images.select(
+        F.col("id").cast("string").alias("account_id"), "msg_ts", "offset", "partition",
+        "customer_id"))
     left = fact.select("transaction_id", "account_id", "transaction_time",
                        F.col("customer_id").alias("owner_now"))
-    right = changes.withColumnRenamed("acct", "account_id")
-    joined = asof_join(left, right, by="account_id", left_time="transaction_time",
+    joined = asof_join(left, changes, by="account_id", left_time="transaction_time",
                        right_time="msg_ts", value=F.col("customer_id"), out="owner_then",
                        right_order=["offset", "partition"])
     return joined.select("transaction_id", "account_id", "transaction_time", "owner_then",
@@ -494,8 +493,13 @@ def txn_owner_asof(fact: DataFrame, msgs: DataFrame) -> DataFrame:
 
 
 def txn_owner_asof_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The account messages are parsed once, for the current owners and the earlier ones."""
     msgs = messages(spark, folder)
-    return txn_owner_asof(stored_fact(spark, msgs), msgs)
+    path = fresh_dir(spark, "account_images")
+    typed_accounts(msgs, None).write.parquet(path)
+    images = spark.read.parquet(path)
+    fact = stored_fact(spark, msgs, accounts=stg_accounts_from(images, DEFAULT_RUN_TS))
+    return txn_owner_asof(fact, images)
 
 
 def stale_currency(history: DataFrame, staged: DataFrame) -> DataFrame:
