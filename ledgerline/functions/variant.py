@@ -48,11 +48,12 @@ def v_has(v, member: str) -> Column:
     return v_get(v, member, "variant").isNotNull()
 
 
-def is_nonempty_object(v: Column) -> Column:
+def is_nonempty_object(v: Column, usual: str | None = None) -> Column:
     """True for a variant object with at least one member.
 
-    Reading the object as a map of members is a cheap walk of its top level;
-    any other value (array, scalar, JSON null) gives NULL, hence False.
+    Reading the object as a map of members walks its top level and copies it;
+    any other value (array, scalar, JSON null) gives NULL, hence False. Objects
+    that have the ``usual`` member are known by it, without that copy.
     """
-    members = F.size(F.try_variant_get(v, "$", "map<string,variant>"))
-    return F.coalesce(members > 0, F.lit(False))
+    filled = F.coalesce(F.size(F.try_variant_get(v, "$", "map<string,variant>")) > 0, F.lit(False))
+    return filled if usual is None else F.when(v_has(v, usual), F.lit(True)).otherwise(filled)

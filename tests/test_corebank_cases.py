@@ -285,3 +285,17 @@ def test_schema_profile_tells_types_and_missing_members(spark):
         (a, "a", "object"): (1, 4, 4), (a, "a", "missing"): (1, 3, 3), (a, "A", "array"): (1, 3, 3),
         (a, "A", "missing"): (3, 1, 4), (a, "n", "fraction"): (2, 1, 3), (a, "n", "integer"): (1, 2, 2),
         (a, "n", "boolean"): (1, 4, 4), ("customers", "id", "integer"): (1, 1, 1)}
+
+
+def test_a_message_is_parsed_once_however_many_members_are_read(spark):
+    """Messages are made up for the test."""
+    from ledgerline.sources import cdc
+    values = ['{"payload":{"after":{"id":1,"amount":2.5},"op":"c"}}', '{"after":{"n":3},"op":"c"}',
+              '{"payload":{"after":{},"op":"c"}}', '{"after":[1],"op":"c"}', "not JSON", None]
+    msgs = spark.createDataFrame(
+        [("corebank.public.transactions", 0, i, ts(2024, 1, 1), None, v)
+         for i, v in enumerate(values)], cdc.MESSAGE_SCHEMA)
+    for rows in (cb.typed_transactions(msgs, None), cdc.cdc_unwrap(msgs)):
+        plan = rows._jdf.queryExecution().optimizedPlan().toString()
+        assert plan.count("parseJson") == 1
+        assert {r.offset for r in rows.select("offset").collect()} == {0, 1}

@@ -6,7 +6,7 @@ import shutil
 import pytest
 from pyspark.sql import functions as F
 
-from builders import data_dir
+from builders import data_dir, message, ts
 from ledgerline.plans import corebank as cb
 from ledgerline.session import fresh_dir
 from ledgerline.sources import cdc
@@ -199,3 +199,20 @@ def test_a_load_that_stopped_before_its_end_is_taken_up_without_copies(spark):
     raw_load(spark, ["accounts"], f"{work}/raw", f"{work}/q", stream_root=f"{work}/landing")
     assert read_raw(spark, f"{work}/raw").count() == 8
     assert spark.read.parquet(f"{work}/q").count() == 2
+
+
+def test_small_message_files_share_a_batch(spark, scratch):
+    """Messages are made up for the test."""
+    from ledgerline.plans.ingest import message_stream
+    at = ts(2024, 1, 1)
+    for i in range(5):
+        row = message("accounts", i, at, {"id": i})
+        (spark.createDataFrame([tuple(row[c] for c in cdc.MESSAGE_SCHEMA.fieldNames())],
+                               cdc.MESSAGE_SCHEMA)
+         .coalesce(1).write.mode("append").parquet(f"{scratch}/cdc_events.parquet"))
+    for name, limit, batches in (("whole", {}, 1), ("cut", {"batch_bytes": 1}, 5)):
+        _run(sp.cdc_dedup_stream(message_stream(spark, scratch, **limit), f"{scratch}/{name}",
+                                 f"{scratch}/{name}-checkpoint"))
+        committed = [f for f in os.listdir(f"{scratch}/{name}-checkpoint/commits") if f.isdigit()]
+        assert len(committed) == batches
+        assert spark.read.parquet(f"{scratch}/{name}").count() == 5
