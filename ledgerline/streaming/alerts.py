@@ -112,8 +112,8 @@ class DrainAlerts:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
+        new = balances(cb.typed_accounts(batch, None)).persist()
         try:
-            new = balances(cb.typed_accounts(batch, None))
             months = distinct_values(new, "month")
             if months:
                 self.balances.publish(self.balances.read(months).unionByName(new).distinct(), months)
@@ -121,6 +121,7 @@ class DrainAlerts:
             cb.merge_changes(self.fact, cb.typed_transactions(batch, None), nobody, nobody,
                              dt.datetime.now(dt.timezone.utc))
         finally:
+            new.unpersist()
             batch.unpersist()
         self.refresh()
 
