@@ -59,7 +59,8 @@ def stream_land(msgs: DataFrame, root: str, checkpoint: str, tables=CAPTURED_TAB
     copies are removed with streaming state; every batch is written, short
     ones included. The file sink's log makes each batch land exactly once.
     """
-    fresh = first_copies(msgs.filter(topic_filter(tables)))  # offsets have no gaps yet
+    # Offsets have no gaps yet. The key is not landed, so it need not pass through the state.
+    fresh = first_copies(msgs.filter(topic_filter(tables)).drop("key"))
     landed = decode_for_landing(fresh, tables).drop("topic") \
         .withColumn("date", utc_day(F.current_timestamp()))
     w = (landed.writeStream.format("parquet").option("path", root)
