@@ -148,18 +148,19 @@ class MartRefresh:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
+        customers = cb.typed_customers(batch, None).persist()
         accounts = cb.typed_accounts(batch, None).persist()
         try:
             end = batch.agg(F.max("msg_ts")).first()[0]
             if end is not None:
-                self._apply(batch, accounts, self._run_time(end), batch_id)
+                self._apply(batch, customers, accounts, self._run_time(end), batch_id)
         finally:
+            customers.unpersist()
             accounts.unpersist()
             batch.unpersist()
 
-    def _apply(self, batch: DataFrame, accounts: DataFrame, run_ts: dt.datetime,
-               batch_id: int) -> None:
-        customers = cb.typed_customers(batch, None)
+    def _apply(self, batch: DataFrame, customers: DataFrame, accounts: DataFrame,
+               run_ts: dt.datetime, batch_id: int) -> None:
         if not customers.isEmpty():
             staged = self._merge_latest(self.stg_customers, customers, batch_id)
             self._snapshot(self.customers, customers,
