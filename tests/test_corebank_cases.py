@@ -299,3 +299,17 @@ def test_a_message_is_parsed_once_however_many_members_are_read(spark):
         plan = rows._jdf.queryExecution().optimizedPlan().toString()
         assert plan.count("parseJson") == 1
         assert {r.offset for r in rows.select("offset").collect()} == {0, 1}
+
+
+def test_the_op_is_read_only_where_it_is_asked_for(spark):
+    """Messages are made up for the test."""
+    values = ['{"payload":{"after":{"id":1},"op":"c"},"op":"x"}', '{"after":{"id":2},"op":"u"}',
+              '{"payload":{"op":"d"},"op":"x"}', '{"payload":{"after":null},"op":"x"}',
+              '{"payload":null,"op":"r"}', '{"payload":{"op":null},"op":"x"}']
+    msgs = spark.createDataFrame(
+        [("corebank.public.transactions", 0, i, T0, None, v) for i, v in enumerate(values)],
+        cdc.MESSAGE_SCHEMA)
+    plan = cb.typed_transactions(msgs, None)._jdf.queryExecution().optimizedPlan().toString()
+    assert "payload.after" in plan and ".op" not in plan
+    ops = {r.offset: r.op for r in cdc.decode(msgs).select("offset", "op").collect()}
+    assert ops == {0: "c", 1: "u", 2: "d", 3: None, 4: "r", 5: None}
