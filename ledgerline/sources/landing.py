@@ -221,38 +221,44 @@ def load_files(spark: SparkSession, files: Sequence[Row], raw_root: str, quarant
     usable after-image. ``again`` says that a run which stopped may have written
     some of these rows already; they are not written twice.
     """
-    named = spark.createDataFrame([(f.source_file,) for f in files], "source_file string")
-    paths = [_GLOB.sub(r"\\\1", f.path) for f in files]
-    scanned = (spark.read.schema(_EITHER_LAYOUT).option("ignoreCorruptFiles", "true")
-               .option("recursiveFileLookup", "true").parquet(*paths)
-               .withColumn("source_file", F.col("_metadata.file_path")))
+    scanned = _scan_either(spark, files, pass_damaged=True)
     # Without other columns only footers are read, so this counts what should be there.
-    promised = scanned.groupBy("source_file").agg(F.count("*").alias("promised"))
-    rows = scanned.select("partition", "offset", F.coalesce("after", "record").alias("v"),
-                          "source_file", F.regexp_extract("source_file", "/table_name=([^/]+)/", 1)
-                          .alias("table_name")).persist()
-    try:
-        given = rows.groupBy("source_file").agg(F.count("*").alias("given"))
-        doubtful = named.join(promised, "source_file", "left").join(
-            given, "source_file", "left").filter(
-            "promised IS NULL OR coalesce(given, 0) < promised").collect()
-        known = {f.source_file: f for f in files}
-        bad = spark.createDataFrame(
-            [(r.source_file, known[r.source_file].table_name, None, "unreadable_file")
-             for r in doubtful if r.promised or not _has_footer(spark, known[r.source_file].path)],
-            QUARANTINE_SCHEMA)
-        whole = rows.join(F.broadcast(bad.select("source_file")), "source_file", "left_anti")
-        usable = F.coalesce(is_nonempty_object(F.col("v")), F.lit(False))
-        refused = bad.unionByName(whole.filter(~usable).select(
+    promised = {r.source_file: r["count"] for r in scanned.groupBy("source_file").count().collect()}
+    usable = is_nonempty_object(F.col("v"), "id")
+    # The aggregates ask for every column, so that damage in any of them shows.
+    given = {r.source_file: r for r in scanned.groupBy("source_file").agg(
+        F.count("*").alias("rows"), F.count_if(~usable).alias("refused"),
+        F.max("partition"), F.max("offset")).collect()}
+    whole, bad = [], []
+    for f in files:
+        there = promised.get(f.source_file, 0)
+        if given[f.source_file].rows == there if f.source_file in given else (
+                not there and _has_footer(spark, f.path)):
+            whole.append(f)
+        else:
+            bad.append((f.source_file, f.table_name, None, "unreadable_file"))
+    partly = [f for f in whole if f.source_file in given and given[f.source_file].refused]
+    refused = spark.createDataFrame(bad, QUARANTINE_SCHEMA).unionByName(
+        _scan_either(spark, partly).filter(~usable).select(
             "source_file", "table_name", "offset", F.lit("no_after_image").alias("reason")))
-        loaded = whole.filter(usable).select(*RAW_SCHEMA.fieldNames())
-        if again:
-            refused = _unwritten(refused, quarantine_root)
-            loaded = _unwritten(loaded, raw_root)
-        refused.write.mode("append").parquet(quarantine_root)
-        loaded.write.mode("append").partitionBy("table_name").parquet(raw_root)
-    finally:
-        rows.unpersist()
+    loaded = _scan_either(spark, whole).filter(usable).select(*RAW_SCHEMA.fieldNames())
+    if again:
+        refused = _unwritten(refused, quarantine_root)
+        loaded = _unwritten(loaded, raw_root)
+    refused.write.mode("append").parquet(quarantine_root)
+    loaded.write.mode("append").partitionBy("table_name").parquet(raw_root)
+
+
+def _scan_either(spark: SparkSession, files: Sequence[Row], pass_damaged: bool = False) -> DataFrame:
+    """The records of landed files of either layout, as rows of the raw tables."""
+    if not files:
+        return spark.createDataFrame([], RAW_SCHEMA)
+    return (spark.read.schema(_EITHER_LAYOUT).option("ignoreCorruptFiles", str(pass_damaged).lower())
+            .option("recursiveFileLookup", "true")
+            .parquet(*[_GLOB.sub(r"\\\1", f.path) for f in files])
+            .select("partition", "offset", F.coalesce("after", "record").alias("v"),
+                    F.col("_metadata.file_path").alias("source_file"))
+            .withColumn("table_name", F.regexp_extract("source_file", "/table_name=([^/]+)/", 1)))
 
 
 def _unwritten(rows: DataFrame, root: str) -> DataFrame:
