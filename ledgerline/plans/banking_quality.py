@@ -247,11 +247,14 @@ def _finding(problem: str, column: str | None = None) -> Column:
 # ---------------------------------------------------------------- jobs over a source folder
 
 def dq_not_null_job(spark: SparkSession, folder: str) -> DataFrame:
-    msgs = cb.messages(spark, folder)
-    cust, acct = cb.built_histories(spark, msgs, fresh_dir(spark, "histories"))
-    return not_null_report(cb.stg_customers(msgs), cb.stg_accounts(msgs), cb.stg_transactions(msgs),
+    root = fresh_dir(spark, "not_null")
+    images = cb.stored_images(spark, cb.messages(spark, folder), root)
+    cust, acct = cb.histories_from(spark, images, root)
+    return not_null_report(cb.stg_customers_from(images["customers"], RUN_TS),
+                           cb.stg_accounts_from(images["accounts"], RUN_TS),
+                           cb.stg_transactions_from(images["transactions"], RUN_TS),
                            cb.dim_customers(cust.versions()), cb.dim_accounts(acct.versions()),
-                           cb.stored_fact(spark, msgs))
+                           cb.stored_fact_from(spark, images, f"{root}/fact_transactions"))
 
 
 def dq_accepted_values_job(spark: SparkSession, folder: str) -> DataFrame:
