@@ -287,13 +287,14 @@ def purge_deleted_customers_job(spark: SparkSession, folder: str) -> DataFrame:
     """Rows left per id in every stored table after removing deleted customers."""
     msgs = cb.messages(spark, folder)
     root = fresh_dir(spark, "purge")
-    cust, acct = cb.built_histories(spark, msgs, root)
+    images = cb.stored_images(spark, msgs, root)
+    cust, acct = cb.histories_from(spark, images, root)
     fact = cb.fact_table(spark, f"{root}/fact_transactions")
-    cb.merge_fact(fact, cb.fact_batch(msgs))
+    cb.merge_fact(fact, cb.fact_batch_from(images))
     tables = {"customers_snapshot": cust, "accounts_snapshot": acct, "fact_transactions": fact}
-    for name, rows in {"stg_customers": cb.stg_customers(msgs),
-                       "stg_accounts": cb.stg_accounts(msgs),
-                       "stg_transactions": cb.stg_transactions(msgs),
+    for name, rows in {"stg_customers": cb.stg_customers_from(images["customers"], RUN_TS),
+                       "stg_accounts": cb.stg_accounts_from(images["accounts"], RUN_TS),
+                       "stg_transactions": cb.stg_transactions_from(images["transactions"], RUN_TS),
                        "dim_customers": cb.dim_customers(cust.versions()),
                        "dim_accounts": cb.dim_accounts(acct.versions()),
                        "dim_accounts_slim": cb.dim_accounts_slim(acct.versions())}.items():
