@@ -312,6 +312,9 @@ def purge_deleted_customers_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def mart_reconciliation_job(spark: SparkSession, folder: str) -> DataFrame:
     msgs = cb.messages(spark, folder)
-    cust, acct = cb.built_histories(spark, msgs, fresh_dir(spark, "histories"))
+    root = fresh_dir(spark, "reconciliation")
+    images = cb.stored_images(spark, msgs, root)
+    cust, acct = cb.histories_from(spark, images, root)
     return reconcile(export_snapshot(msgs, RUN_TS), cb.dim_customers(cust.versions()),
-                     cb.dim_accounts(acct.versions()), cb.stored_fact(spark, msgs))
+                     cb.dim_accounts(acct.versions()),
+                     cb.stored_fact_from(spark, images, f"{root}/fact_transactions"))
