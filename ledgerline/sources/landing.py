@@ -24,7 +24,7 @@ from pyspark.sql.streaming import StreamingQuery
 from ledgerline.functions.variant import is_nonempty_object, v_long
 from ledgerline.operators.relational import latest_per_key
 from ledgerline.sources.cdc import (CAPTURED_TABLES, decode, is_json_object, message_id,
-                                    topic_filter)
+                                    once, topic_filter)
 from ledgerline.sources.store import BUCKETS, KeyedTable, _FileSystem
 
 LANDED_SCHEMA = T.StructType([
@@ -85,9 +85,9 @@ def _row_images(msgs: DataFrame, tables: Sequence[str]) -> DataFrame:
     """What each usable message says of its row: ``live`` with its ``record``, or gone."""
     dec = decode(msgs.filter(topic_filter(tables))).filter(F.col("table_name").isin(*tables))
     dec = dec.filter(F.col("value").isNull() | is_json_object(F.col("value"), F.col("doc")))
-    return dec.select("table_name", message_id(dec).alias("id"), "offset", "partition",
-                      F.col("has_after").alias("live"), F.col("after").alias("record")).filter(
-        F.col("id").isNotNull())
+    return once(dec, id=message_id(dec)).filter(F.col("id").isNotNull()).select(
+        "table_name", "id", "offset", "partition", F.col("has_after").alias("live"),
+        F.col("after").alias("record"))
 
 
 def _last_messages(images: DataFrame) -> DataFrame:
